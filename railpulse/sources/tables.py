@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +51,14 @@ def create_layers(spark: SparkSession, warehouse: str) -> list[str]:
 
 
 def existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    """The raw table at ``path`` if it exists, else None."""
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    """The raw table at ``path`` if it holds any data file, else None."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # The folder exists but an empty append left no data file in it.
+        return None
 
 
 def next_id(spark: SparkSession, path: str) -> int:

@@ -35,8 +35,8 @@ class GatedRefresh:
         raw_path = f"{self.root}/raw/line_status"
         report = ingest.ingest_feed(spark, batch.filter(F.col("feed") == "line_status"), "line_status", raw_path)
         valid, refreshed, failed = False, False, 0
-        if tables._exists(spark, raw_path):
-            stored = spark.read.parquet(raw_path)
+        stored = tables.existing_ids(spark, raw_path)
+        if stored is not None:
             raw = scan_raw(stored, "line_status")
             appended = stored.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
             as_of = appended.agg(F.max("ingested_at")).first()[0]

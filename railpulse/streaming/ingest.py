@@ -111,9 +111,9 @@ def appended_rows(spark: SparkSession, raw_root: str, feeds: tuple[str, ...] = s
     """Rows stored per feed under ``raw_root`` (0 for a feed never written)."""
     parts = []
     for feed in feeds:
-        path = f"{raw_root.rstrip('/')}/{feed}"
-        if tables._exists(spark, path):
-            parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_appended"))
+        stored = tables.existing_ids(spark, f"{raw_root.rstrip('/')}/{feed}")
+        if stored is not None:
+            parts.append(stored.agg(F.count(F.lit(1)).alias("rows_appended"))
                          .select(F.lit(feed).alias("feed"), "rows_appended"))
         else:
             parts.append(spark.createDataFrame([(feed, 0)], "feed string, rows_appended bigint"))

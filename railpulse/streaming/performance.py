@@ -75,8 +75,8 @@ class UpsertHours:
         new = partial_state(staging.stg_line_status(batch)).persist()
         try:
             dates = new.select("ingested_date").distinct()
-            if tables._exists(spark, self.state_path):
-                stored = spark.read.parquet(self.state_path)
+            stored = tables.existing_ids(spark, self.state_path)
+            if stored is not None:
                 touched = stored.join(dates, stored["ingested_date"].eqNullSafe(dates["ingested_date"]), "left_semi")
                 merged = merge_state(touched.unionByName(new))
             else:
