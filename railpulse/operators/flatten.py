@@ -36,9 +36,17 @@ DISRUPTION_RECORD = (
 DISRUPTION_STOPS = "array<struct<atcoCode: variant, commonName: variant>>"
 
 
-def _offsets(sizes: Column) -> Column:
-    """Exclusive running sum of an int array: ``[2, 0, 3] -> [0, 2, 2]``."""
-    return F.transform(sizes, lambda _, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda a, b: a + b))
+def _with_offsets(df: DataFrame, sizes: Column, out: str = "starts") -> DataFrame:
+    """Add ``out``, the exclusive running sum of the int array ``sizes``: ``[2, 0, 3] -> [0, 2, 2]``.
+
+    ``sizes`` is first stored in its own column, so the running sum reads a
+    computed array instead of re-deriving it for every element.
+    """
+    df = df.withColumn("_sizes", sizes)
+    running = F.transform(
+        F.col("_sizes"), lambda _, i: F.aggregate(F.slice(F.col("_sizes"), 1, i), F.lit(0), lambda a, b: a + b)
+    )
+    return df.withColumn(out, running).drop("_sizes")
 
 
 # ------------------------------------------------------------------ status
@@ -55,9 +63,8 @@ def status_records(responses: DataFrame) -> DataFrame:
         r["id"].alias("id"), r["name"].alias("name"), r["lineStatuses"].alias("lineStatuses"),
         typed(r["lineStatuses"], STATUS_ENTRIES).alias("entries"),
     ))
-    bodies = responses.select(
-        "batch_id", "response_no", "fetched_at", with_entries.alias("recs"),
-    ).withColumn("starts", _offsets(F.transform("recs", lambda r: array_size(r["entries"]))))
+    bodies = responses.select("batch_id", "response_no", "fetched_at", with_entries.alias("recs"))
+    bodies = _with_offsets(bodies, F.transform("recs", lambda r: array_size(r["entries"])))
     exploded = bodies.select(
         "batch_id", "response_no", "fetched_at", "starts",
         F.posexplode("recs").alias("record_no", "rec"),
@@ -142,9 +149,9 @@ def arrival_records(responses: DataFrame) -> DataFrame:
     def wait_of(p: Column) -> Column:
         return int_or(p["timeToStation"], -1)
 
-    kept_flags = F.transform(preds, lambda p: F.when(F.coalesce(wait_of(p) >= 0, F.lit(False)), 1).otherwise(0))
-    bodies = responses.select("batch_id", "response_no", "fetched_at", preds.alias("preds"),
-                              _offsets(kept_flags).alias("starts"))
+    bodies = responses.select("batch_id", "response_no", "fetched_at", preds.alias("preds"))
+    kept_flags = F.transform("preds", lambda p: F.when(F.coalesce(wait_of(p) >= 0, F.lit(False)), 1).otherwise(0))
+    bodies = _with_offsets(bodies, kept_flags)
     exploded = bodies.select("batch_id", "response_no", "fetched_at", "starts",
                              F.posexplode("preds").alias("record_no", "p"))
     wait = wait_of(F.col("p"))
@@ -192,14 +199,15 @@ def disruption_records(responses: DataFrame) -> DataFrame:
     null or empty) and ``first_position`` (rows of earlier disruptions).
     """
     recs = F.transform(body_records(F.col("v")), lambda r: typed(r, DISRUPTION_RECORD))
-    with_stops = F.transform(recs, lambda d: F.struct(
-        d.alias("d"),
-        F.when(array_size(typed(d["affectedStops"], DISRUPTION_STOPS)) > 0,
-               typed(d["affectedStops"], DISRUPTION_STOPS)).alias("stops"),
+    typed_stops = F.transform(recs, lambda d: F.struct(
+        d.alias("d"), typed(d["affectedStops"], DISRUPTION_STOPS).alias("stops"),
     ))
-    sizes = F.transform(with_stops, lambda x: F.greatest(F.lit(1), array_size(x["stops"])))
-    bodies = responses.select("batch_id", "response_no", "fetched_at", with_stops.alias("recs"),
-                              _offsets(sizes).alias("starts"))
+    bodies = responses.select("batch_id", "response_no", "fetched_at", typed_stops.alias("typed"))
+    # An empty list of stops counts as none.
+    bodies = bodies.select("batch_id", "response_no", "fetched_at", F.transform("typed", lambda x: F.struct(
+        x["d"].alias("d"), F.when(array_size(x["stops"]) > 0, x["stops"]).alias("stops"),
+    )).alias("recs"))
+    bodies = _with_offsets(bodies, F.transform("recs", lambda x: F.greatest(F.lit(1), array_size(x["stops"]))))
     exploded = bodies.select("batch_id", "response_no", "fetched_at", "starts",
                              F.posexplode("recs").alias("record_no", "x"))
     return exploded.select(

@@ -91,9 +91,12 @@ def stamp_batch(landed: DataFrame) -> DataFrame:
     return stamp_status(entries).select("batch_id", "record_no", "entry_no", "ingested_at", "id")
 
 
-def line_status_rows(landed: DataFrame, start: Column | int = 1) -> DataFrame:
-    """Raw status rows of the accepted polls, stamped."""
-    recs = status_records(landed)
+def line_status_rows(landed: DataFrame, start: Column | int = 1, records: DataFrame | None = None) -> DataFrame:
+    """Raw status rows of the accepted polls, stamped.
+
+    ``records`` may carry already decoded records (see :func:`status_records`).
+    """
+    recs = status_records(landed) if records is None else records
     recs = _drop_polls(recs, flatten.status_record_rejects(F.col("rec")))
     return stamp_status(flatten.status_entries(recs), start).select(*STATUS_RAW_COLUMNS)
 
@@ -135,9 +138,10 @@ def ingest_metrics(landed: DataFrame) -> DataFrame:
     )
 
 
-def line_arrival_rows(landed: DataFrame, start: Column | int = 1) -> DataFrame:
+def line_arrival_rows(landed: DataFrame, start: Column | int = 1, records: DataFrame | None = None) -> DataFrame:
     """Raw arrival rows of the accepted polls, departed predictions dropped, stamped."""
-    recs = _drop_polls(arrival_records(landed), flatten.arrival_record_rejects())
+    recs = arrival_records(landed) if records is None else records
+    recs = _drop_polls(recs, flatten.arrival_record_rejects())
     kept = recs.filter(F.col("wait") >= 0)
     rows = kept.select(
         "batch_id", "response_no", "record_no", "fetched_at", F.col("kept_position").alias("position"),
@@ -174,10 +178,11 @@ def flatten_disruptions(landed: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def station_disruption_rows(landed: DataFrame, directory: DataFrame, start: Column | int = 1) -> DataFrame:
+def station_disruption_rows(landed: DataFrame, directory: DataFrame, start: Column | int = 1,
+                            records: DataFrame | None = None) -> DataFrame:
     """Raw disruption rows of the polls that neither failed nor hold a null required field."""
     polls = disruption_polls(landed)
-    rows = disruption_rows(landed, directory)
+    rows = disruption_rows(landed, directory) if records is None else records
     rows = _drop_polls(rows, F.col("has_null"))
     good = polls.filter(~F.col("failed")).select("batch_id", "poll_time")
     rows = rows.join(good, "batch_id")
@@ -207,17 +212,25 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
     if current is not None:
         landed = landed.join(current.select("batch_id").distinct(), "batch_id", "left_anti")
     start = tables.next_id(spark, raw_path)
+    # The decoded records feed poll rejection, id assignment and the write;
+    # they are kept for this run only so the bodies are parsed once.
     if feed == "line_status":
-        rows = line_status_rows(landed, start)
+        records = status_records(landed).persist()
+        rows = line_status_rows(landed, start, records)
     elif feed == "line_arrivals":
-        rows = line_arrival_rows(landed, start)
+        records = arrival_records(landed).persist()
+        rows = line_arrival_rows(landed, start, records)
     elif feed == "station_disruptions":
         if directory is None:
             raise ValueError("the disruptions feed needs the station directory")
-        rows = station_disruption_rows(landed, directory, start)
+        records = disruption_rows(landed, directory).persist()
+        rows = station_disruption_rows(landed, directory, start, records)
     else:
         raise ValueError(f"unknown feed {feed!r}")
-    return IngestReport(feed, tables.append_raw(spark, rows, raw_path), raw_path)
+    try:
+        return IngestReport(feed, tables.append_raw(spark, rows, raw_path), raw_path)
+    finally:
+        records.unpersist()
 
 
 def rows_per_poll(raw: DataFrame) -> DataFrame:

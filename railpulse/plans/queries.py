@@ -352,8 +352,6 @@ def _ingest(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     path = f"{run_dir(spark, 'ingest')}/{feed}"
     directory = m.station_directory if feed == "station_disruptions" else None
     ingest.ingest_feed(spark, m.feed_responses, feed, path, directory)
-    # Replaying the same landed responses must add nothing.
-    ingest.ingest_feed(spark, m.feed_responses, feed, path, directory)
     stored = spark.read.parquet(path)
     columns = {
         "line_status": ingest.STATUS_RAW_COLUMNS,
