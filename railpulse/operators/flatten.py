@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.sources.landing import array_size, body_records, int_or, is_json_null, text_or, typed
+from railpulse.sources.landing import array_size, body_records, explode_positions, int_or, is_json_null, text_or, typed
 
 # Explicit record types. Leaves are Variant so that absent (SQL NULL) and
 # JSON null (Variant null) stay apart; unknown keys are ignored.
@@ -65,10 +65,8 @@ def status_records(responses: DataFrame) -> DataFrame:
     ))
     bodies = responses.select("batch_id", "response_no", "fetched_at", with_entries.alias("recs"))
     bodies = _with_offsets(bodies, F.transform("recs", lambda r: array_size(r["entries"])))
-    exploded = bodies.select(
-        "batch_id", "response_no", "fetched_at", "starts",
-        F.posexplode("recs").alias("record_no", "rec"),
-    )
+    exploded = explode_positions(bodies.select("batch_id", "response_no", "fetched_at", "starts", "recs"),
+                                 "recs", "record_no", "rec")
     return exploded.select(
         "batch_id", "response_no", "fetched_at",
         F.col("record_no").cast("int").alias("record_no"),
@@ -106,9 +104,9 @@ def status_entries(records: DataFrame) -> DataFrame:
     status_severity_description, reason, disruption_category,
     disruption_description.
     """
-    e = records.select(
-        "batch_id", "response_no", "record_no", "fetched_at", "first_position", "rec",
-        F.posexplode(F.col("rec")["entries"]).alias("entry_no", "e"),
+    e = explode_positions(
+        records.select("batch_id", "response_no", "record_no", "fetched_at", "first_position", "rec"),
+        F.col("rec")["entries"], "entry_no", "e",
     )
     d = typed(F.col("e")["disruption"], STATUS_DISRUPTION)
     return e.select(
@@ -128,7 +126,7 @@ def status_entries(records: DataFrame) -> DataFrame:
 
 def severity_key_states(records: DataFrame) -> DataFrame:
     """Per status entry: whether ``statusSeverity`` was absent, null or a value, and the value read."""
-    e = records.select("batch_id", "record_no", F.posexplode(F.col("rec")["entries"]).alias("entry_no", "e"))
+    e = explode_positions(records.select("batch_id", "record_no", "rec"), F.col("rec")["entries"], "entry_no", "e")
     sev = F.col("e")["statusSeverity"]
     state = F.when(sev.isNull(), F.lit("absent")).when(is_json_null(sev), F.lit("null")).otherwise(F.lit("value"))
     return e.select("batch_id", "record_no", F.col("entry_no").cast("int").alias("entry_no"),
@@ -152,8 +150,8 @@ def arrival_records(responses: DataFrame) -> DataFrame:
     bodies = responses.select("batch_id", "response_no", "fetched_at", preds.alias("preds"))
     kept_flags = F.transform("preds", lambda p: F.when(F.coalesce(wait_of(p) >= 0, F.lit(False)), 1).otherwise(0))
     bodies = _with_offsets(bodies, kept_flags)
-    exploded = bodies.select("batch_id", "response_no", "fetched_at", "starts",
-                             F.posexplode("preds").alias("record_no", "p"))
+    exploded = explode_positions(bodies.select("batch_id", "response_no", "fetched_at", "starts", "preds"),
+                                 "preds", "record_no", "p")
     wait = wait_of(F.col("p"))
     return exploded.select(
         "batch_id", "response_no", "fetched_at",
@@ -208,8 +206,8 @@ def disruption_records(responses: DataFrame) -> DataFrame:
         x["d"].alias("d"), F.when(array_size(x["stops"]) > 0, x["stops"]).alias("stops"),
     )).alias("recs"))
     bodies = _with_offsets(bodies, F.transform("recs", lambda x: F.greatest(F.lit(1), array_size(x["stops"]))))
-    exploded = bodies.select("batch_id", "response_no", "fetched_at", "starts",
-                             F.posexplode("recs").alias("record_no", "x"))
+    exploded = explode_positions(bodies.select("batch_id", "response_no", "fetched_at", "starts", "recs"),
+                                 "recs", "record_no", "x")
     return exploded.select(
         "batch_id", "response_no", "fetched_at",
         F.col("record_no").cast("int").alias("record_no"),

@@ -35,9 +35,13 @@ DISRUPTION_RAW_COLUMNS = [
 
 
 def successful_responses(landed: DataFrame, feed: str) -> DataFrame:
-    """Distinct 200 responses of ``feed`` whose body parses, with the parsed body ``v``."""
+    """Distinct 200 responses of ``feed`` with the parsed body ``v``.
+
+    A body that does not parse has a null ``v`` and so yields no records;
+    it is not filtered out here, which would parse every body twice.
+    """
     ok = landed.filter((F.col("feed") == feed) & (F.col("http_status") == 200))
-    return landing.decoded(landing.distinct_responses(ok)).filter(F.col("parses"))
+    return landing.decoded(landing.distinct_responses(ok))
 
 
 def _drop_polls(rows: DataFrame, bad: Column, key: str = "batch_id") -> DataFrame:

@@ -27,10 +27,31 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def distinct_responses(landed: DataFrame, feed: str | None = None) -> DataFrame:
     """One row per response key: copies landed twice count once.
 
-    The feed filter is applied first so it reaches the scan.
+    Copies are rare, so only their keys are found with a shuffle of the key
+    columns (the bodies are not read for it); rows whose key occurs once
+    pass through an anti join against those few keys, and only the copies
+    themselves are shuffled to drop the repeats. The feed filter reaches
+    the scan.
     """
     df = landed if feed is None else landed.filter(F.col("feed") == feed)
-    return df.dropDuplicates(RESPONSE_KEY)
+    repeated = (
+        df.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1).select(*RESPONSE_KEY)
+    )
+    singles = df.join(repeated, RESPONSE_KEY, "left_anti")
+    copies = df.join(repeated, RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
+    return singles.unionByName(copies)
+
+
+def explode_positions(df: DataFrame, array: Column | str, pos: str, value: str) -> DataFrame:
+    """``posexplode`` that keeps Catalyst from re-deriving the array in a pushed-down filter.
+
+    An inner explode makes Spark infer ``size(array) > 0`` and push it below
+    the projection that computes the array, evaluating it twice; the outer
+    form plus a filter on the position does the same work once.
+    """
+    arr = F.col(array) if isinstance(array, str) else array
+    return df.select("*", F.posexplode_outer(arr).alias(pos, value)).filter(F.col(pos).isNotNull())
 
 
 def parsed_body(body: Column | str = "body") -> Column:
@@ -104,7 +125,8 @@ def read_payloads(landed: DataFrame, feeds: tuple[str, ...] = ("line_status", "l
     ok = landed.filter(F.col("feed").isin(list(feeds)) & (F.col("http_status") == 200))
     ok = distinct_responses(ok)
     v = parsed_body("body")
-    exploded = ok.select("feed", "batch_id", F.posexplode(body_records(v)).alias("record_no", "rec"))
+    exploded = explode_positions(ok.select("feed", "batch_id", body_records(v).alias("_recs")), "_recs",
+                                 "record_no", "rec")
     as_map = F.try_variant_get(F.col("rec"), "$", "map<string,variant>")
     key_value = F.when(F.col("feed") == "line_status", as_map["id"]).otherwise(as_map["lineId"])
     return exploded.select(
