@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from railpulse.functions import fill_default, normalize_key, title_case, utc_date, utc_hour, wait_minutes
 
 
+def _date_of(raw: DataFrame, ts: str = "ingested_at"):
+    """UTC date of ``ts``; a stored date partition column (equal by construction) is used
+    when present, so that filters on the date prune whole partitions."""
+    return F.col("ingested_date") if "ingested_date" in raw.columns else utc_date(ts)
+
+
 def stg_line_status(raw: DataFrame) -> DataFrame:
     """Status rows with a line and a severity, normalised and defaulted."""
     return raw.filter(F.col("line_id").isNotNull() & F.col("status_severity").isNotNull()).select(
@@ -26,7 +32,7 @@ def stg_line_status(raw: DataFrame) -> DataFrame:
         fill_default("disruption_category", "None").alias("disruption_category"),
         F.col("ingested_at").alias("_loaded_at"),
         utc_hour("ingested_at").alias("ingested_hour"),
-        utc_date("ingested_at").alias("ingested_date"),
+        _date_of(raw).alias("ingested_date"),
     )
 
 
@@ -65,7 +71,7 @@ def stg_station_disruptions(raw: DataFrame) -> DataFrame:
         normalize_key("station_id").alias("station_id"),
         *disruption_defaults(raw),
         F.col("ingested_at").alias("_loaded_at"),
-        utc_date("ingested_at").alias("disruption_date"),
+        _date_of(raw).alias("disruption_date"),
         utc_hour("ingested_at").alias("disruption_hour"),
     )
 

@@ -10,12 +10,13 @@ projections.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.functions import parse_iso_instant
+from railpulse.functions import parse_iso_instant, utc_date
 from railpulse.operators import flatten, sequence
 from railpulse.sources import landing, tables
 from railpulse.sources.landing import text_or
@@ -196,6 +197,20 @@ def station_disruption_rows(landed: DataFrame, directory: DataFrame, start: Colu
 
 # ------------------------------------------------------------------ append
 
+def stored_polls(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Poll ids already in a raw table that the landed responses could repeat.
+
+    A replayed poll keeps its fetch times, so its rows sit in the date
+    partitions of those times (or the day before, for a poll that spans
+    midnight); only those partitions are read.
+    """
+    if tables.PARTITION_COLUMN in stored.columns:
+        days = [r[0] for r in landed.select(utc_date("fetched_at")).distinct().collect() if r[0] is not None]
+        window = sorted({d for d in days} | {d - dt.timedelta(days=1) for d in days})
+        stored = stored.filter(F.col(tables.PARTITION_COLUMN).isin(window))
+    return stored.select("batch_id").distinct()
+
+
 @dataclass
 class IngestReport:
     """What one ingest run appended, and where."""
@@ -214,7 +229,7 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
     """
     current = tables.existing_ids(spark, raw_path)
     if current is not None:
-        landed = landed.join(current.select("batch_id").distinct(), "batch_id", "left_anti")
+        landed = landed.join(stored_polls(current, landed), "batch_id", "left_anti")
     start = tables.next_id(spark, raw_path)
     # The decoded records feed poll rejection, id assignment and the write;
     # they are kept for this run only so the bodies are parsed once.

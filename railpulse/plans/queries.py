@@ -423,14 +423,22 @@ def station_disruptions_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove rows older than 90 days before the newest ingestion time, per raw table."""
+    """Load the raw tables into date-partitioned layered tables, then drop rows older than 90 days.
+
+    The bound is 90 days before the newest ingestion time of the three tables.
+    """
+    import uuid
+
     m = _m(spark, tables_dir)
-    out = run_dir(spark, "retention")
+    warehouse = run_dir(spark, "retention")
+    names = tables.create_layers(spark, warehouse, suffix=f"_{uuid.uuid4().hex[:8]}")
+    for name, df in m.raw().items():
+        tables.load_raw_table(spark, df, names[name])
     newest = max((t for t in (_newest(df) for df in m.raw().values()) if t is not None), default=None)
     as_of = newest or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
-    for name, df in m.raw().items():
-        counts = maintenance.apply_retention(spark, df, f"{out}/{name}", as_of)
+    for name in m.raw():
+        counts = maintenance.apply_retention_table(spark, names[name], as_of)
         rows.append((name, counts["rows_kept"], counts["rows_removed"]))
     return spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_removed bigint")
 

@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataF
     return df
 
 
-def scan_raw(df: DataFrame, name: str) -> DataFrame:
+def scan_raw(df: DataFrame, name: str, keep_partition: bool = False) -> DataFrame:
     """Project a raw table to its declared columns, in order and with declared types.
 
     Values are not changed: no trimming, no re-casing, nulls and retried
@@ -24,9 +24,16 @@ def scan_raw(df: DataFrame, name: str) -> DataFrame:
     are left out.
     """
     schema = schemas.RAW_TABLES[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if keep_partition and "ingested_date" in df.columns:
+        cols.append(F.col("ingested_date"))
+    return df.select(*cols)
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the raw table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", name)
+    """Read the raw table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A date partition column, when the table has one, is kept so that date
+    filters downstream prune partitions.
+    """
+    return scan_raw(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), name, keep_partition=True)

@@ -31,25 +31,47 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def create_layers(spark: SparkSession, warehouse: str) -> list[str]:
+def create_layers(spark: SparkSession, warehouse: str, suffix: str = "") -> dict[str, str]:
     """Declare the three namespaces and the three typed raw tables, idempotently.
 
-    Returns the qualified names of the raw tables.
+    The raw tables are external Parquet tables partitioned by UTC ingestion
+    date under ``<warehouse>/raw/<table>``. ``suffix`` is appended to the
+    namespace names, so separate deployments can share one catalog.
+    Returns table name -> qualified name.
     """
     root = warehouse.rstrip("/")
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}'")
-    names = []
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}{suffix} LOCATION '{root}/{layer}'")
+    names = {}
     for name, schema in schemas.RAW_TABLES.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        qualified = f"raw{suffix}.{name}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS raw.{name} ({cols}, batch_id bigint, {PARTITION_COLUMN} date) "
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}, batch_id bigint, {PARTITION_COLUMN} date) "
             f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{root}/raw/{name}'"
         )
-        names.append(f"raw.{name}")
+        names[name] = qualified
     return names
 
 
+def table_location(spark: SparkSession, qualified: str) -> str:
+    """Storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def load_raw_table(spark: SparkSession, rows: DataFrame, qualified: str) -> int:
+    """Append raw rows to a layered raw table and register the new date partitions."""
+    target = spark.table(qualified)
+    for f in target.schema.fields:
+        if f.name not in rows.columns and f.name != PARTITION_COLUMN:
+            rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
+    rows = rows.select(*[c for c in target.columns if c != PARTITION_COLUMN])
+    n = append_raw(spark, rows, table_location(spark, qualified), key="id")
+    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return n
+
+
 def existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
     """The raw table at ``path`` if it holds any data file, else None."""
     if not _exists(spark, path):

@@ -85,3 +85,20 @@ def test_quality_suite_reports_every_declared_test(spark, sf001):
     except quality.DataTestFailure:
         raised = True
     assert raised
+
+
+def test_retention_keeps_the_bound_and_timeless_rows(spark, scratch_dir):
+    import uuid
+
+    from railpulse.operators import maintenance
+    from railpulse.sources import tables
+
+    names = tables.create_layers(spark, scratch_dir, suffix=f"_{uuid.uuid4().hex[:6]}")
+    bound = NOW - dt.timedelta(days=90)
+    rows = [(1, "a", 10, bound), (2, "a", 10, bound - dt.timedelta(seconds=1)), (3, "a", 10, None),
+            (4, "a", 10, bound - dt.timedelta(days=3)), (5, "a", 10, NOW)]
+    tables.load_raw_table(spark, status(spark, rows), names["line_status"])
+    counts = maintenance.apply_retention_table(spark, names["line_status"], NOW)
+    assert counts == {"rows_kept": 3, "rows_removed": 2}
+    left = sorted(r.id for r in spark.table(names["line_status"]).collect())
+    assert left == [1, 3, 5]
