@@ -27,20 +27,13 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def distinct_responses(landed: DataFrame, feed: str | None = None) -> DataFrame:
     """One row per response key: copies landed twice count once.
 
-    Copies are rare, so only their keys are found with a shuffle of the key
-    columns (the bodies are not read for it); rows whose key occurs once
-    pass through an anti join against those few keys, and only the copies
-    themselves are shuffled to drop the repeats. The feed filter reaches
-    the scan.
+    Copies of a response are identical rows, so a plain ``distinct`` drops
+    them. It is one hash aggregate (no sort of the bodies) over the rows
+    of one ingest run; the feed filter is applied first and reaches the
+    scan.
     """
     df = landed if feed is None else landed.filter(F.col("feed") == feed)
-    repeated = (
-        df.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1).select(*RESPONSE_KEY)
-    )
-    singles = df.join(repeated, RESPONSE_KEY, "left_anti")
-    copies = df.join(repeated, RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
-    return singles.unionByName(copies)
+    return df.distinct()
 
 
 def explode_positions(df: DataFrame, array: Column | str, pos: str, value: str) -> DataFrame:

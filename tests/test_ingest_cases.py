@@ -141,3 +141,20 @@ def test_replaying_a_poll_appends_nothing(spark, scratch_dir):
     third = ingest.ingest_feed(spark, more, "line_status", path)
     stored = spark.read.parquet(path).orderBy("id").collect()
     assert third.rows_appended == 1 and [r.id for r in stored] == [1, 2, 3]
+
+
+def test_stream_batch_body_keeps_copies_out_on_a_persisted_batch(spark, scratch_dir):
+    from railpulse.streaming.ingest import IngestBatches
+
+    stop = [{"stationAtcoCode": "HUB1", "affectedStops": [{"atcoCode": "HUB1", "commonName": "Hub"}]}]
+    rows = [("station_disruptions", 300, r, 200, stop) for r in range(5)]
+    rows += [("station_disruptions", 300, 2, 200, stop)]  # the same response landed twice
+    rows += [("station_disruptions", 301, r, 200 if r else 404, stop if r else None) for r in range(5)]
+    rows += [("line_status", 7, 0, 200, [line("a", "A", [{"statusSeverity": 10}])])]
+    batch = landed(spark, rows).persist()
+    IngestBatches(f"{scratch_dir}/raw", directory(spark))(batch, 0)
+    stored = spark.read.parquet(f"{scratch_dir}/raw/station_disruptions")
+    expected = ingest.station_disruption_rows(landed(spark, rows), directory(spark))
+    assert stored.count() == expected.count() == 9
+    assert sorted(r.id for r in stored.collect()) == list(range(1, 10))
+    batch.unpersist()
