@@ -6,9 +6,11 @@ Progress is checkpointed, and appends skip polls already stored, so a
 micro-batch replayed after a restart adds nothing.
 
 A disruption poll lands as five responses that may arrive in different
-micro-batches. Every disruption response seen is kept in an append-only
-table; a poll is ingested once all of its responses are there or any of
-them failed.
+micro-batches. Responses of polls not yet complete are carried from one
+micro-batch to the next in a small pending table (one version per
+micro-batch, so a replayed micro-batch reads the same input again); a poll
+is ingested once all five of its responses are there. A failed response
+needs no early decision: a failed poll appends nothing either way.
 """
 
 from __future__ import annotations
@@ -34,15 +36,11 @@ def landed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger:
     return reader.parquet(landing_path)
 
 
-def decided_polls(seen: DataFrame, per_poll: int = RESPONSES_PER_DISRUPTION_POLL) -> DataFrame:
-    """Disruption polls whose outcome is known: all responses landed, or one failed."""
-    status = F.col("http_status")
-    r = landing.decoded(landing.distinct_responses(seen, "station_disruptions"))
-    bad = (~status.isin(200, 404)) | ((status == 200) & ~F.col("parses"))
-    per = r.groupBy("batch_id").agg(
-        F.count_distinct("response_no").alias("responses"), F.max(bad.cast("int")).alias("failed")
-    )
-    return per.filter((F.col("responses") >= per_poll) | (F.col("failed") == 1)).select("batch_id")
+def complete_polls(responses: DataFrame, per_poll: int = RESPONSES_PER_DISRUPTION_POLL) -> DataFrame:
+    """Disruption polls with all their responses landed, from the key columns only."""
+    keys = responses.select("batch_id", "response_no").distinct()
+    return keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_responses")) \
+        .filter(F.col("_responses") >= per_poll).select("batch_id")
 
 
 class IngestBatches:
@@ -62,21 +60,26 @@ class IngestBatches:
         try:
             for feed in self.feeds:
                 if feed == "station_disruptions":
-                    self._disruptions(spark, batch)
+                    self._disruptions(spark, batch, epoch_id)
                 else:
                     ingest.ingest_feed(spark, batch.filter(F.col("feed") == feed), feed, self.path(feed))
         finally:
             batch.unpersist()
 
-    def _disruptions(self, spark: SparkSession, batch: DataFrame) -> None:
+    def _pending(self, epoch_id: int) -> str:
+        return f"{self.raw_root}/_pending_disruptions/epoch={epoch_id}"
+
+    def _disruptions(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> None:
         new = batch.filter(F.col("feed") == "station_disruptions")
-        seen_path = f"{self.raw_root}/_disruption_responses"
-        new.write.mode("append").parquet(seen_path)
-        seen = landing.read_landed(spark, seen_path)
-        touched = new.select("batch_id").distinct()
-        candidates = seen.join(touched, "batch_id", "left_semi")
-        ready = candidates.join(decided_polls(candidates), "batch_id", "left_semi")
+        carried = tables.existing_ids(spark, self._pending(epoch_id - 1)) if epoch_id > 0 else None
+        if carried is not None:
+            new = new.unionByName(carried.select(*new.columns))
+        candidates = new
+        complete = complete_polls(candidates)
+        ready = candidates.join(complete, "batch_id", "left_semi")
+        waiting = candidates.join(complete, "batch_id", "left_anti")
         ingest.ingest_feed(spark, ready, "station_disruptions", self.path("station_disruptions"), self.directory)
+        waiting.write.mode("overwrite").parquet(self._pending(epoch_id))
 
 
 def start_ingest_stream(spark: SparkSession, landing_path: str, raw_root: str, directory: DataFrame,
