@@ -107,7 +107,9 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batc
     if PARTITION_COLUMN not in new.columns:
         new = new.withColumn(PARTITION_COLUMN, utc_date("ingested_at"))
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
-    observed = new.observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Rebalancing on the date gives one set of files per date, while adaptive
+    # execution still splits a large date over several tasks.
+    observed = new.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", PARTITION_COLUMN)
     observed.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 
