@@ -119,7 +119,7 @@ DISRUPTION_TESTS = [
 def _rows_written(df: DataFrame, spark: SparkSession, root: str, name: str) -> int:
     obs = Observation(f"rows-{name}")
     tables.replace_table(spark, df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
-    return int(obs.get.get("rows", 0) or 0)
+    return tables.observed_rows(obs)
 
 
 def line_status_refresh(spark: SparkSession, m: Models, warehouse: str, as_of: dt.datetime | Column | None = None,

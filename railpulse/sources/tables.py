@@ -92,6 +92,17 @@ def next_id(spark: SparkSession, path: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def observed_rows(obs: Observation, name: str = "rows") -> int:
+    """The count an observation collected; 0 when it collected nothing.
+
+    When adaptive execution proves the observed input empty it drops the
+    whole plan, metrics node included, and the observation stays empty.
+    """
+    if obs._jo is not None and obs._jo.getRow().length() == 0:
+        return 0
+    return int(obs.get.get(name, 0) or 0)
+
+
 def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batch_id") -> int:
     """Append rows to the raw table at ``path`` in one write job; return the rows added.
 
@@ -111,7 +122,7 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batc
     # execution still splits a large date over several tasks.
     observed = new.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", PARTITION_COLUMN)
     observed.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+    return observed_rows(obs)
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:
