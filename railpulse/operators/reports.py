@@ -164,9 +164,9 @@ def status_as_of(stg_status: DataFrame, instant: dt.datetime) -> DataFrame:
     so a line with many rows is never gathered into one task.
     """
     before = stg_status.filter(F.col("_loaded_at") <= F.lit(instant))
-    newest = before.groupBy("line_id").agg(F.max("_loaded_at").alias("_newest"))
+    newest = before.groupBy(F.col("line_id").alias("_line")).agg(F.max("_loaded_at").alias("_newest"))
     picked = before.join(
-        newest, (before["line_id"] == newest["line_id"]) & (before["_loaded_at"] == newest["_newest"]), "left_semi"
+        newest, (F.col("line_id") == F.col("_line")) & (F.col("_loaded_at") == F.col("_newest")), "left_semi"
     )
     return picked.select(
         "id", "line_id", F.col("_loaded_at").alias("ingested_at"), "status_severity", "status_description"

@@ -74,10 +74,10 @@ class UpsertHours:
         spark = batch.sparkSession
         new = partial_state(staging.stg_line_status(batch)).persist()
         try:
-            dates = new.select("ingested_date").distinct()
+            dates = new.select(F.col("ingested_date").alias("_date")).distinct()
             stored = tables.existing_ids(spark, self.state_path)
             if stored is not None:
-                touched = stored.join(dates, stored["ingested_date"].eqNullSafe(dates["ingested_date"]), "left_semi")
+                touched = stored.join(dates, F.col("ingested_date").eqNullSafe(F.col("_date")), "left_semi")
                 merged = merge_state(touched.unionByName(new))
             else:
                 merged = new
