@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stored beside the queries, one file per query."""
+"""DuckDB SQL stating what each query returns, stored beside the queries, one file per query."""
 
 from __future__ import annotations
 
