@@ -27,9 +27,19 @@ def _m(spark: SparkSession, tables_dir: str) -> Models:
     return Models(spark, tables_dir)
 
 
-def _newest(df: DataFrame, column: str = "ingested_at"):
-    """The newest value of a column (one scalar brought to the driver)."""
-    return df.agg(F.max(column)).first()[0]
+def _utc(micros: int | None) -> dt.datetime | None:
+    """An aware UTC datetime from microseconds since the epoch."""
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
+
+
+def _newest(df: DataFrame, column: str = "ingested_at") -> dt.datetime | None:
+    """The newest instant of a column as an aware UTC datetime (one scalar brought to the driver).
+
+    Read as epoch microseconds, so the driver's local time zone plays no part.
+    """
+    return _utc(df.agg(F.max(F.unix_micros(column))).first()[0])
 
 
 # ----------------------------------------------------------- staged views
@@ -212,12 +222,11 @@ def avg_severity_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's status at noon UTC on the middle day of the observed span."""
     m = _m(spark, tables_dir)
-    bounds = m.raw_line_status.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    bounds = m.raw_line_status.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
     if bounds[0] is None:
-        instant = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        instant = _utc(0)
     else:
-        lo, hi = bounds[0], bounds[1]
-        instant = lo + (hi - lo) / 2
+        instant = _utc((bounds[0] + bounds[1]) // 2)
     return reports.status_as_of(m.stg_line_status, instant)
 
 
