@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
-from railpulse.functions.measures import raw_health_score
 from railpulse.operators import aggregates, maintenance, marts, quality, reports, staging, windows
 from railpulse.plans import ingest, refresh
 from railpulse.plans.models import Models

@@ -6,10 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from railpulse.operators import marts, staging
+from railpulse.operators import marts
 from railpulse.plans import ingest
 from railpulse.plans.models import Models
-from railpulse.sources import landing
 from railpulse.streaming.ingest import appended_rows, start_ingest_stream
 from railpulse.streaming.performance import start_line_performance_stream
 
