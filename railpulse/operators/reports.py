@@ -47,11 +47,19 @@ def hourly_volume(raw_status: DataFrame) -> DataFrame:
 def severity_heatmap(hourly: DataFrame) -> DataFrame:
     """Long form of the line-name by hour-of-day matrix of mean hourly severity.
 
-    Each hourly row weighs the same; hours never observed for a line have no row.
+    Each hourly row weighs the same; hours never observed for a line have no
+    row. Given per-hour ``severity_sum`` and ``readings``, the hourly means
+    are summed as 18-decimal fractions, so the result does not depend on the
+    order in which partitions are combined; otherwise the ``avg_severity``
+    doubles are averaged.
     """
-    return hourly.groupBy("line_name", hour_of_day("ingested_hour").alias("hour_of_day")).agg(
-        F.avg("avg_severity").alias("mean_severity")
-    )
+    keys = [F.col("line_name"), hour_of_day("ingested_hour").alias("hour_of_day")]
+    if "severity_sum" in hourly.columns:
+        mean = (F.col("severity_sum").cast("decimal(20,0)") / F.col("readings").cast("decimal(20,0)"))
+        return hourly.groupBy(*keys).agg(
+            (F.sum(mean) / F.count(F.lit(1)).cast("decimal(20,0)")).cast("double").alias("mean_severity")
+        )
+    return hourly.groupBy(*keys).agg(F.avg("avg_severity").alias("mean_severity"))
 
 
 def severity_matrix(heatmap: DataFrame) -> DataFrame:

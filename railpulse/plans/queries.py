@@ -176,7 +176,7 @@ def hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def severity_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.severity_heatmap(_m(spark, tables_dir).mart_line_performance)
+    return reports.severity_heatmap(aggregates.hourly_severity(_m(spark, tables_dir).stg_line_status))
 
 
 def network_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
