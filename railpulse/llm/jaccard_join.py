@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.llm.components import components
@@ -72,6 +72,28 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "node", "keys"])
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, a, b) from nodes with their keys.
+
+    The smallest node with a key stands for all others of its batch: it alone is
+    passed on with the key, where ``b`` equals ``a``. Each other one is linked
+    with it at once, under a key of its own. However many sets share a key, few
+    rows have it afterwards.
+    """
+    for batch in batches:
+        keys = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+        nodes = np.repeat(batch.column(0).to_numpy(), KEYS)
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+        least = np.repeat(nodes[begins], np.diff(np.concatenate((begins, [len(keys)]))))
+        linked = np.unique(np.stack((nodes, least), axis=1)[nodes != least], axis=0)
+        own = mix(linked[:, 0].astype(np.uint64) ^ mix(linked[:, 1].astype(np.uint64))).astype(np.int64)
+        columns = (np.concatenate((keys[begins], own)), np.concatenate((nodes[begins], linked[:, 0])),
+                   np.concatenate((nodes[begins], linked[:, 1])))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "a", "b"])
+
+
 class _Search:
     """Inverted lists of the sets added so far; set numbers are places in ``sets``."""
 
@@ -175,14 +197,12 @@ def one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Of rows that repeat this id one stays. Rows without a ``doc_id`` all stay, as
     nothing can name them.
     """
-    groups = similar_documents(docs, percent)
-    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias("leader")).distinct()
-    unnamed = docs.where("doc_id is null")
-    named = docs.join(leaders, docs["doc_id"] == F.col("leader")).drop("leader")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = named.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    again = named.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return once.unionAll(again).unionAll(unnamed)
+    groups = similar_documents(docs, percent).where("doc_id = component_id")
+    leaders = groups.groupBy(F.col("doc_id").alias("leader")).agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    named = docs.select(F.struct("*").alias("row")).join(leaders, F.col("row.doc_id") == F.col("leader"))
+    once = named.where("not repeated").select("row.*")
+    first = named.where("repeated").dropDuplicates(["leader"]).select("row.*")
+    return once.unionAll(first).unionAll(docs.where("doc_id is null"))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -204,13 +224,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts.mapInArrow(_describe, schema).write.parquet(f"{folder}/documents")
     described = spark.read.schema(schema).parquet(f"{folder}/documents")
 
-    classes = described.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "n_shingles", "keys")).alias("first")).select("node", "first.*")
-    keyed = classes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    met = keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    filled = described.where("n_shingles > 0 and doc_id is not null")
+    classes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    least = F.min("a").over(Window.partitionBy("key"))
+    met = (filled.select("node", "keys").mapInArrow(_meet, "key long, a long, b long")
+           .select("a", F.when(F.col("a") != F.col("b"), F.col("b")).otherwise(least).alias("b")).where("a <> b"))
     blocks = components(met, f"{folder}/blocks").withColumnRenamed("component", "block")
-    classes.drop("keys").join(blocks, "node").write.parquet(f"{folder}/members")
+    classes.join(blocks, "node").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     linked = _link_blocks(texts, members, folder, percent)
