@@ -1,23 +1,15 @@
-"""Size-checked lookup joins against small dimension tables."""
+"""Lookup joins against dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped to every task as a broadcast lookup.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def lookup_join(df: DataFrame, dim: DataFrame, key: Column, dim_key: str, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, key: Column, dim_key: str, how: str = "left") -> DataFrame:
     """Join ``df`` to ``dim`` on ``key == dim[dim_key]``.
 
-    ``dim`` is broadcast only after counting its rows against ``row_limit``;
-    a larger dimension falls back to a shuffle join, which adaptive
-    execution may still turn into a broadcast at run time.
+    Spark broadcasts ``dim`` when its size in bytes allows, and shuffles both
+    sides otherwise.
     """
     with_key = df.withColumn("_key", key)
-    small = dim.limit(row_limit + 1).count() <= row_limit
-    right = F.broadcast(dim) if small else dim
-    return with_key.join(right, with_key["_key"] == right[dim_key], how)
+    return with_key.join(dim, with_key["_key"] == dim[dim_key], how)

@@ -54,6 +54,7 @@ def severity_heatmap(hourly: DataFrame) -> DataFrame:
     doubles are averaged.
     """
     keys = [F.col("line_name"), hour_of_day("ingested_hour").alias("hour_of_day")]
+    hourly = hourly.where("ingested_hour is not null")
     if "severity_sum" in hourly.columns:
         mean = (F.col("severity_sum").cast("decimal(20,0)") / F.col("readings").cast("decimal(20,0)"))
         return hourly.groupBy(*keys).agg(

@@ -227,7 +227,7 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
     New ids continue after the largest stored id. Polls already stored
     are skipped before ids are given, so a replay appends nothing.
     """
-    current = tables.existing_ids(spark, raw_path)
+    current = tables.stored_rows(spark, raw_path)
     if current is not None:
         landed = landed.join(stored_polls(current, landed), "batch_id", "left_anti")
     start = tables.next_id(spark, raw_path)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse import schemas
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
 from railpulse.operators import aggregates, maintenance, marts, quality, reports, staging, windows
 from railpulse.plans import ingest, refresh
@@ -73,11 +74,9 @@ def normalize_station_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_case_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raw line names of the status table, title-cased, with row counts."""
+    """Distinct raw line names of the status table, and each title-cased."""
     raw = _m(spark, tables_dir).raw_line_status
-    return raw.groupBy("line_name").agg(F.count(F.lit(1)).alias("rows")).select(
-        "line_name", title_case("line_name").alias("title_cased"), "rows"
-    )
+    return raw.select("line_name").distinct().select("line_name", title_case("line_name").alias("titled"))
 
 
 def fill_disruption_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def fill_disruption_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC hour, date and hour of day of every raw status row's ingestion time."""
     raw = _m(spark, tables_dir).raw_line_status
-    return raw.select("id", "ingested_at", utc_hour("ingested_at").alias("ingested_hour"),
+    return raw.select("id", utc_hour("ingested_at").alias("ingested_hour"),
                       utc_date("ingested_at").alias("ingested_date"), hour_of_day("ingested_at").alias("hour_of_day"))
 
 
@@ -132,16 +131,24 @@ def station_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.station_totals(_m(spark, tables_dir).stg_station_disruptions)
 
 
+def _stored_mart(spark: SparkSession, mart: DataFrame, name: str, database: str = "marts") -> DataFrame:
+    """Replace the mart table ``name`` and return its stored rows."""
+    return spark.read.parquet(tables.replace_table(spark, mart, run_dir(spark, "marts"), name, database))
+
+
 def mart_line_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _m(spark, tables_dir).mart_line_performance
+    """Replace the hourly line health mart and return it."""
+    return _stored_mart(spark, _m(spark, tables_dir).mart_line_performance, "mart_line_performance")
 
 
 def mart_disruption_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _m(spark, tables_dir).mart_disruption_trends
+    """Replace the daily trend mart and return it."""
+    return _stored_mart(spark, _m(spark, tables_dir).mart_disruption_trends, "mart_disruption_trends")
 
 
 def mart_station_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _m(spark, tables_dir).mart_station_reliability
+    """Replace the station reliability mart and return it."""
+    return _stored_mart(spark, _m(spark, tables_dir).mart_station_reliability, "mart_station_reliability")
 
 
 def line_health_now(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +196,8 @@ def station_league(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_stations(reports.station_league(_m(spark, tables_dir).mart_station_reliability))
+    league = reports.station_league(_m(spark, tables_dir).mart_station_reliability)
+    return reports.top_stations(league).drop("avg_daily_disruptions")
 
 
 def line_board(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +274,8 @@ def disruption_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wait_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of staged waits in minutes per normalised line."""
     stg = _m(spark, tables_dir).stg_line_arrivals
-    return stg.groupBy("line_id", "time_to_station_minutes").agg(F.count(F.lit(1)).alias("arrivals"))
+    minutes = F.col("time_to_station_minutes").alias("minutes")
+    return stg.groupBy("line_id", minutes).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 # ---------------------------------------------------------------- checks
@@ -360,7 +369,7 @@ def _ingest(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     path = f"{run_dir(spark, 'ingest')}/{feed}"
     directory = m.station_directory if feed == "station_disruptions" else None
     ingest.ingest_feed(spark, m.feed_responses, feed, path, directory)
-    stored = spark.read.parquet(path)
+    stored = tables.stored_rows(spark, path)
     columns = {
         "line_status": ingest.STATUS_RAW_COLUMNS,
         "line_arrivals": ingest.ARRIVAL_RAW_COLUMNS,
@@ -386,8 +395,8 @@ def trends_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     path = f"{run_dir(spark, 'trends-from-landed')}/line_status"
     ingest.ingest_feed(spark, m.feed_responses, "line_status", path)
-    raw = scan_raw(spark.read.parquet(path), "line_status")
-    return marts.mart_disruption_trends(staging.stg_line_status(raw))
+    raw = scan_raw(tables.stored_rows(spark, path), "line_status")
+    return _stored_mart(spark, marts.mart_disruption_trends(staging.stg_line_status(raw)), "mart_disruption_trends")
 
 
 # ---------------------------------------------------------- table jobs
@@ -397,7 +406,7 @@ def append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _m(spark, tables_dir).raw_line_status
     path = f"{run_dir(spark, 'append')}/line_status"
     tables.append_raw(spark, raw, path, key="id")
-    stored = spark.read.parquet(path)
+    stored = tables.stored_rows(spark, path)
     return stored.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("rows_appended"))
 
 
@@ -430,6 +439,33 @@ def station_disruptions_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     return refresh.station_disruptions_refresh(spark, _m(spark, tables_dir), run_dir(spark, "disruptions-refresh"))
 
 
+def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the layers and raw tables, load all rows, declare them again, and describe each stored column.
+
+    The second declaration must keep all rows; ``filled`` counts a column's
+    stored values afterwards.
+    """
+    import uuid
+
+    m = _m(spark, tables_dir)
+    warehouse, suffix = run_dir(spark, "layers"), f"_{uuid.uuid4().hex[:8]}"
+    names = tables.create_layers(spark, warehouse, suffix)
+    for name, df in m.raw().items():
+        tables.load_raw_table(spark, df, names[name])
+    names = tables.create_layers(spark, warehouse, suffix)
+    described = None
+    for name, schema in schemas.RAW_TABLES.items():
+        counts = spark.table(names[name]).agg(*[F.count(f.name).alias(f.name) for f in schema.fields])
+        columns = F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.lit(f.name in schemas.REQUIRED[name]).alias("required"), F.col(f.name).alias("filled"))
+            for i, f in enumerate(schema.fields, 1)])
+        rows = counts.select(F.lit(name).alias("table_name"), F.explode(columns).alias("c")).select("table_name", "c.*")
+        described = rows if described is None else described.unionAll(rows)
+    return described
+
+
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw tables into date-partitioned layered tables, then drop rows older than 90 days.
 
@@ -459,7 +495,7 @@ def backfill_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     repaired.write.mode("overwrite").parquet(f"{out}/station_disruptions")
     fixed = spark.read.parquet(f"{out}/station_disruptions")
     tables.replace_table(spark, marts.mart_station_reliability(staging.stg_station_disruptions(fixed)), out,
-                         "mart_station_reliability_backfilled")
+                         "mart_station_reliability")
     return fixed
 
 

@@ -38,8 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     The folder named by ``spark.checkpoint.dir`` (or already set on the
-    SparkContext) is used as it is. Only when none is configured, as in a
-    local run, a fresh temporary folder is made and registered.
+    SparkContext) is used as it is. Only a local session may have none: a fresh
+    temporary folder is then made and registered. On a cluster, whose machines
+    don't share such a folder, this raises a ``ValueError``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="railpulse-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

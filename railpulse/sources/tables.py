@@ -1,10 +1,11 @@
 """Table sinks: layers, idempotent appends, swapped mart tables, views.
 
-Raw tables are Parquet folders partitioned by the UTC ingestion date, so
-a time-bounded read lists only the dates it needs. An append is one Spark
-write job: its files become visible together at job commit, so a poll is
-written all or nothing, and polls already present are skipped, so a
-replay adds no rows. Marts are written to a new folder and a catalog
+Every append to a raw table writes a run folder of its own, partitioned by
+the UTC ingestion date. The run counts as stored once Spark has put the
+``_SUCCESS`` file there, its last step, so a poll is there whole or not at
+all: what a failed run left is never read, and its polls are written again.
+Polls of stored runs are skipped, so a replay adds no rows. Read raw tables
+with ``stored_rows``. Marts are written to a new folder and a catalog
 table is then pointed at it, so readers of the table see either the old
 or the new mart, never a half-written one.
 """
@@ -22,6 +23,7 @@ from railpulse.functions import utc_date
 
 LAYERS = ("raw", "staging", "marts")
 PARTITION_COLUMN = "ingested_date"
+RUN_COLUMN = "run"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -47,8 +49,8 @@ def create_layers(spark: SparkSession, warehouse: str, suffix: str = "") -> dict
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         qualified = f"raw{suffix}.{name}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}, batch_id bigint, {PARTITION_COLUMN} date) "
-            f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{root}/raw/{name}'"
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}, batch_id bigint, {PARTITION_COLUMN} date, {RUN_COLUMN} string) "
+            f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}, {RUN_COLUMN}) LOCATION '{root}/raw/{name}'"
         )
         names[name] = qualified
     return names
@@ -61,19 +63,36 @@ def table_location(spark: SparkSession, qualified: str) -> str:
 
 
 def load_raw_table(spark: SparkSession, rows: DataFrame, qualified: str) -> int:
-    """Append raw rows to a layered raw table and register the new date partitions."""
+    """Append raw rows to a layered raw table and register the date partitions of this run.
+
+    Rows whose id the table already has are skipped. Partitions dropped from
+    the table earlier stay dropped.
+    """
     target = spark.table(qualified)
     for f in target.schema.fields:
-        if f.name not in rows.columns and f.name != PARTITION_COLUMN:
+        if f.name not in rows.columns and f.name not in (PARTITION_COLUMN, RUN_COLUMN):
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    rows = rows.select(*[c for c in target.columns if c != PARTITION_COLUMN])
-    n = append_raw(spark, rows, table_location(spark, qualified), key="id")
-    spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    rows = rows.select(*[c for c in target.columns if c not in (PARTITION_COLUMN, RUN_COLUMN)])
+    rows = rows.join(target.select("id").distinct(), "id", "left_anti").select(rows.columns)
+    run, n = write_run(spark, rows, table_location(spark, qualified))
+    register_run(spark, qualified, run)
     return n
 
 
+def register_run(spark: SparkSession, qualified: str, run: str) -> None:
+    """Add the date partitions of a run folder to a layered raw table, in one catalog operation."""
+    dates = [r[0] for r in spark.read.parquet(run).select(PARTITION_COLUMN).distinct().collect()] if _has_rows(spark, run) else []
+    name = run.rsplit("=", 1)[1]
+    parts = []
+    for d in dates:
+        value, folder = ("NULL", "__HIVE_DEFAULT_PARTITION__") if d is None else (f"'{d.isoformat()}'", d.isoformat())
+        parts.append(f"PARTITION ({PARTITION_COLUMN}={value}, {RUN_COLUMN}='{name}') LOCATION '{run}/{PARTITION_COLUMN}={folder}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(parts)}")
+
+
 def existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    """The raw table at ``path`` if it holds any data file, else None."""
+    """The Parquet rows at ``path`` if it holds any data file, else None."""
     if not _exists(spark, path):
         return None
     try:
@@ -83,9 +102,27 @@ def existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _has_rows(spark: SparkSession, run: str) -> bool:
+    """Whether a run folder holds any date."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{run}/{PARTITION_COLUMN}=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all completed runs of the raw table at ``path``, or None if there are none."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{RUN_COLUMN}=*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    runs = [run for run in (str(f.getPath().getParent().toString()) for f in done) if _has_rows(spark, run)]
+    if not runs:
+        return None
+    return spark.read.option("basePath", path).parquet(*runs).drop(RUN_COLUMN)
+
+
 def next_id(spark: SparkSession, path: str) -> int:
     """One more than the largest id already stored at ``path`` (1 for a new table)."""
-    current = existing_ids(spark, path)
+    current = stored_rows(spark, path)
     if current is None:
         return 1
     top = current.agg(F.max("id")).first()[0]
@@ -104,25 +141,32 @@ def observed_rows(obs: Observation, name: str = "rows") -> int:
 
 
 def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batch_id") -> int:
-    """Append rows to the raw table at ``path`` in one write job; return the rows added.
+    """Append rows to the raw table at ``path`` in one run; return the rows added.
 
     Rows whose ``key`` (a poll) is already stored are skipped, which makes
     replaying a poll a no-op. Adds the ``ingested_date`` partition column.
     An empty input appends nothing and returns 0.
     """
-    current = existing_ids(spark, path)
+    current = stored_rows(spark, path)
     new = rows
     if current is not None and key in current.columns:
         seen = current.select(key).distinct()
         new = rows.join(seen, key, "left_anti")
+    return write_run(spark, new, path)[1]
+
+
+def write_run(spark: SparkSession, new: DataFrame, path: str) -> tuple[str, int]:
+    """Write rows to a new run folder of the raw table at ``path``; return it and their number."""
     if PARTITION_COLUMN not in new.columns:
         new = new.withColumn(PARTITION_COLUMN, utc_date("ingested_at"))
+    run = f"{path.rstrip('/')}/{RUN_COLUMN}={uuid.uuid4().hex}"
     obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
     # Rebalancing on the date gives one set of files per date, while adaptive
     # execution still splits a large date over several tasks.
     observed = new.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", PARTITION_COLUMN)
-    observed.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-    return observed_rows(obs)
+    (observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .partitionBy(PARTITION_COLUMN).parquet(run))
+    return run, observed_rows(obs)
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:

@@ -35,7 +35,7 @@ class GatedRefresh:
         raw_path = f"{self.root}/raw/line_status"
         report = ingest.ingest_feed(spark, batch.filter(F.col("feed") == "line_status"), "line_status", raw_path)
         valid, refreshed, failed = False, False, 0
-        stored = tables.existing_ids(spark, raw_path)
+        stored = tables.stored_rows(spark, raw_path)
         if stored is not None:
             raw = scan_raw(stored, "line_status")
             appended = stored.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
@@ -52,7 +52,8 @@ class GatedRefresh:
                 refreshed = True
             failed = refresh.count_failed(quality.run_rules({"stg_line_status": stg}, refresh.STATUS_TESTS))
         row = [(int(epoch_id), int(report.rows_appended), valid, refreshed, int(failed))]
-        spark.createDataFrame(row, REPORT_SCHEMA).write.mode("append").parquet(f"{self.root}/reports")
+        spark.createDataFrame(row, REPORT_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.root}/reports/batch={epoch_id}")
 
 
 def start_gated_refresh(spark: SparkSession, landing_path: str, root: str, checkpoint: str,

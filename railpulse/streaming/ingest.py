@@ -114,7 +114,7 @@ def appended_rows(spark: SparkSession, raw_root: str, feeds: tuple[str, ...] = s
     """Rows stored per feed under ``raw_root`` (0 for a feed never written)."""
     parts = []
     for feed in feeds:
-        stored = tables.existing_ids(spark, f"{raw_root.rstrip('/')}/{feed}")
+        stored = tables.stored_rows(spark, f"{raw_root.rstrip('/')}/{feed}")
         if stored is not None:
             parts.append(stored.agg(F.count(F.lit(1)).alias("rows_appended"))
                          .select(F.lit(feed).alias("feed"), "rows_appended"))

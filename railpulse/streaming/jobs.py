@@ -66,4 +66,4 @@ def stream_gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_twice(lambda: start_gated_refresh(
         spark, file_stream_path(f"{m.tables_dir}/feed_responses.parquet"), out, f"{out}/_checkpoint", available_now=True,
     ))
-    return spark.read.parquet(f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports").drop("batch")

@@ -64,26 +64,38 @@ def _overwrite_dates(df: DataFrame, path: str) -> None:
 
 
 class UpsertHours:
-    """The ``foreachBatch`` body: merge a batch into the state and rewrite the touched dates."""
+    """The ``foreachBatch`` body: merge a batch into the state and rewrite the touched dates.
+
+    The state of the dates that a batch touches is stored under the batch's own
+    number, and built only from earlier batches. A batch that runs again after a
+    failure therefore replaces its own result and counts no row twice.
+    """
 
     def __init__(self, state_path: str, mart_path: str):
-        self.state_path = state_path
+        self.state_path = state_path.rstrip("/")
         self.mart_path = mart_path
 
+    def _before(self, spark: SparkSession, epoch_id: int, dates: DataFrame) -> DataFrame | None:
+        """The newest earlier state of each of ``dates``."""
+        stored = tables.existing_ids(spark, self.state_path)
+        if stored is None:
+            return None
+        earlier = stored.filter(F.col("epoch") < epoch_id)
+        newest = (earlier.join(dates, F.col("ingested_date").eqNullSafe(F.col("_date")), "left_semi")
+                  .groupBy(F.col("ingested_date").alias("_date")).agg(F.max("epoch").alias("_epoch")))
+        same = F.col("ingested_date").eqNullSafe(F.col("_date")) & (F.col("epoch") == F.col("_epoch"))
+        return earlier.join(newest, same, "left_semi").drop("epoch")
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         new = partial_state(staging.stg_line_status(batch)).persist()
         try:
             dates = new.select(F.col("ingested_date").alias("_date")).distinct()
-            stored = tables.existing_ids(spark, self.state_path)
-            if stored is not None:
-                touched = stored.join(dates, F.col("ingested_date").eqNullSafe(F.col("_date")), "left_semi")
-                merged = merge_state(touched.unionByName(new))
-            else:
-                merged = new
-            # Cut the lineage from the folder about to be overwritten.
-            merged = merged.checkpoint()
-            _overwrite_dates(merged, self.state_path)
+            before = self._before(spark, epoch_id, dates)
+            # Cut the lineage from the folder about to be written.
+            merged = (new if before is None else merge_state(before.unionByName(new))).checkpoint()
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingested_date").parquet(
+                f"{self.state_path}/epoch={epoch_id}")
             _overwrite_dates(mart_from_state(merged), self.mart_path)
         finally:
             new.unpersist()

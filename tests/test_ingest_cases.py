@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.plans import ingest
-from railpulse.sources import landing
+from railpulse.sources import landing, tables
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 15, 12, 0, 5, tzinfo=UTC)
@@ -139,7 +139,7 @@ def test_replaying_a_poll_appends_nothing(spark, scratch_dir):
     assert (first.rows_appended, second.rows_appended) == (2, 0)
     more = landed(spark, [("line_status", 3, 0, 200, [line("c", "C", [{"statusSeverity": 1}])])])
     third = ingest.ingest_feed(spark, more, "line_status", path)
-    stored = spark.read.parquet(path).orderBy("id").collect()
+    stored = tables.stored_rows(spark, path).orderBy("id").collect()
     assert third.rows_appended == 1 and [r.id for r in stored] == [1, 2, 3]
 
 
@@ -153,7 +153,7 @@ def test_stream_batch_body_keeps_copies_out_on_a_persisted_batch(spark, scratch_
     rows += [("line_status", 7, 0, 200, [line("a", "A", [{"statusSeverity": 10}])])]
     batch = landed(spark, rows).persist()
     IngestBatches(f"{scratch_dir}/raw", directory(spark))(batch, 0)
-    stored = spark.read.parquet(f"{scratch_dir}/raw/station_disruptions")
+    stored = tables.stored_rows(spark, f"{scratch_dir}/raw/station_disruptions")
     expected = ingest.station_disruption_rows(landed(spark, rows), directory(spark))
     assert stored.count() == expected.count() == 9
     assert sorted(r.id for r in stored.collect()) == list(range(1, 10))

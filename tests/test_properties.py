@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from railpulse import schemas
 from railpulse.functions import round_ratio
+from railpulse.sources import tables
 
 
 @settings(max_examples=20, deadline=None)
@@ -43,5 +44,5 @@ def test_gated_refresh_keeps_raw_rows_but_skips_marts_when_invalid(spark, scratc
     reports = {r.epoch_id: r for r in spark.read.parquet(f"{scratch_dir}/reports").collect()}
     assert reports[0].valid and reports[0].refreshed
     assert not reports[1].valid and not reports[1].refreshed and reports[1].rows_appended == 1
-    assert spark.read.parquet(f"{scratch_dir}/raw/line_status").count() == 2
+    assert tables.stored_rows(spark, f"{scratch_dir}/raw/line_status").count() == 2
     assert spark.table("marts.mart_line_performance").count() == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from railpulse.operators import marts
 from railpulse.plans import ingest
 from railpulse.plans.models import Models
+from railpulse.sources import tables
 from railpulse.streaming.ingest import appended_rows, start_ingest_stream
 from railpulse.streaming.performance import start_line_performance_stream
 
@@ -63,9 +64,9 @@ def test_ingest_stream_equals_batch_ingest_across_restarts(spark, sf001, scratch
         "station_disruptions": ingest.station_disruption_rows(landed, m.station_directory).count(),
     }
     assert counts == expected
-    stored = spark.read.parquet(f"{raw}/station_disruptions").drop("id", "ingested_date")
+    stored = tables.stored_rows(spark, f"{raw}/station_disruptions").drop("id", "ingested_date")
     batch = ingest.station_disruption_rows(landed, m.station_directory).drop("id")
     assert stored.exceptAll(batch.select(*stored.columns)).count() == 0
     for feed in expected:
-        ids = spark.read.parquet(f"{raw}/{feed}").select("id")
+        ids = tables.stored_rows(spark, f"{raw}/{feed}").select("id")
         assert ids.distinct().count() == ids.count()

@@ -76,5 +76,5 @@ def test_append_is_all_or_nothing_per_run_and_reports_counts(spark, sf001, scrat
     raw = Models(spark, sf001).raw_line_status
     n = tables.append_raw(spark, raw, f"{scratch_dir}/t", key="id")
     again = tables.append_raw(spark, raw, f"{scratch_dir}/t", key="id")
-    stored = spark.read.parquet(f"{scratch_dir}/t")
+    stored = tables.stored_rows(spark, f"{scratch_dir}/t")
     assert (n, again) == (raw.count(), 0) and stored.count() == raw.count()
