@@ -15,7 +15,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
+SHORT_PIECE = 7
 
 
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -52,8 +53,10 @@ class PieceEncoder:
         if any(not piece or piece[0].isspace() for piece in new):
             return self._ids(text).tobytes()
         if len(known) > CACHED_PIECES:
-            known.clear()
-            new = list(dict.fromkeys(rest))
+            # Short pieces come back most often.
+            short = {piece: ids for piece, ids in known.items() if len(piece) <= SHORT_PIECE}
+            known = self._pieces = short if len(short) < CACHED_PIECES // 2 else {}
+            new = [piece for piece in dict.fromkeys(rest) if piece not in known]
         joined = " " + " ".join(new)
         ids = self._ids(joined)
         ends = np.cumsum([len(piece.encode()) + 1 for piece in new])
