@@ -258,7 +258,8 @@ def _link_blocks(texts: DataFrame, members: DataFrame, folder: str, percent: int
                     ).otherwise(F.struct(F.col("block").alias("n"), F.col("at")))
 
     def link(rows: DataFrame, name: str) -> DataFrame:
-        with_text = rows.select("doc_id", bin_of.alias("bin")).join(texts, "doc_id").select("bin.n", "bin.at", "text")
+        # The members of blocks grow with the corpus, so they are never broadcast.
+        with_text = rows.select("doc_id", bin_of.alias("bin")).hint("merge").join(texts, "doc_id").select("bin.n", "bin.at", "text")
 
         def link_bin(table: pa.Table) -> pa.Table:
             return _link_bin(table, percent)
