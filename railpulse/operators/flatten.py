@@ -1,12 +1,13 @@
 """Flattening decoded feed records into raw-table rows.
 
 Every step is a narrow projection of the landed responses: bodies are
-parsed once to Variant, read into explicit struct types, and exploded.
-Positions inside a response (used for ids) are computed from the arrays
-themselves, so no step needs to sort or group the rows.
+parsed once to Variant, read into explicit struct types, laid out as one
+array per response and exploded once. A row's place in that array is its
+position in the response (used for ids), so no step sorts or groups rows.
 
-Absent keys take the feeds' defaults; explicit JSON nulls stay null and
-are counted so that the poll can be rejected before anything is written.
+Absent keys take the feeds' defaults; explicit JSON nulls stay null. They,
+and values of the wrong kind in required fields, mark the poll as one to
+reject before anything is written.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.sources.landing import array_size, body_records, explode_positions, int_or, is_json_null, text_or, typed
+from railpulse.sources.landing import array_size, body_records, int_or, is_json_null, text_or, typed, unusable
 
 # Explicit record types. Leaves are Variant so that absent (SQL NULL) and
 # JSON null (Variant null) stay apart; unknown keys are ignored.
@@ -36,131 +37,105 @@ DISRUPTION_RECORD = (
 DISRUPTION_STOPS = "array<struct<atcoCode: variant, commonName: variant>>"
 
 
-def _with_offsets(df: DataFrame, sizes: Column, out: str = "starts") -> DataFrame:
-    """Add ``out``, the exclusive running sum of the int array ``sizes``: ``[2, 0, 3] -> [0, 2, 2]``.
+def _joined(lists: Column) -> Column:
+    """The elements of an array of arrays, in order; null arrays add nothing."""
+    return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
 
-    ``sizes`` is first stored in its own column, so the running sum reads a
-    computed array instead of re-deriving it for every element.
+
+def _explode(responses: DataFrame, kept: list[str], items: Column) -> DataFrame:
+    """One row per item with its 0-based ``position``; a response without items keeps one row, with a null position.
+
+    The outer form also keeps Catalyst from deriving a filter on the array's
+    size, for which it would parse the body a second time.
     """
-    df = df.withColumn("_sizes", sizes)
-    running = F.transform(
-        F.col("_sizes"), lambda _, i: F.aggregate(F.slice(F.col("_sizes"), 1, i), F.lit(0), lambda a, b: a + b)
-    )
-    return df.withColumn(out, running).drop("_sizes")
+    return responses.select(*kept, F.posexplode_outer(items).alias("position", "x"))
 
 
 # ------------------------------------------------------------------ status
 
 def status_records(responses: DataFrame) -> DataFrame:
-    """One row per status record of each response, with its entries typed.
-
-    ``responses`` are decoded responses (column ``v``). Adds ``record_no``,
-    ``rec`` (typed record), ``entries`` and ``first_position`` (entries of
-    earlier records in the same response).
-    """
+    """Each decoded response (column ``v``) with ``recs``, its typed status records and their entries."""
     recs = F.transform(body_records(F.col("v")), lambda r: typed(r, STATUS_RECORD))
     with_entries = F.transform(recs, lambda r: F.struct(
-        r["id"].alias("id"), r["name"].alias("name"), r["lineStatuses"].alias("lineStatuses"),
-        typed(r["lineStatuses"], STATUS_ENTRIES).alias("entries"),
+        r.isNull().alias("unreadable"), r["id"].alias("id"), r["name"].alias("name"),
+        r["lineStatuses"].alias("lineStatuses"), typed(r["lineStatuses"], STATUS_ENTRIES).alias("entries"),
     ))
-    bodies = responses.select("batch_id", "response_no", "fetched_at", with_entries.alias("recs"))
-    bodies = _with_offsets(bodies, F.transform("recs", lambda r: array_size(r["entries"])))
-    exploded = explode_positions(bodies.select("batch_id", "response_no", "fetched_at", "starts", "recs"),
-                                 "recs", "record_no", "rec")
-    return exploded.select(
-        "batch_id", "response_no", "fetched_at",
-        F.col("record_no").cast("int").alias("record_no"),
-        "rec",
-        F.element_at("starts", F.col("record_no") + 1).alias("first_position"),
-    )
+    return responses.select("batch_id", "response_no", "fetched_at", with_entries.alias("recs"))
+
+
+def _unusable_severity(e: Column) -> Column:
+    return e.isNull() | unusable(e["statusSeverity"], "int")
 
 
 def status_record_nulls(rec: Column) -> Column:
     """Nulls in required columns that a status record would write.
 
-    Each entry needs a line id, name and severity; an explicit null list of
-    entries counts as one null.
+    Each entry needs a line id, name and severity; an entry list that is null
+    or no list, and a record that is no object, count as one null.
     """
     entries = rec["entries"]
-    n = array_size(entries)
-    per_record = is_json_null(rec["id"]).cast("int") + is_json_null(rec["name"]).cast("int")
-    null_severity = array_size(F.filter(entries, lambda e: is_json_null(e["statusSeverity"])))
-    return n * per_record + null_severity + is_json_null(rec["lineStatuses"]).cast("int")
+    per_record = unusable(rec["id"], "string").cast("int") + unusable(rec["name"], "string").cast("int")
+    return (array_size(entries) * per_record + array_size(F.filter(entries, _unusable_severity))
+            + (rec["lineStatuses"].isNotNull() & entries.isNull()).cast("int") + rec["unreadable"].cast("int"))
 
 
 def status_record_rejects(rec: Column) -> Column:
-    """A record that makes its poll invalid: a null id, name or entry list, or a null severity."""
-    return (
-        is_json_null(rec["id"]) | is_json_null(rec["name"]) | is_json_null(rec["lineStatuses"])
-        | F.coalesce(F.exists(rec["entries"], lambda e: is_json_null(e["statusSeverity"])), F.lit(False))
-    )
+    """A record that makes its poll invalid: any null above, or a null id or name even without entries."""
+    return (status_record_nulls(rec) > 0) | unusable(rec["id"], "string") | unusable(rec["name"], "string")
 
 
 def status_entries(records: DataFrame) -> DataFrame:
     """One row per status entry with absent-key defaults applied.
 
-    Columns: batch_id, response_no, record_no, entry_no, position (in the
-    response), fetched_at, line_id, line_name, status_severity,
-    status_severity_description, reason, disruption_category,
-    disruption_description.
+    Columns: batch_id, response_no, fetched_at, rejected (the response makes
+    its poll invalid), position (in the response), record_no, entry_no,
+    line_id, line_name, key_state (of ``statusSeverity``: absent, null or
+    value), status_severity, status_severity_description, reason,
+    disruption_category, disruption_description. A response without entries
+    keeps one row with a null position, so that it can still reject its poll.
     """
-    e = explode_positions(
-        records.select("batch_id", "response_no", "record_no", "fetched_at", "first_position", "rec"),
-        F.col("rec")["entries"], "entry_no", "e",
-    )
-    d = typed(F.col("e")["disruption"], STATUS_DISRUPTION)
-    return e.select(
-        "batch_id", "response_no", "record_no",
-        F.col("entry_no").cast("int").alias("entry_no"),
-        (F.col("first_position") + F.col("entry_no")).cast("long").alias("position"),
-        "fetched_at",
-        text_or(F.col("rec")["id"], "").alias("line_id"),
-        text_or(F.col("rec")["name"], "").alias("line_name"),
-        int_or(F.col("e")["statusSeverity"], 0).alias("status_severity"),
-        text_or(F.col("e")["statusSeverityDescription"], None).alias("status_severity_description"),
-        text_or(F.col("e")["reason"], None).alias("reason"),
+    entries = _joined(F.transform("recs", lambda r, i: F.transform(r["entries"], lambda e, j: F.struct(
+        i.alias("record_no"), j.alias("entry_no"), r["id"].alias("id"), r["name"].alias("name"), e.alias("e")))))
+    checked = records.select("*", F.coalesce(F.exists("recs", status_record_rejects), F.lit(False)).alias("rejected"))
+    x = F.col("x")
+    severity = x["e"]["statusSeverity"]
+    d = typed(x["e"]["disruption"], STATUS_DISRUPTION)
+    return _explode(checked, ["batch_id", "response_no", "fetched_at", "rejected"], entries).select(
+        "batch_id", "response_no", "fetched_at", "rejected", "position",
+        x["record_no"].alias("record_no"), x["entry_no"].alias("entry_no"),
+        text_or(x["id"], "").alias("line_id"),
+        text_or(x["name"], "").alias("line_name"),
+        F.when(severity.isNull(), "absent").when(is_json_null(severity), "null").otherwise("value").alias("key_state"),
+        int_or(severity, 0).alias("status_severity"),
+        text_or(x["e"]["statusSeverityDescription"], None).alias("status_severity_description"),
+        text_or(x["e"]["reason"], None).alias("reason"),
         text_or(d["category"], None).alias("disruption_category"),
         text_or(d["description"], None).alias("disruption_description"),
     )
 
 
-def severity_key_states(records: DataFrame) -> DataFrame:
-    """Per status entry: whether ``statusSeverity`` was absent, null or a value, and the value read."""
-    e = explode_positions(records.select("batch_id", "record_no", "rec"), F.col("rec")["entries"], "entry_no", "e")
-    sev = F.col("e")["statusSeverity"]
-    state = F.when(sev.isNull(), F.lit("absent")).when(is_json_null(sev), F.lit("null")).otherwise(F.lit("value"))
-    return e.select("batch_id", "record_no", F.col("entry_no").cast("int").alias("entry_no"),
-                    state.alias("key_state"), int_or(sev, 0).alias("status_severity"))
-
-
 # ---------------------------------------------------------------- arrivals
 
 def arrival_records(responses: DataFrame) -> DataFrame:
-    """One row per arrival prediction of each response, typed, with its wait read.
+    """One row per arrival prediction of each decoded response (column ``v``).
 
     Adds ``record_no``, ``p`` (typed prediction), ``wait`` (absent counts as
-    -1, JSON null stays null), ``wait_is_null`` and ``kept_position`` (the
-    0-based place among kept predictions of the response, null when dropped).
+    -1, JSON null stays null), ``kept`` (a wait of 0 or more) and ``position``
+    (the 0-based place among the kept predictions of the response; dropped
+    ones come after them).
     """
-    preds = F.transform(body_records(F.col("v")), lambda r: typed(r, ARRIVAL_RECORD))
-
-    def wait_of(p: Column) -> Column:
-        return int_or(p["timeToStation"], -1)
-
-    bodies = responses.select("batch_id", "response_no", "fetched_at", preds.alias("preds"))
-    kept_flags = F.transform("preds", lambda p: F.when(F.coalesce(wait_of(p) >= 0, F.lit(False)), 1).otherwise(0))
-    bodies = _with_offsets(bodies, kept_flags)
-    exploded = explode_positions(bodies.select("batch_id", "response_no", "fetched_at", "starts", "preds"),
-                                 "preds", "record_no", "p")
-    wait = wait_of(F.col("p"))
-    return exploded.select(
-        "batch_id", "response_no", "fetched_at",
-        F.col("record_no").cast("int").alias("record_no"),
-        "p",
-        wait.alias("wait"),
-        is_json_null(F.col("p")["timeToStation"]).alias("wait_is_null"),
-        F.when(wait >= 0, F.element_at("starts", F.col("record_no") + 1)).cast("long").alias("kept_position"),
-    )
+    def laid_out(r: Column, i: Column) -> Column:
+        p = typed(r, ARRIVAL_RECORD)
+        return F.struct(i.alias("record_no"), p.alias("p"), int_or(p["timeToStation"], -1).alias("wait"))
+
+    def kept(x: Column) -> Column:
+        return F.coalesce(x["wait"] >= 0, F.lit(False))
+
+    preds = responses.select("batch_id", "response_no", "fetched_at",
+                             F.transform(body_records(F.col("v")), laid_out).alias("preds"))
+    ordered = F.concat(F.filter("preds", kept), F.filter("preds", lambda x: ~kept(x)))
+    rows = _explode(preds, ["batch_id", "response_no", "fetched_at"], ordered).where("position is not null")
+    return rows.select("batch_id", "response_no", "fetched_at", "position", "x.*", kept(F.col("x")).alias("kept"))
 
 
 def arrival_columns(p: Column) -> list[Column]:
@@ -181,60 +156,46 @@ def arrival_columns(p: Column) -> list[Column]:
 
 
 def arrival_record_rejects() -> Column:
-    """A prediction that invalidates its poll: a null wait, or a kept one with a null required field."""
+    """A prediction that invalidates its poll: no object, no usable wait, or a kept one with a null required field."""
     p = F.col("p")
-    kept = F.coalesce(F.col("wait") >= 0, F.lit(False))
-    required_null = is_json_null(p["lineId"]) | is_json_null(p["naptanId"]) | is_json_null(p["stationName"])
-    return F.col("wait_is_null") | (kept & required_null)
+    required_null = unusable(p["lineId"], "string") | unusable(p["naptanId"], "string") | unusable(p["stationName"], "string")
+    return p.isNull() | unusable(p["timeToStation"], "int") | (F.col("kept") & required_null)
 
 
 # ------------------------------------------------------------- disruptions
 
-def disruption_records(responses: DataFrame) -> DataFrame:
-    """One row per disruption of each response with its affected stops typed.
+def disruption_rows(responses: DataFrame) -> DataFrame:
+    """One row per affected stop of each disruption, or one row from the parent code when there are none.
 
-    Adds ``record_no``, ``d`` (typed disruption), ``stops`` (null when absent,
-    null or empty) and ``first_position`` (rows of earlier disruptions).
+    ``responses`` are decoded (column ``v``). ``station_id`` is the stop's
+    ``atcoCode`` or the parent's ``stationAtcoCode`` ('' when absent, null
+    when JSON null); ``fallback_name`` is the stop's ``commonName`` ('Unknown
+    Station' when absent) or 'Unknown Station' for parent rows. ``rejected``
+    marks what makes the poll invalid: a code or stop name that is null or of
+    the wrong kind, a list of stops that is no list, or a record or stop that
+    is no object.
     """
     recs = F.transform(body_records(F.col("v")), lambda r: typed(r, DISRUPTION_RECORD))
     typed_stops = F.transform(recs, lambda d: F.struct(
-        d.alias("d"), typed(d["affectedStops"], DISRUPTION_STOPS).alias("stops"),
-    ))
-    bodies = responses.select("batch_id", "response_no", "fetched_at", typed_stops.alias("typed"))
-    # An empty list of stops counts as none.
-    bodies = bodies.select("batch_id", "response_no", "fetched_at", F.transform("typed", lambda x: F.struct(
-        x["d"].alias("d"), F.when(array_size(x["stops"]) > 0, x["stops"]).alias("stops"),
-    )).alias("recs"))
-    bodies = _with_offsets(bodies, F.transform("recs", lambda x: F.greatest(F.lit(1), array_size(x["stops"]))))
-    exploded = explode_positions(bodies.select("batch_id", "response_no", "fetched_at", "starts", "recs"),
-                                 "recs", "record_no", "x")
-    return exploded.select(
-        "batch_id", "response_no", "fetched_at",
-        F.col("record_no").cast("int").alias("record_no"),
-        F.col("x")["d"].alias("d"),
-        F.col("x")["stops"].alias("stops"),
-        F.element_at("starts", F.col("record_no") + 1).alias("first_position"),
-    )
+        d.alias("d"), typed(d["affectedStops"], DISRUPTION_STOPS).alias("stops")))
+    bodies = responses.select("batch_id", "response_no", "fetched_at", typed_stops.alias("recs"))
 
+    def laid_out(r: Column, i: Column) -> Column:
+        def row(stop_no: Column, s: Column) -> Column:
+            return F.struct(i.alias("record_no"), stop_no.cast("int").alias("stop_no"), r["d"].alias("d"), s.alias("s"))
 
-def disruption_rows(records: DataFrame) -> DataFrame:
-    """One row per affected stop, or one row from the parent code when there are none.
+        stop_type = DISRUPTION_STOPS.removeprefix("array<").removesuffix(">")
+        parent = F.array(row(F.lit(None), F.lit(None).cast(stop_type)))
+        return F.when(array_size(r["stops"]) > 0, F.transform(r["stops"], lambda s, j: row(j, s))).otherwise(parent)
 
-    ``station_id`` is the stop's ``atcoCode`` or the parent's
-    ``stationAtcoCode`` ('' when absent, null when JSON null); ``fallback_name``
-    is the stop's ``commonName`` ('Unknown Station' when absent) or
-    'Unknown Station' for parent rows. ``has_null`` marks a JSON null code or
-    stop name.
-    """
-    r = records.select("*", F.posexplode_outer("stops").alias("stop_no", "s"))
+    r = _explode(bodies, ["batch_id", "response_no", "fetched_at"], _joined(F.transform("recs", laid_out)))
+    r = r.where("position is not null").select("batch_id", "response_no", "fetched_at", "position", "x.*")
     d, s = F.col("d"), F.col("s")
     on_stop = F.col("stop_no").isNotNull()
     code_field = F.when(on_stop, s["atcoCode"]).otherwise(d["stationAtcoCode"])
+    no_list = d["affectedStops"].isNotNull() & ~is_json_null(d["affectedStops"]) & typed(d["affectedStops"], "array<variant>").isNull()
     return r.select(
-        "batch_id", "response_no", "record_no",
-        F.col("stop_no").cast("int").alias("stop_no"),
-        (F.col("first_position") + F.coalesce(F.col("stop_no"), F.lit(0))).cast("long").alias("position"),
-        "fetched_at",
+        "batch_id", "response_no", "fetched_at", "position", "record_no", "stop_no",
         text_or(code_field, "").alias("station_id"),
         F.when(on_stop, text_or(s["commonName"], "Unknown Station")).otherwise(F.lit("Unknown Station"))
         .alias("fallback_name"),
@@ -242,7 +203,8 @@ def disruption_rows(records: DataFrame) -> DataFrame:
         text_or(d["category"], None).alias("category"),
         text_or(d["description"], None).alias("description"),
         text_or(d["additionalInfo"], None).alias("additional_info"),
-        (is_json_null(code_field) | (on_stop & is_json_null(s["commonName"]))).alias("has_null"),
+        (d.isNull() | no_list | (on_stop & s.isNull()) | unusable(code_field, "string")
+         | (on_stop & unusable(s["commonName"], "string"))).alias("rejected"),
     )
 
 
@@ -250,8 +212,7 @@ def resolve_names(rows: DataFrame, directory: DataFrame, code: str = "station_id
                   fallback: str = "fallback_name", out: str = "station_name") -> DataFrame:
     """Directory name for the upper-cased, untrimmed code; else the fallback.
 
-    The directory is joined as a broadcast lookup when its size is within
-    the broadcast limit (checked, not assumed); otherwise a shuffle join.
+    Spark broadcasts the directory if its size in bytes allows it.
     """
     from railpulse.operators.lookup import lookup_join
 

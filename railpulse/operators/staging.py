@@ -77,14 +77,14 @@ def stg_station_disruptions(raw: DataFrame) -> DataFrame:
 
 
 def recent_rows(raw: DataFrame, as_of: dt.datetime | Column, lookback: dt.timedelta = dt.timedelta(minutes=5),
-                ts: str = "ingested_at", date_column: str | None = None) -> DataFrame:
+                ts: str = "ingested_at") -> DataFrame:
     """Rows ingested at or after ``as_of - lookback``; there is no upper bound.
 
-    With ``date_column`` (a UTC date partition column), the same bound is put
-    on the date too, so that only the needed partitions are listed and read.
+    In a table partitioned by ingestion date the same bound is put on the
+    date too, so that only the needed partitions are read.
     """
     bound = (F.lit(as_of) if not isinstance(as_of, Column) else as_of) - F.lit(lookback)
     cond = F.col(ts) >= bound
-    if date_column is not None:
-        cond = cond & (F.col(date_column) >= utc_date(bound))
+    if "ingested_date" in raw.columns:
+        cond = cond & (F.col("ingested_date") >= utc_date(bound))
     return raw.filter(cond)

@@ -1,11 +1,10 @@
 """Ingestion jobs: landed responses -> validated, stamped raw rows -> raw tables.
 
-Per feed the job decodes the distinct successful responses, flattens them,
-rejects whole polls that would write a null into a required column, gives
-every row a gap-free id and its poll time, and appends the rows in one
-write job. Only one row per poll (for rejection) and one per response
-(for ids) is ever aggregated; the rows themselves flow through narrow
-projections.
+Per feed the job decodes the successful responses and flattens them where
+they were read, drops the rows of copies, rejects whole polls that would
+write a null into a required column, gives every row a gap-free id and its
+poll time, and appends the rows in one write job. JSON bodies are never
+shuffled, only the flattened rows.
 """
 
 from __future__ import annotations
@@ -36,52 +35,55 @@ DISRUPTION_RAW_COLUMNS = [
 
 
 def successful_responses(landed: DataFrame, feed: str) -> DataFrame:
-    """Distinct 200 responses of ``feed`` with the parsed body ``v``.
+    """200 responses of ``feed`` with the parsed body ``v``, copies included.
 
     A body that does not parse has a null ``v`` and so yields no records;
     it is not filtered out here, which would parse every body twice.
     """
-    ok = landed.filter((F.col("feed") == feed) & (F.col("http_status") == 200))
-    return landing.decoded(landing.distinct_responses(ok))
+    return landing.decoded(landed.filter((F.col("feed") == feed) & (F.col("http_status") == 200)))
 
 
-def _drop_polls(rows: DataFrame, bad: Column, key: str = "batch_id") -> DataFrame:
-    """Remove every row of a poll in which any row is ``bad``.
+def _drop_polls(rows: DataFrame, key: str = "batch_id") -> DataFrame:
+    """Remove every row of a poll in which any row is ``rejected``.
 
     The rejected poll ids are a small aggregate; the rows are filtered by a
     left anti join against it.
     """
-    rejected = rows.filter(bad).select(key).distinct()
+    rejected = rows.where("rejected").select(key).distinct()
     return rows.join(rejected, key, "left_anti")
 
 
 # ------------------------------------------------------------------ status
 
 def status_records(landed: DataFrame) -> DataFrame:
-    """Typed status records of the distinct, parseable 200 responses."""
+    """The typed status records of each parseable 200 response."""
     return flatten.status_records(successful_responses(landed, "line_status"))
 
 
+def status_entries(landed: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each status entry, copies dropped; no poll rejected."""
+    entries = flatten.status_entries(status_records(landed)).where("position is not null")
+    return entries.select("batch_id", "response_no", "record_no", "entry_no", *columns).distinct()
+
+
 def flatten_line_status(landed: DataFrame) -> DataFrame:
     """One row per status entry, with defaults for absent keys; no poll rejected."""
-    return flatten.status_entries(status_records(landed)).select(
-        "batch_id", "record_no", "entry_no", "line_id", "line_name", "status_severity",
-        "status_severity_description", "reason", "disruption_category", "disruption_description",
-    )
+    return status_entries(landed, "line_id", "line_name", "status_severity", "status_severity_description", "reason",
+                          "disruption_category", "disruption_description").drop("response_no")
 
 
 def enforce_required(landed: DataFrame) -> DataFrame:
-    """Per status poll: nulls its rows would put in required columns, and whether it is accepted."""
-    recs = status_records(landed)
-    per_poll = recs.groupBy("batch_id").agg(
-        F.sum(flatten.status_record_nulls(F.col("rec"))).cast("long").alias("null_values")
-    )
-    return per_poll.withColumn("accepted", F.col("null_values") == 0)
+    """Per status poll with any record: nulls its rows would put in required columns, and whether it is accepted."""
+    nulls = F.aggregate("recs", F.lit(0), lambda n, r: n + flatten.status_record_nulls(r))
+    per_response = status_records(landed).select(
+        "batch_id", "response_no", nulls.alias("nulls"), landing.array_size(F.col("recs")).alias("records")).distinct()
+    per_poll = per_response.groupBy("batch_id").agg(F.sum("nulls").alias("null_values"), F.sum("records").alias("records"))
+    return per_poll.where("records > 0").select("batch_id", "null_values", (F.col("null_values") == 0).alias("accepted"))
 
 
 def json_field_default(landed: DataFrame) -> DataFrame:
     """Per status entry: the state of the ``statusSeverity`` key and the value read."""
-    return flatten.severity_key_states(status_records(landed))
+    return status_entries(landed, "key_state", "status_severity").drop("response_no")
 
 
 def stamp_status(entries: DataFrame, start: Column | int = 1) -> DataFrame:
@@ -92,33 +94,32 @@ def stamp_status(entries: DataFrame, start: Column | int = 1) -> DataFrame:
 
 def stamp_batch(landed: DataFrame) -> DataFrame:
     """Every status entry (no poll rejected) with its poll time and id."""
-    entries = flatten.status_entries(status_records(landed))
+    entries = status_entries(landed, "position", "fetched_at")
     return stamp_status(entries).select("batch_id", "record_no", "entry_no", "ingested_at", "id")
 
 
 def line_status_rows(landed: DataFrame, start: Column | int = 1, records: DataFrame | None = None) -> DataFrame:
     """Raw status rows of the accepted polls, stamped.
 
-    ``records`` may carry already decoded records (see :func:`status_records`).
+    ``records`` may carry the already flattened entries (see :func:`flattened`).
     """
-    recs = status_records(landed) if records is None else records
-    recs = _drop_polls(recs, flatten.status_record_rejects(F.col("rec")))
-    return stamp_status(flatten.status_entries(recs), start).select(*STATUS_RAW_COLUMNS)
+    entries = _drop_polls(flattened(landed, "line_status") if records is None else records)
+    return stamp_status(entries.where("position is not null"), start).select(*STATUS_RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- arrivals
 
 def arrival_records(landed: DataFrame) -> DataFrame:
-    """Typed predictions of the distinct, parseable 200 arrival responses."""
+    """Typed predictions of the parseable 200 arrival responses, copies included."""
     return flatten.arrival_records(successful_responses(landed, "line_arrivals"))
 
 
 def flatten_arrivals(landed: DataFrame) -> DataFrame:
     """Predictions not departed (wait >= 0, or an explicit null wait) mapped to columns."""
-    recs = arrival_records(landed)
-    keep = F.coalesce(F.col("wait") >= 0, F.lit(False)) | F.col("wait_is_null")
+    recs = arrival_records(landed).where(F.col("kept") | F.col("wait").isNull())
     cols = flatten.arrival_columns(F.col("p"))
-    return recs.filter(keep).select("batch_id", "record_no", *cols[:8], F.col("wait").alias("time_to_station"), cols[8])
+    rows = recs.select("batch_id", "response_no", "record_no", *cols[:8], F.col("wait").alias("time_to_station"), cols[8])
+    return rows.distinct().drop("response_no")
 
 
 def drop_departed(arrivals: DataFrame) -> DataFrame:
@@ -128,51 +129,31 @@ def drop_departed(arrivals: DataFrame) -> DataFrame:
 
 def parse_arrival_time(landed: DataFrame) -> DataFrame:
     """Every prediction's arrival text and its parsed UTC instant."""
-    recs = arrival_records(landed)
     text = text_or(F.col("p")["expectedArrival"], None)
-    return recs.select("batch_id", "record_no", text.alias("raw_text"), parse_iso_instant(text).alias("expected_arrival"))
+    rows = arrival_records(landed).select("batch_id", "response_no", "record_no", text.alias("raw_text")).distinct()
+    return rows.select("batch_id", "record_no", "raw_text", parse_iso_instant(F.col("raw_text")).alias("expected_arrival"))
 
 
 def ingest_metrics(landed: DataFrame) -> DataFrame:
     """Per arrivals poll and raw line id: predictions kept and dropped as departed."""
-    recs = arrival_records(landed)
-    kept = F.coalesce(F.col("wait") >= 0, F.lit(False))
-    return recs.groupBy("batch_id", text_or(F.col("p")["lineId"], "").alias("line_id")).agg(
-        F.count_if(kept).cast("long").alias("kept"),
-        F.count_if(~kept).cast("long").alias("dropped"),
-    )
+    line = text_or(F.col("p")["lineId"], "").alias("line_id")
+    rows = arrival_records(landed).select("batch_id", "response_no", "record_no", line, "kept").distinct()
+    return rows.groupBy("batch_id", "line_id").agg(
+        F.count_if("kept").alias("kept"), F.count_if(~F.col("kept")).alias("dropped"))
 
 
 def line_arrival_rows(landed: DataFrame, start: Column | int = 1, records: DataFrame | None = None) -> DataFrame:
     """Raw arrival rows of the accepted polls, departed predictions dropped, stamped."""
-    recs = arrival_records(landed) if records is None else records
-    recs = _drop_polls(recs, flatten.arrival_record_rejects())
-    kept = recs.filter(F.col("wait") >= 0)
-    rows = kept.select(
-        "batch_id", "response_no", "record_no", "fetched_at", F.col("kept_position").alias("position"),
-        *flatten.arrival_columns(F.col("p")), F.col("wait").alias("time_to_station"),
-    )
+    rows = _drop_polls(flattened(landed, "line_arrivals") if records is None else records)
     stamped = sequence.assign_ids(rows, ["batch_id", "response_no"], "position", start=start)
     return stamped.withColumn("ingested_at", F.col("fetched_at")).select(*ARRIVAL_RAW_COLUMNS)
 
 
 # ------------------------------------------------------------- disruptions
 
-def disruption_polls(landed: DataFrame) -> DataFrame:
-    """Per disruption poll: whether it failed and its earliest fetch time."""
-    r = landing.decoded(landing.distinct_responses(landed, "station_disruptions"))
-    status = F.col("http_status")
-    bad = (~status.isin(200, 404)) | ((status == 200) & ~F.col("parses"))
-    return r.groupBy("batch_id").agg(
-        F.max(bad.cast("int")).cast("boolean").alias("failed"),
-        F.min("fetched_at").alias("poll_time"),
-    )
-
-
 def disruption_rows(landed: DataFrame, directory: DataFrame) -> DataFrame:
     """Flattened disruption rows of every parseable 200 response, names resolved; nothing rejected."""
-    recs = flatten.disruption_records(successful_responses(landed, "station_disruptions"))
-    return flatten.resolve_names(flatten.disruption_rows(recs), directory)
+    return flatten.resolve_names(flattened(landed, "station_disruptions"), directory)
 
 
 def flatten_disruptions(landed: DataFrame, directory: DataFrame) -> DataFrame:
@@ -186,17 +167,29 @@ def flatten_disruptions(landed: DataFrame, directory: DataFrame) -> DataFrame:
 def station_disruption_rows(landed: DataFrame, directory: DataFrame, start: Column | int = 1,
                             records: DataFrame | None = None) -> DataFrame:
     """Raw disruption rows of the polls that neither failed nor hold a null required field."""
-    polls = disruption_polls(landed)
-    rows = disruption_rows(landed, directory) if records is None else records
-    rows = _drop_polls(rows, F.col("has_null"))
-    good = polls.filter(~F.col("failed")).select("batch_id", "poll_time")
-    rows = rows.join(good, "batch_id")
+    rows = _drop_polls(flattened(landed, "station_disruptions") if records is None else records)
+    good = landing.disruption_polls(landed).filter(~F.col("failed")).select("batch_id", "poll_time")
+    rows = flatten.resolve_names(rows.join(good, "batch_id"), directory)
     stamped = sequence.assign_ids(rows, ["batch_id", "response_no"], "position", start=start)
     return stamped.withColumn("ingested_at", F.col("poll_time")).select(*DISRUPTION_RAW_COLUMNS)
 
 
 # ------------------------------------------------------------------ append
 
+def flattened(landed: DataFrame, feed: str) -> DataFrame:
+    """The flattened rows of a feed, copies dropped, with ``rejected`` marking those that make their poll invalid."""
+    if feed == "line_status":
+        return flatten.status_entries(status_records(landed)).distinct()
+    if feed == "line_arrivals":
+        recs = arrival_records(landed).withColumn("rejected", flatten.arrival_record_rejects())
+        return recs.where("kept or rejected").select(
+            "batch_id", "response_no", "record_no", "fetched_at", "position", "rejected",
+            *flatten.arrival_columns(F.col("p")), F.col("wait").alias("time_to_station")).distinct()
+    if feed == "station_disruptions":
+        return flatten.disruption_rows(successful_responses(landed, feed)).distinct()
+    raise ValueError(f"unknown feed {feed!r}")
+
+
 def stored_polls(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """Poll ids already in a raw table that the landed responses could repeat.
 
@@ -213,11 +206,17 @@ def stored_polls(stored: DataFrame, landed: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestReport:
-    """What one ingest run appended, and where."""
+    """What one ingest run appended, and where: ``run`` is the folder of its rows."""
 
     feed: str
     rows_appended: int
     path: str
+    run: str
+
+    def rows_per_poll(self, spark: SparkSession) -> DataFrame:
+        """Rows that this run appended for each poll; polls that added none have no row."""
+        rows = spark.read.schema("batch_id bigint").parquet(self.run)
+        return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_appended"))
 
 
 def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str,
@@ -227,31 +226,24 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
     New ids continue after the largest stored id. Polls already stored
     are skipped before ids are given, so a replay appends nothing.
     """
+    if feed == "station_disruptions" and directory is None:
+        raise ValueError("the disruptions feed needs the station directory")
+    rows = flattened(landed, feed)
     current = tables.stored_rows(spark, raw_path)
     if current is not None:
-        landed = landed.join(stored_polls(current, landed), "batch_id", "left_anti")
+        rows = rows.join(stored_polls(current, landed), "batch_id", "left_anti")
+    # Poll rejection, ids and the write all read the flattened rows; they are
+    # kept for this run so that bodies are parsed once.
+    rows = rows.persist()
     start = tables.next_id(spark, raw_path)
-    # The decoded records feed poll rejection, id assignment and the write;
-    # they are kept for this run only so the bodies are parsed once.
-    if feed == "line_status":
-        records = status_records(landed).persist()
-        rows = line_status_rows(landed, start, records)
-    elif feed == "line_arrivals":
-        records = arrival_records(landed).persist()
-        rows = line_arrival_rows(landed, start, records)
-    elif feed == "station_disruptions":
-        if directory is None:
-            raise ValueError("the disruptions feed needs the station directory")
-        records = disruption_rows(landed, directory).persist()
-        rows = station_disruption_rows(landed, directory, start, records)
-    else:
-        raise ValueError(f"unknown feed {feed!r}")
     try:
-        return IngestReport(feed, tables.append_raw(spark, rows, raw_path), raw_path)
+        if feed == "line_status":
+            new = line_status_rows(landed, start, rows)
+        elif feed == "line_arrivals":
+            new = line_arrival_rows(landed, start, rows)
+        else:
+            new = station_disruption_rows(landed, directory, start, rows)
+        run, n = tables.write_run(spark, new, raw_path)
+        return IngestReport(feed, n, raw_path, run)
     finally:
-        records.unpersist()
-
-
-def rows_per_poll(raw: DataFrame) -> DataFrame:
-    """Rows stored per poll of a raw table: the ingest job's report."""
-    return raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+        rows.unpersist()

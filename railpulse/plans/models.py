@@ -96,3 +96,9 @@ class Models:
             "mart_disruption_trends": self.mart_disruption_trends,
             "mart_station_reliability": self.mart_station_reliability,
         }
+
+    def store_marts(self, folder: str) -> None:
+        """Write the marts under ``folder`` and read them from there from now on, so that a job computes each once."""
+        for name, mart in self.marts().items():
+            mart.write.parquet(f"{folder}/{name}")
+            setattr(self, name, self.spark.read.parquet(f"{folder}/{name}"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railpulse import schemas
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
 from railpulse.operators import aggregates, maintenance, marts, quality, reports, staging, windows
-from railpulse.plans import ingest, refresh
+from railpulse.plans import dashboard, ingest, refresh
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
 from railpulse.sources import jdbc, landing, tables
@@ -205,8 +205,10 @@ def line_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trend mart in delivery order: newest date first, then line."""
-    return reports.ordered_trends(_m(spark, tables_dir).mart_disruption_trends)
+    """Write the trend mart, the station mart and the line summary in delivery order; returns all their rows."""
+    m, folder = _m(spark, tables_dir), run_dir(spark, "ordered-outputs")
+    m.store_marts(f"{folder}/marts")
+    return dashboard.write_datasets(spark, dashboard.ordered_outputs(m), folder)
 
 
 def feed_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -523,13 +525,7 @@ def refresh_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All datasets behind the dashboard; returns one row per dataset with its row count."""
-    from railpulse.plans.dashboard import load_dashboard
-
-    data = load_dashboard(_m(spark, tables_dir))
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
-             for name, df in data.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Write all datasets behind the dashboard; returns all their rows."""
+    m, folder = _m(spark, tables_dir), run_dir(spark, "dashboard")
+    m.store_marts(f"{folder}/marts")
+    return dashboard.write_datasets(spark, dashboard.load_dashboard(m), folder)

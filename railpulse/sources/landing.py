@@ -7,6 +7,10 @@ rows; the key ``(feed, batch_id, response_no)`` identifies it.
 Bodies are decoded with Spark's Variant type: it keeps an absent key (SQL
 NULL) apart from an explicit JSON null (a Variant null), which the feeds'
 defaults depend on, and it costs one parse per body.
+
+Bodies are large, so they are parsed where they were read and never
+shuffled: each job takes small rows from them, with the response key, and
+drops copies from those rows with ``distinct``.
 """
 
 from __future__ import annotations
@@ -16,26 +20,12 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 
-RESPONSE_KEY = ["feed", "batch_id", "response_no"]
-
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read the landing table with its declared schema."""
     return spark.read.schema(schemas.FEED_RESPONSES).parquet(path)
 
 
-def distinct_responses(landed: DataFrame, feed: str | None = None) -> DataFrame:
-    """One row per response key: copies landed twice count once.
-
-    Copies of a response are identical rows, so a plain ``distinct`` drops
-    them. It is one hash aggregate (no sort of the bodies) over the rows
-    of one ingest run; the feed filter is applied first and reaches the
-    scan.
-    """
-    df = landed if feed is None else landed.filter(F.col("feed") == feed)
-    return df.distinct()
-
-
 def explode_positions(df: DataFrame, array: Column | str, pos: str, value: str) -> DataFrame:
     """``posexplode`` that keeps Catalyst from re-deriving the array in a pushed-down filter.
 
@@ -69,13 +59,9 @@ def typed(v: Column, ddl: str) -> Column:
     return F.try_variant_get(v, "$", ddl)
 
 
-def key_state(field: Column) -> Column:
-    """'absent', 'null' or 'value' for a Variant field read from a typed struct."""
-    return (
-        F.when(field.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(field), F.lit("null"))
-        .otherwise(F.lit("value"))
-    )
+def unusable(field: Column, ddl: str) -> Column:
+    """True for a key that is there but holds a JSON null or a value that does not read as ``ddl``."""
+    return field.isNotNull() & F.try_variant_get(field, "$", ddl).isNull()
 
 
 def text_or(field: Column, default: str | None) -> Column:
@@ -116,39 +102,42 @@ def read_payloads(landed: DataFrame, feeds: tuple[str, ...] = ("line_status", "l
     text, and ``n_keys`` the number of keys of the record, null-valued or not.
     """
     ok = landed.filter(F.col("feed").isin(list(feeds)) & (F.col("http_status") == 200))
-    ok = distinct_responses(ok)
     v = parsed_body("body")
-    exploded = explode_positions(ok.select("feed", "batch_id", body_records(v).alias("_recs")), "_recs",
+    exploded = explode_positions(ok.select("feed", "batch_id", "response_no", body_records(v).alias("_recs")), "_recs",
                                  "record_no", "rec")
     as_map = F.try_variant_get(F.col("rec"), "$", "map<string,variant>")
     key_value = F.when(F.col("feed") == "line_status", as_map["id"]).otherwise(as_map["lineId"])
     return exploded.select(
         "feed",
         "batch_id",
+        "response_no",
         F.col("record_no").cast("int").alias("record_no"),
         F.try_variant_get(key_value, "$", "string").alias("record_key"),
         F.when(as_map.isNotNull(), F.size(F.map_keys(as_map))).cast("int").alias("n_keys"),
-    )
+    ).distinct().drop("response_no")
 
 
-def merge_response_batches(landed: DataFrame) -> DataFrame:
-    """Per disruption poll: responses landed, whether the poll failed, and its records.
+def disruption_polls(landed: DataFrame) -> DataFrame:
+    """Per disruption poll: responses landed, whether any failed, records of the others, earliest fetch time.
 
-    A poll fails when any response has a status other than 200 or 404, or a
-    200 body that does not parse. 404 responses add nothing.
+    A response fails with a status other than 200 or 404, or with a 200 body
+    that does not parse. 404 responses add nothing.
     """
-    r = decoded(distinct_responses(landed, "station_disruptions"))
     status = F.col("http_status")
-    bad = (~status.isin(200, 404)) | ((status == 200) & ~F.col("parses"))
-    n_records = F.when(status == 200, array_size(body_records(F.col("v")))).otherwise(F.lit(0))
-    per_poll = r.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.max(bad.cast("int")).cast("boolean").alias("failed"),
-        F.sum(n_records).cast("long").alias("records"),
+    r = decoded(landed.filter(F.col("feed") == "station_disruptions")).select(
+        "batch_id", "response_no", "fetched_at", "http_status",
+        ((~status.isin(200, 404)) | ((status == 200) & ~F.col("parses"))).alias("bad"),
+        F.when(status == 200, array_size(body_records(F.col("v")))).otherwise(F.lit(0)).alias("n_records"),
     )
-    return per_poll.select(
-        "batch_id",
-        F.col("responses").cast("long"),
-        "failed",
-        F.when(F.col("failed"), F.lit(0).cast("long")).otherwise(F.col("records")).alias("records"),
+    return r.distinct().groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.max("bad").alias("failed"),
+        F.sum("n_records").alias("records"),
+        F.min("fetched_at").alias("poll_time"),
     )
+
+
+def merge_response_batches(landed: DataFrame) -> DataFrame:
+    """Per disruption poll: responses landed, whether the poll failed, and its records (none if it failed)."""
+    records = F.when(F.col("failed"), F.lit(0)).otherwise(F.col("records")).cast("long")
+    return disruption_polls(landed).select("batch_id", "responses", "failed", records.alias("records"))

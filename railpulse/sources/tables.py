@@ -144,13 +144,17 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batc
     """Append rows to the raw table at ``path`` in one run; return the rows added.
 
     Rows whose ``key`` (a poll) is already stored are skipped, which makes
-    replaying a poll a no-op. Adds the ``ingested_date`` partition column.
+    replaying a poll a no-op; a replayed poll keeps its time, so stored dates
+    before the first one in ``rows`` are not read. Adds the ``ingested_date``
+    partition column.
     An empty input appends nothing and returns 0.
     """
     current = stored_rows(spark, path)
     new = rows
     if current is not None and key in current.columns:
-        seen = current.select(key).distinct()
+        date = F.col(PARTITION_COLUMN)
+        first = rows.agg(F.min(utc_date("ingested_at"))).scalar()
+        seen = current.where(date.isNull() | (date >= first)).select(key).distinct()
         new = rows.join(seen, key, "left_anti")
     return write_run(spark, new, path)[1]
 

@@ -1,66 +1,94 @@
-"""Per micro-batch: append new status rows, validate them, refresh marts only if valid, test.
+"""Per micro-batch: append each feed's new rows, validate them, refresh its marts only if valid, test.
 
 A failed validation keeps the raw rows (they enter the next rebuild) but
-skips the mart refresh. Every micro-batch leaves one report row.
+skips the mart refresh. Every micro-batch leaves one report row per feed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railpulse import schemas
 from railpulse.operators import marts, quality, staging
-from railpulse.plans import ingest, refresh
+from railpulse.operators.quality import Rule
+from railpulse.plans import refresh
 from railpulse.sources import tables
 from railpulse.sources.raw import scan_raw
-from railpulse.streaming.ingest import landed_stream
+from railpulse.streaming.ingest import IngestBatches, landed_stream
 
 REPORT_SCHEMA = (
-    "epoch_id bigint, rows_appended bigint, valid boolean, refreshed boolean, failed_tests bigint"
+    "epoch_id bigint, feed string, rows_appended bigint, valid boolean, refreshed boolean, failed_tests bigint"
 )
 
 
+@dataclass(frozen=True)
+class FeedRefresh:
+    """How one feed's new rows are validated, staged, turned into marts and tested."""
+
+    validate: Callable[..., DataFrame]
+    staged: str
+    stage: Callable[[DataFrame], DataFrame]
+    tests: list[Rule]
+    marts: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+
+
+FEED_REFRESHES = {
+    "line_status": FeedRefresh(
+        quality.validate_line_status, "stg_line_status", staging.stg_line_status, refresh.STATUS_TESTS,
+        {"mart_line_performance": marts.mart_line_performance, "mart_disruption_trends": marts.mart_disruption_trends}),
+    "line_arrivals": FeedRefresh(
+        quality.validate_line_arrivals, "stg_line_arrivals", staging.stg_line_arrivals, refresh.ARRIVAL_TESTS),
+    "station_disruptions": FeedRefresh(
+        quality.validate_station_disruptions, "stg_station_disruptions", staging.stg_station_disruptions,
+        refresh.DISRUPTION_TESTS, {"mart_station_reliability": marts.mart_station_reliability}),
+}
+
+
 class GatedRefresh:
-    """The ``foreachBatch`` body of the gated status refresh."""
+    """The ``foreachBatch`` body of the gated refresh."""
 
-    def __init__(self, root: str, lookback: dt.timedelta = dt.timedelta(minutes=5)):
+    def __init__(self, root: str, directory: DataFrame, feeds: tuple[str, ...] = schemas.FEEDS, database: str = "marts"):
         self.root = root.rstrip("/")
-        self.lookback = lookback
+        self.ingest = IngestBatches(f"{self.root}/raw", directory, feeds)
+        self.database = database
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        raw_path = f"{self.root}/raw/line_status"
-        report = ingest.ingest_feed(spark, batch.filter(F.col("feed") == "line_status"), "line_status", raw_path)
-        valid, refreshed, failed = False, False, 0
-        stored = tables.stored_rows(spark, raw_path)
-        if stored is not None:
-            raw = scan_raw(stored, "line_status")
-            appended = stored.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
-            as_of = appended.agg(F.max("ingested_at")).first()[0]
-            if as_of is not None:
-                valid = bool(quality.validate_line_status(scan_raw(appended, "line_status"), as_of,
-                                                          self.lookback).first()["valid"])
-            stg = staging.stg_line_status(raw)
-            if valid:
-                tables.replace_table(spark, marts.mart_line_performance(stg), f"{self.root}/marts",
-                                     "mart_line_performance")
-                tables.replace_table(spark, marts.mart_disruption_trends(stg), f"{self.root}/marts",
-                                     "mart_disruption_trends")
-                refreshed = True
-            failed = refresh.count_failed(quality.run_rules({"stg_line_status": stg}, refresh.STATUS_TESTS))
-        row = [(int(epoch_id), int(report.rows_appended), valid, refreshed, int(failed))]
-        spark.createDataFrame(row, REPORT_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.root}/reports/batch={epoch_id}")
-
-
-def start_gated_refresh(spark: SparkSession, landing_path: str, root: str, checkpoint: str,
+        appended = self.ingest(batch, epoch_id)
+        polls = batch.select("feed", "batch_id").distinct().persist()
+        rows = [(int(epoch_id), feed, n, *self._refresh(spark, feed, polls.where(F.col("feed") == feed)))
+                for feed, n in appended.items()]
+        polls.unpersist()
+        spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/reports/batch={epoch_id}")
+
+    def _refresh(self, spark: SparkSession, feed: str, polls: DataFrame) -> tuple[bool, bool, int]:
+        """Validate the stored rows of these polls; rebuild the feed's marts if valid; count failed tests."""
+        stored = tables.stored_rows(spark, self.ingest.path(feed))
+        if stored is None:
+            return False, False, 0
+        job = FEED_REFRESHES[feed]
+        new = scan_raw(stored.join(polls.select("batch_id"), "batch_id", "left_semi"), feed)
+        valid = bool(job.validate(new, refresh.default_as_of(new)).first()["valid"])
+        staged = job.stage(scan_raw(stored, feed, keep_partition=True))
+        models = {job.staged: staged}
+        if valid:
+            for name, build in job.marts.items():
+                folder = tables.replace_table(spark, build(staged), f"{self.root}/marts", name, self.database)
+                models[name] = spark.read.parquet(folder)
+        tests = [rule for rule in job.tests if rule.model in models]
+        return valid, valid and bool(job.marts), refresh.count_failed(quality.run_rules(models, tests))
+
+
+def start_gated_refresh(spark: SparkSession, landing_path: str, root: str, directory: DataFrame, checkpoint: str,
                         available_now: bool = False, processing_time: str = "15 minutes",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Run the gated status refresh over the landing stream."""
-    stream = landed_stream(spark, landing_path, max_files_per_trigger).filter(F.col("feed") == "line_status")
-    writer = stream.writeStream.foreachBatch(GatedRefresh(root)).option("checkpointLocation", checkpoint)
+    """Run the gated refresh of all feeds over the landing stream."""
+    stream = landed_stream(spark, landing_path, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(GatedRefresh(root, directory)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

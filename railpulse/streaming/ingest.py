@@ -54,22 +54,26 @@ class IngestBatches:
     def path(self, feed: str) -> str:
         return f"{self.raw_root}/{feed}"
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+    def __call__(self, batch: DataFrame, epoch_id: int) -> dict[str, int]:
+        """Ingest the batch; returns the rows appended for each feed."""
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            appended = {}
             for feed in self.feeds:
                 if feed == "station_disruptions":
-                    self._disruptions(spark, batch, epoch_id)
+                    report = self._disruptions(spark, batch, epoch_id)
                 else:
-                    ingest.ingest_feed(spark, batch.filter(F.col("feed") == feed), feed, self.path(feed))
+                    report = ingest.ingest_feed(spark, batch.filter(F.col("feed") == feed), feed, self.path(feed))
+                appended[feed] = report.rows_appended
+            return appended
         finally:
             batch.unpersist()
 
     def _pending(self, epoch_id: int) -> str:
         return f"{self.raw_root}/_pending_disruptions/epoch={epoch_id}"
 
-    def _disruptions(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> None:
+    def _disruptions(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> ingest.IngestReport:
         new = batch.filter(F.col("feed") == "station_disruptions")
         carried = tables.existing_ids(spark, self._pending(epoch_id - 1)) if epoch_id > 0 else None
         if carried is not None:
@@ -78,8 +82,9 @@ class IngestBatches:
         complete = complete_polls(candidates)
         ready = candidates.join(complete, "batch_id", "left_semi")
         waiting = candidates.join(complete, "batch_id", "left_anti")
-        ingest.ingest_feed(spark, ready, "station_disruptions", self.path("station_disruptions"), self.directory)
+        report = ingest.ingest_feed(spark, ready, "station_disruptions", self.path("station_disruptions"), self.directory)
         waiting.write.mode("overwrite").parquet(self._pending(epoch_id))
+        return report
 
 
 def start_ingest_stream(spark: SparkSession, landing_path: str, raw_root: str, directory: DataFrame,

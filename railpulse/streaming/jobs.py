@@ -60,10 +60,11 @@ def stream_line_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gated refresh over the landed status responses; one report row per micro-batch."""
+    """Gated refresh over the landed responses; one report row per micro-batch and feed."""
     m = Models(spark, tables_dir)
     out = run_dir(spark, "stream-gated")
     _run_twice(lambda: start_gated_refresh(
-        spark, file_stream_path(f"{m.tables_dir}/feed_responses.parquet"), out, f"{out}/_checkpoint", available_now=True,
+        spark, file_stream_path(f"{m.tables_dir}/feed_responses.parquet"), out, m.station_directory, f"{out}/_checkpoint",
+        available_now=True,
     ))
     return spark.read.parquet(f"{out}/reports").drop("batch")

@@ -130,6 +130,48 @@ def test_disruptions_merge_responses_and_resolve_names(spark):
     assert rows[0].ingested_at == T0.replace(tzinfo=None)
 
 
+def test_values_of_the_wrong_kind_reject_their_poll(spark):
+    good = [{"statusSeverity": 10}]
+    status = {1: [line("a", "A", good)], 2: [line("a", "A", [{"statusSeverity": "n/a"}])], 3: [line("a", "A", ["closed"])],
+              4: [line("a", "A", "closed")], 5: [line("a", "A", good), "closed"], 6: [line(None, "A", []), line("a", "A", good)]}
+    df = landed(spark, [("line_status", k, 0, 200, v) for k, v in status.items()])
+    assert {r.batch_id for r in ingest.line_status_rows(df).collect()} == {1}
+    stop = {"lineId": "a", "naptanId": "S", "stationName": "S"}
+    arrivals = {1: [{**stop, "timeToStation": 5}], 2: [{**stop, "timeToStation": "soon"}], 3: [{**stop, "timeToStation": 5}, "x"]}
+    df = landed(spark, [("line_arrivals", k, 0, 200, v) for k, v in arrivals.items()])
+    assert {r.batch_id for r in ingest.line_arrival_rows(df).collect()} == {1}
+    disruptions = {1: [{"stationAtcoCode": "S"}], 2: [{"stationAtcoCode": "S", "affectedStops": "all"}], 3: ["x"],
+                   4: [{"stationAtcoCode": "S", "affectedStops": ["x"]}]}
+    df = landed(spark, [("station_disruptions", k, 0, 200, v) for k, v in disruptions.items()])
+    assert {r.batch_id for r in ingest.station_disruption_rows(df, directory(spark)).collect()} == {1}
+
+
+def test_one_response_with_many_records_keeps_its_order(spark):
+    body = [line(f"l{n}", "L", [{"statusSeverity": n % 20}] * (n % 3)) for n in range(20_000)]
+    rows = ingest.line_status_rows(landed(spark, [("line_status", 1, 0, 200, body)])).orderBy("id").collect()
+    assert [(r.id, r.record_no, r.entry_no) for r in rows] == [
+        (k, n, e) for k, (n, e) in enumerate(((n, e) for n in range(20_000) for e in range(n % 3)), 1)]
+
+
+def test_a_gated_refresh_that_runs_twice_reports_each_feed_once(spark, scratch_dir):
+    from railpulse.streaming.gated import GatedRefresh
+
+    stop = [{"stationAtcoCode": "HUB1"}]
+    batch = landed(spark, [("line_status", 1, 0, 200, [line("a", "A", [{"statusSeverity": 10}])]),
+                           ("line_arrivals", 2, 0, 200, [{"lineId": "a", "timeToStation": 60}])]
+                   + [("station_disruptions", 3, n, 200, stop) for n in range(5)])
+    refresh = GatedRefresh(scratch_dir, directory(spark), database="gated_refresh_test")
+    refresh(batch, 0)
+    reports = spark.read.parquet(f"{scratch_dir}/reports").orderBy("feed")
+    assert [(r.feed, r.rows_appended, r.valid, r.refreshed, r.failed_tests) for r in reports.collect()] == [
+        ("line_arrivals", 1, False, False, 0), ("line_status", 1, True, True, 0), ("station_disruptions", 5, True, True, 0)]
+    refresh(batch, 0)
+    again = spark.read.parquet(f"{scratch_dir}/reports").collect()
+    assert sorted((r.feed, r.rows_appended, r.valid) for r in again) == [
+        ("line_arrivals", 0, False), ("line_status", 0, True), ("station_disruptions", 0, True)]
+    assert spark.table("gated_refresh_test.mart_station_reliability").first().total_disruptions == 5
+
+
 def test_replaying_a_poll_appends_nothing(spark, scratch_dir):
     df = landed(spark, [("line_status", 1, 0, 200, [line("a", "A", [{"statusSeverity": 10}])]),
                         ("line_status", 2, 0, 200, [line("b", "B", [{"statusSeverity": 5}])])])

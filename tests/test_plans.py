@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from railpulse.operators import staging
 from railpulse.plans import queries
 from railpulse.plans.models import Models
@@ -39,6 +41,16 @@ def test_recent_rows_prunes_date_partitions(spark, sf001, scratch_dir):
     raw.withColumn("ingested_date", utc_date("ingested_at")).write.partitionBy("ingested_date").parquet(scratch_dir + "/t")
     table = spark.read.parquet(scratch_dir + "/t")
     as_of = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
-    recent = staging.recent_rows(table, as_of, dt.timedelta(minutes=5), date_column="ingested_date")
+    recent = staging.recent_rows(table, as_of, dt.timedelta(minutes=5))
     text = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingested_date" in text
+
+
+def test_bodies_are_never_shuffled(spark, sf001):
+    for fn in (queries.read_payloads, queries.merge_response_batches, queries.flatten_line_status, queries.flatten_arrivals,
+               queries.flatten_disruptions, queries.enforce_required, queries.json_field_default, queries.parse_arrival_time,
+               queries.stamp_batch, queries.ingest_metrics):
+        plan = fn(spark, sf001)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan)
+        assert shuffled and not any(re.search(r"\b(body|v|recs|preds)#", columns) for columns in shuffled), fn.__name__

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -83,3 +84,16 @@ def test_columns_of_reports(spark, sf0001):
         assert found.count() > 0
         if columns:
             assert ", ".join(f"{c} {t}" for c, t in found.dtypes) == columns
+
+
+def test_datasets_are_stored_in_delivery_order(spark, sf0001):
+    rows = queries.ordered_outputs(spark, sf0001).orderBy("dataset", "place").collect()
+    found = {name: [json.loads(r.content) for r in rows if r.dataset == name] for name in {r.dataset for r in rows}}
+    dates = [r["trend_date"] for r in found["mart_disruption_trends"] if "trend_date" in r]
+    totals = [r["total_disruptions"] for r in found["mart_station_reliability"]]
+    rates = [r["total_disruption_rate"] for r in found["line_disruption_summary"]]
+    assert dates == sorted(dates, reverse=True) and totals == sorted(totals, reverse=True) and rates == sorted(rates)
+    stored = queries.dashboard_refresh(spark, sf0001)
+    heatmap = stored.where("dataset = 'severity_heatmap'")
+    assert stored.select("dataset").distinct().count() == 7
+    assert heatmap.count() == queries.severity_heatmap(spark, sf0001).count()
