@@ -64,9 +64,8 @@ def severity_heatmap(hourly: DataFrame) -> DataFrame:
 
 
 def severity_matrix(heatmap: DataFrame) -> DataFrame:
-    """The heatmap as a matrix: one row per line name, one column per observed hour."""
-    hours = sorted(r[0] for r in heatmap.select("hour_of_day").distinct().collect() if r[0] is not None)
-    return heatmap.groupBy("line_name").pivot("hour_of_day", hours).agg(F.first("mean_severity"))
+    """The heatmap as a matrix: one row per line name, columns ``0`` to ``23``; hours never observed are null."""
+    return heatmap.groupBy("line_name").pivot("hour_of_day", list(range(24))).agg(F.first("mean_severity"))
 
 
 def network_kpis(latest: DataFrame, raw_status: DataFrame, stations: DataFrame) -> DataFrame:

@@ -220,11 +220,12 @@ class IngestReport:
 
 
 def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str,
-                directory: DataFrame | None = None) -> IngestReport:
+                directory: DataFrame | None = None, rejected_path: str | None = None) -> IngestReport:
     """Turn landed responses of ``feed`` into raw rows and append them to ``raw_path``.
 
     New ids continue after the largest stored id. Polls already stored
-    are skipped before ids are given, so a replay appends nothing.
+    are skipped before ids are given, so a replay appends nothing. The ids of
+    polls rejected for their values are written to ``rejected_path``, if given.
     """
     if feed == "station_disruptions" and directory is None:
         raise ValueError("the disruptions feed needs the station directory")
@@ -244,6 +245,8 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
         else:
             new = station_disruption_rows(landed, directory, start, rows)
         run, n = tables.write_run(spark, new, raw_path)
+        if rejected_path is not None:
+            rows.where("rejected").select("batch_id").distinct().write.parquet(rejected_path)
         return IngestReport(feed, n, raw_path, run)
     finally:
         rows.unpersist()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
-from railpulse.operators import aggregates, maintenance, marts, quality, reports, staging, windows
-from railpulse.plans import dashboard, ingest, refresh
+from railpulse.operators import aggregates, maintenance, marts, quality, reports, service, staging, windows
+from railpulse.plans import dashboard, ingest, refresh, schedule
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
 from railpulse.sources import jdbc, landing, tables
@@ -186,6 +186,37 @@ def severity_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.severity_heatmap(aggregates.hourly_severity(_m(spark, tables_dir).stg_line_status))
 
 
+def severity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The severity heatmap as the dashboard draws it: a row per line name, a column per hour of day."""
+    return reports.severity_matrix(severity_heatmap(spark, tables_dir))
+
+
+def line_summary_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The disruption summary per line name, lowest total rate first."""
+    return reports.line_summary_chart(line_disruption_summary(spark, tables_dir))
+
+
+def disruption_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each station disruption lasted, from the notices that every poll repeats."""
+    return service.disruption_incidents(_m(spark, tables_dir).stg_station_disruptions)
+
+
+def mart_station_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the mart of waits for the next service per line, station and hour of day, and return it."""
+    return _stored_mart(spark, service.mart_station_waits(_m(spark, tables_dir).stg_line_arrivals), "mart_station_waits")
+
+
+def waits_during_disruptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether waits grow while a station is disrupted."""
+    m = _m(spark, tables_dir)
+    return service.waits_during_disruptions(m.stg_line_arrivals, m.stg_station_disruptions)
+
+
+def line_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a line's severity was far from usual."""
+    return service.line_anomalies(_m(spark, tables_dir).raw_line_status)
+
+
 def network_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return reports.network_kpis(m.latest_per_line, m.raw_line_status, m.mart_station_reliability)
@@ -392,6 +423,12 @@ def ingest_station_disruptions(spark: SparkSession, tables_dir: str) -> DataFram
     return _ingest(spark, tables_dir, "station_disruptions")
 
 
+def scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every landed poll of the three feeds through ingest, validation and refresh; returns the run log."""
+    m = _m(spark, tables_dir)
+    return schedule.run_polls(spark, m.feed_responses, m.station_directory, run_dir(spark, "scheduled-runs"))
+
+
 def trends_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed status polls, then build the daily trend mart from the rows ingested."""
     m = _m(spark, tables_dir)

@@ -117,6 +117,19 @@ def read_payloads(landed: DataFrame, feeds: tuple[str, ...] = ("line_status", "l
     ).distinct().drop("response_no")
 
 
+def poll_outcomes(landed: DataFrame, feed: str) -> DataFrame:
+    """Per poll of a feed: whether a response failed, and the earliest fetch time.
+
+    A response fails with a status other than 200 or with a 200 body that does
+    not parse. A 404 answer to a station request only says that there is no data.
+    """
+    status = F.col("http_status")
+    no_data = (F.lit(feed) == "station_disruptions") & (status == 404)
+    failed = F.when(status == 200, parsed_body("body").isNull()).otherwise(~no_data)
+    return landed.where(F.col("feed") == feed).groupBy("batch_id").agg(
+        F.max(failed).alias("failed"), F.min("fetched_at").alias("poll_time"))
+
+
 def disruption_polls(landed: DataFrame) -> DataFrame:
     """Per disruption poll: responses landed, whether any failed, records of the others, earliest fetch time.
 
