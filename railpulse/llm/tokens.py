@@ -1,22 +1,29 @@
 """Token ids of whole texts from a vocabulary file of the tokenizers library.
 
-A byte-level vocabulary never merges across the blank before a word, so each
-distinct blank-separated piece is encoded once per worker and its ids are
-reused. Texts where white space follows a blank, whose split depends on the
-whole run, are encoded directly. The result equals encoding every text directly.
+A byte-level vocabulary splits a text into words, runs of white space and runs
+of other characters, and merges bytes only inside them. Most of the library's
+time goes into that split, so it is done here with one regular expression, and
+the library's model encodes each distinct word once for as long as it keeps
+coming back. Texts with characters whose class depends on the version of
+Unicode, and vocabularies of other kinds, are encoded by the library alone. The
+result always equals encoding the whole text directly.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_PIECES = 250_000
-SHORT_PIECE = 7
+CACHED_WORDS = 200_000
+LONGEST_CACHED = 40
 
 
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -24,6 +31,58 @@ def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _kind(category: str) -> str:
+    """Letter, number, white space or other."""
+    return category[0] if category[0] in "LNZ" else "-"
+
+
+def _stable_kind(code: int) -> str | None:
+    """The kind of a character if it is the same in all versions of Unicode since 3.2, else None."""
+    char = chr(code)
+    if char in "\t\n\v\f\r\x85":
+        return "Z"
+    kind = _kind(unicodedata.category(char))
+    return kind if kind == _kind(unicodedata.ucd_3_2_0.category(char)) else None
+
+
+@lru_cache(maxsize=1)
+def word_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """What splits a text into words, and what finds characters that it must not be used with."""
+    ranges: dict[str | None, str] = {"L": "", "N": "", "Z": "", "-": "", None: ""}
+    for kind, run in groupby(range(0x10000), _stable_kind):
+        codes = list(run)
+        ranges[kind] += f"\\U{codes[0]:08x}-\\U{codes[-1]:08x}"
+    letter, number, space = ranges["L"], ranges["N"], ranges["Z"]
+    words = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+                       f"|[{space}]+(?![^{space}])|[{space}]+")
+    return words, re.compile(f"[{ranges[None]}\\U00010000-\\U0010ffff]")
+
+
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in prints]
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
+class WordIds(dict):
+    """Packed ids of words, encoded when first asked for."""
+
+    def __init__(self, model, dtype: np.dtype, earlier: dict[str, bytes]):
+        super().__init__()
+        self._model, self._dtype, self.earlier = model, dtype, earlier
+        self._characters = byte_characters()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._characters))
+            ids = np.array([token.id for token in tokens], dtype=self._dtype).tobytes()
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned ids, packed in two bytes each where the vocabulary allows."""
 
@@ -31,41 +90,28 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        size = self._tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        # A byte-level token has one character for each byte that it stands for.
-        self._lengths = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
-        self._pieces: dict[str, bytes] = {}
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        split = self._tokenizer.pre_tokenizer
+        rule = json.loads(split.__getstate__()) if split is not None else {}
+        self._by_words = (self._tokenizer.normalizer is None and rule.get("type") == "ByteLevel"
+                          and rule.get("use_regex", True) and not rule.get("add_prefix_space"))
+        self._words = self._new_words({})
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+    def _new_words(self, earlier: dict[str, bytes]) -> WordIds:
+        return WordIds(self._tokenizer.model, self.dtype, earlier)
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of one text; a null text is empty."""
         if not text:
             return b""
-        first, *rest = text.split(" ")
-        known = self._pieces
-        try:
-            return self._ids(first).tobytes() + b"".join([known[piece] for piece in rest])
-        except KeyError:
-            new = [piece for piece in dict.fromkeys(rest) if piece not in known]
-        if any(not piece or piece[0].isspace() for piece in new):
-            return self._ids(text).tobytes()
-        if len(known) > CACHED_PIECES:
-            # Short pieces come back most often.
-            short = {piece: ids for piece, ids in known.items() if len(piece) <= SHORT_PIECE}
-            known = self._pieces = short if len(short) < CACHED_PIECES // 2 else {}
-            new = [piece for piece in dict.fromkeys(rest) if piece not in known]
-        joined = " " + " ".join(new)
-        ids = self._ids(joined)
-        ends = np.cumsum([len(piece.encode()) + 1 for piece in new])
-        stops = (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1) * self.dtype.itemsize
-        packed, start = ids.tobytes(), 0
-        for piece, stop in zip(new, stops.tolist()):
-            known[piece] = packed[start:stop]
-            start = stop
-        return self._ids(first).tobytes() + b"".join([known[piece] for piece in rest])
+        words, unusable = word_patterns()
+        if not self._by_words or unusable.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+        if len(self._words) > CACHED_WORDS:
+            # Words that come back are taken over from the earlier ones; the others go at the next change.
+            self._words.earlier = {}
+            self._words = self._new_words(self._words)
+        return b"".join(map(self._words.__getitem__, words.findall(text)))
 
 
 @lru_cache(maxsize=2)

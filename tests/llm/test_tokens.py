@@ -2,32 +2,59 @@ from __future__ import annotations
 
 import io
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from railpulse.llm import tokens
 from railpulse.llm.token_counts import at_limit, length_histogram, token_lengths
 from railpulse.llm.token_records import END_ID, frame, read_record, read_token_records, record_files, write_token_records
 from railpulse.llm.tokens import piece_encoder, vocabulary_path
 from railpulse.session import run_dir
 
 
-def direct_ids(text: str | None) -> list[int]:
+@lru_cache
+def library() -> Tokenizer:
     tokenizer = Tokenizer.from_file(vocabulary_path())
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def direct_ids(text: str | None) -> list[int]:
+    return library().encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("text", [
     "", " ", "  ", "a  b", "a   b ", "x\n \nfoo", "a\n b \nc d", " \u00a0 b", "it's <|endoftext|> don 't", "é 你好 wörld\t b",
-    "a \r\n b\n\n c", "1 234 5", "word " * 50])
+    "a \r\n b\n\n c", "1 234 5", "word " * 50,
+    "we'll they'RE 'tis ''s", "x\x1c\x1d y\x85 z\u2003\u2003q", "¼ ²x ªº µ", "naïve—“quoted”… 10€", "Привет, мир! שלום العربية १२३",
+    "\u180e a\u200b b", "😀 fine 👍🏽", "e\u0301a \u0300", "\ufeffBOM \ufffd", "x" * 5000 + " y", "日本語、テスト。", "\u1c80 \ua7c2"])
 def test_pieces_encode_like_whole_texts(text):
     encoder = piece_encoder(vocabulary_path())
     for _ in range(2):  # the second time from known pieces
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == direct_ids(text)
 
 
+def test_every_character_splits_like_the_library():
+    encoder = piece_encoder(vocabulary_path())
+    for first in range(0, 0x11000, 64):
+        chars = [chr(c) for c in range(first, first + 64) if not 0xD800 <= c < 0xE000]
+        text = "".join(f"a{c}1{c} {c}{c}!" for c in chars)
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == direct_ids(text), hex(first)
+        for c in chars:
+            text = f"a{c}1{c} {c}{c}!"
+            assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == direct_ids(text), hex(ord(c))
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 3)
+    encoder = tokens.PieceEncoder(vocabulary_path())
+    for text in ["one two three four", "five one six seven", "eight nine ten", "one two five"] * 2:
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == direct_ids(text)
+
+
 def test_records_detect_damage():
     record = frame(b"payload")
     assert read_record(io.BytesIO(record)) == b"payload"
