@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.llm.tokens import piece_encoder
+from railpulse.session import run_dir
 
 BLOCK = 1024
 
@@ -40,7 +41,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     that), ``documents_share`` (share of documents no longer than the limit:
     the limit is the quantile of that share). An empty table gives no rows.
     """
-    counted = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    # The counts are used twice below; stored, they cost one pass over the texts.
+    spark, folder = lengths.sparkSession, run_dir(lengths.sparkSession, "token-lengths")
+    lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")).write.parquet(folder + "/counted")
+    counted = spark.read.schema("n_tokens long, documents long").parquet(folder + "/counted")
     counted = counted.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     # Suffix sums in two levels: over blocks of lengths, then inside each block.
     blocks = counted.groupBy("block").agg(
