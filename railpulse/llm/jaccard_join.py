@@ -11,9 +11,11 @@
    probed for in the long ones. Links already implied by others aren't searched.
 
 Blocks larger than a task should hold are split. Each part also gets the block's
-first set; sets not linked to it then visit all other parts. Thus no pair of
-different components goes unseen, and a large group of near copies costs a
-comparison with one set each.
+first set; sets not linked to it then meet all others that can be similar: the
+whole block if they are few, else the sets that share a key with them. Where too
+many meet, they are split again, and every two parts with such sets share a task.
+Thus no pair of different components goes unseen, no task holds more than its
+share, and a large group of near copies costs a comparison with one set each.
 """
 
 from __future__ import annotations
@@ -233,7 +235,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes.join(blocks, "node").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    linked = _link_blocks(texts, members, folder, percent)
+    linked = _link_blocks(texts, members, described.select("node", "keys"), folder, percent)
     named = (described.select("doc_id", "n_shingles", "node").join(linked, "node", "left")
              .withColumn("group", F.coalesce("component", "node")))
     smallest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
@@ -242,7 +244,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
 
 
-def _link_blocks(texts: DataFrame, members: DataFrame, folder: str, percent: int) -> DataFrame:
+def _link_blocks(texts: DataFrame, members: DataFrame, keys: DataFrame, folder: str, percent: int) -> DataFrame:
     """``node`` and ``component`` of all classes in blocks."""
     spark = texts.sparkSession
     sizes = members.groupBy("block").agg(F.sum("n_shingles").alias("in_block"))
@@ -250,31 +252,64 @@ def _link_blocks(texts: DataFrame, members: DataFrame, folder: str, percent: int
     bins = -(-total // BIN_SHINGLES) or 1
     parts = F.ceil(F.col("in_block") / TASK_SHINGLES).cast("int")
     placed = (members.join(sizes, "block").withColumn("parts", parts)
-              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("long")))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - F.lit(1).cast("long"))
     # Small blocks share a bin; each part of a large one is a bin, with the block's first set in all of them.
     placed = placed.withColumn("at", F.explode(F.when(F.col("node") == F.col("block"), everywhere).otherwise(F.array("part"))))
-    bin_of = F.when(F.col("parts") == 1, F.struct(F.pmod(F.xxhash64("block"), F.lit(bins)).alias("n"), F.lit(-1).alias("at"))
-                    ).otherwise(F.struct(F.col("block").alias("n"), F.col("at")))
+    one = F.col("parts") == 1
+    binned = placed.select("doc_id", F.when(one, F.pmod(F.xxhash64("block"), F.lit(bins))).otherwise(F.col("block")).alias("n"),
+                           F.when(one, -1).otherwise(F.col("at")).alias("at"))
 
     def link(rows: DataFrame, name: str) -> DataFrame:
         # The members of blocks grow with the corpus, so they are never broadcast.
-        with_text = rows.select("doc_id", bin_of.alias("bin")).hint("merge").join(texts, "doc_id").select("bin.n", "bin.at", "text")
+        with_text = rows.hint("merge").join(texts, "doc_id").select("n", "at", "text")
+        link_table = _link_bin
 
         def link_bin(table: pa.Table) -> pa.Table:
-            return _link_bin(table, percent)
+            return link_table(table, percent)
 
         with_text.groupBy("n", "at").applyInArrow(link_bin, "a long, b long").write.parquet(f"{folder}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{folder}/{name}")
 
-    links = link(placed, "links")
+    links = link(binned, "links")
     found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    split = placed.where("parts > 1")
+    split = members.join(sizes.where(F.col("in_block") > TASK_SHINGLES), "block", "left_semi")
     if split.isEmpty():
         return found
-    outside = links.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), "least")
-    visitors = (split.join(outside, "node").where("least <> block").drop("least", "at").distinct()
-                .withColumn("at", F.explode(everywhere)))
-    hosts = visitors.select("block").distinct()
-    visited = split.join(hosts, "block", "left_semi").select(visitors.columns).unionAll(visitors).distinct()
-    return components(links.unionAll(link(visited, "visits")), f"{folder}/joined")
+    least = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+    sets = split.join(least, "node").select("node", "doc_id", "block", "n_shingles", (F.col("least") != F.col("block")).alias("visits"))
+    return components(links.unionAll(link(_meetings(sets, keys, folder), "visits")), f"{folder}/joined")
+
+
+def _meetings(sets: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """``doc_id`` and bin (``n``, ``at``) of sets, so that each that ``visits`` meets all others that can be similar.
+
+    No bin is planned for more than ``TASK_SHINGLES``.
+    """
+    spark, half = sets.sparkSession, TASK_SHINGLES // 2
+    guest = F.when(F.col("visits"), F.col("n_shingles")).otherwise(0)
+    visiting = sets.groupBy("block").agg(F.sum(guest).alias("visiting")).where("visiting > 0")
+    sets.join(visiting, "block").write.parquet(f"{folder}/visiting")
+    sets = spark.read.parquet(f"{folder}/visiting")
+    many = sets.where(F.col("visiting") > half)
+    columns = ["node", "doc_id", "n_shingles", "visits"]
+    own_keys = keys.join(many.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    (sets.where(F.col("visiting") <= half).select(F.col("block").alias("place"), *columns)
+     .unionAll(many.join(own_keys, "node").select(F.explode("keys").alias("place"), *columns))
+     .write.parquet(f"{folder}/places"))
+    places = spark.read.parquet(f"{folder}/places")
+    sizes = (places.groupBy("place").agg(F.sum(guest).alias("guests"), F.sum("n_shingles").alias("all"), F.count("*").alias("sets"))
+             .where("guests > 0 and sets > 1"))
+    small = F.col("all") <= TASK_SHINGLES
+    bins = -(-(sizes.where(small).agg(F.sum("all")).first()[0] or 0) // BIN_SHINGLES) or 1
+    placed = places.join(sizes, "place")
+    together = placed.where(small).select("doc_id", F.pmod(F.xxhash64("place"), F.lit(bins)).alias("n"), F.lit(-1).cast("long").alias("at"))
+    # Parts of guests come first; two parts share a bin if one of them has guests.
+    guests = F.ceil(F.col("guests") / half)
+    parts = guests + F.ceil((F.col("all") - F.col("guests")) / half)
+    part = F.when(F.col("visits"), F.pmod(F.xxhash64("node"), guests)).otherwise(guests + F.pmod(F.xxhash64("node"), parts - guests))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("visits"), parts).otherwise(guests) - 1)
+    apart = (placed.where(~small).select("doc_id", "place", parts.alias("parts"), part.alias("part"), F.explode(others).alias("other"))
+             .where("part <> other")
+             .select("doc_id", F.col("place").alias("n"), (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("at")))
+    return together.distinct().unionAll(apart)

@@ -81,6 +81,26 @@ def test_groups_match_all_pairs(spark, odd_rows, monkeypatch, task_shingles):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_no_task_holds_a_whole_group_of_texts_with_a_shared_passage(spark, monkeypatch):
+    """The passage connects all texts, though most of them aren't similar; those that are must still be found."""
+    passage = made_up_text(5, 60)
+    rows = [(i, f"{passage} {made_up_text(2000 + i // 2 * (i < 40) + i * (i >= 40), 40)}{' end' * (i % 2)}") for i in range(300)]
+    link_bin, most = jaccard_join._link_bin, 100
+
+    def link_few(table: pa.Table, percent: int) -> pa.Table:
+        if table.num_rows > most:
+            raise ValueError(f"{table.num_rows} texts in one task")
+        return link_bin(table, percent)
+
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 5000)
+    monkeypatch.setattr(jaccard_join, "BIN_SHINGLES", 1250)
+    monkeypatch.setattr(jaccard_join, "_link_bin", link_few)
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    plain = plain_components([t for _, t in rows])
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(plain))
+    assert len(set(plain)) == 280
+
+
 def test_odd_rows_and_one_of_each_group(odd_docs, no_docs):
     found = jaccard_join.similar_documents(odd_docs).collect()
     assert len(found) == odd_docs.count()
