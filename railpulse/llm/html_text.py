@@ -2,10 +2,13 @@
 
 For every element of the page the number of characters per tag is computed and
 lowered the more of them are links. The element whose children have the largest
-summed density holds the article; elements on the way down from the body set
-the density that a part must reach. Parts that are never article text (menus,
-forms, scripts, adverts, reader comments and the like) are left out beforehand,
-by element or by the words of their class, id and role.
+summed density is the core of the article; elements on the way down from the
+body set the density that other parts must reach. The article is the article
+element around the core or, without one, the smallest element that holds all
+parts which reach that density; lists of links between them are left out. Parts
+that are never article text (menus, forms, scripts, adverts, reader comments and
+the like) are left out beforehand, by element or by the words of their class, id
+and role.
 """
 
 from __future__ import annotations
@@ -105,7 +108,7 @@ class _Page:
 
 
 def _content(page: _Page) -> int:
-    """The element that holds the article."""
+    """The element that holds the article; lists of links between its parts are marked as left out."""
     count = len(page.tag)
     chars, tags, link_chars, link_tags = [0] * count, [1] * count, [0] * count, [0] * count
     for element, piece in page.pieces:
@@ -135,19 +138,30 @@ def _content(page: _Page) -> int:
     sums = [0.0] * count
     for i in range(1, count):
         sums[page.parent[i]] += densities[i]
-    # The least density on the way from the body to the densest element is what a part of the page must reach.
-    best = max(range(count), key=lambda i: (sums[i], -i))
-    path = [best]
+    # The densest element inside each one.
+    core = list(range(count))
+    for i in range(count - 1, 0, -1):
+        core[page.parent[i]] = max(core[page.parent[i]], core[i], key=lambda k: (sums[k], -k))
+    path = [core[0]]
     while path[-1]:
         path.append(page.parent[path[-1]])
+    articles = [i for i in path if page.tag[i] == "article"]
+    if articles:
+        return articles[-1]
+    # The least density on the way from the body to the densest element is what a part of the page must reach.
     threshold = min(densities[i] for i in path)
-    best = max((i for i in range(count) if densities[i] >= threshold), key=lambda i: (sums[i], -i))
-    article = best
-    while best:
-        best = page.parent[best]
-        if page.tag[best] == "article":
-            article = best
-    return article
+    parts = {core[0]} | {core[i] for i in range(count) if densities[i] and densities[i] >= threshold}
+    held = [int(i in parts) for i in range(count)]
+    for i in range(count - 1, 0, -1):
+        held[page.parent[i]] += held[i]
+    top = next(i for i in path if held[i] == len(parts))
+    within = [i in parts for i in range(count)]
+    for i in range(top + 1, count):
+        above = page.parent[i]
+        within[i] = within[i] or within[above]
+        links = not within[i] and not held[i] and page.tag[i] not in KEPT | INLINE and 2 * link_chars[i] > chars[i]
+        page.out[i] = page.out[i] or links or above > top and page.out[above]
+    return top
 
 
 def main_text(html: str | None) -> str:

@@ -30,6 +30,18 @@ def test_pages_with_a_long_body_without_article():
     assert text.startswith("Paragraph 0 has") and text.endswith("1999 has enough plain words to count.")
 
 
+def test_all_sections_of_a_page_without_article():
+    def section(name: str, length: int) -> str:
+        return f"<section><h2>{name}</h2>{''.join(f'<p>{name} {i} {"word " * length}</p>' for i in range(10))}</section>"
+
+    links = "<ul>" + "<li><a href=x>Another page</a></li>" * 8 + "</ul>"
+    sections = [section("One", 100), section("Two", 90), section("Three", 30)]
+    html = (f"<body><div>{links}</div><div><h1>Headline</h1><p>By someone</p>{sections[0]}{links}{sections[1]}{sections[2]}</div>"
+            f"<div>{links}</div><div>Imprint</div></body>")
+    expected = f"Headline By someone {' '.join(main_text(s) for s in sections)}"
+    assert main_text(html) == expected and all(f"{name} 9" in expected for name in ("One", "Two", "Three"))
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (None, None, None), (2, "v", "<p>x"), (2, "v", "<p>x")],
                                   "page_id long, url string, html string").selectExpr("*", "1 as text")
