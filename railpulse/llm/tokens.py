@@ -5,8 +5,9 @@ of other characters, and merges bytes only inside them. Most of the library's
 time goes into that split, so it is done here with one regular expression, and
 the library's model encodes each distinct word once for as long as it keeps
 coming back. Texts with characters whose class depends on the version of
-Unicode, and vocabularies of other kinds, are encoded by the library alone. The
-result always equals encoding the whole text directly.
+Unicode or with one of the vocabulary's added tokens (such as an end mark), and
+vocabularies of other kinds, are encoded by the library alone. The result always
+equals encoding the whole text directly.
 """
 
 from __future__ import annotations
@@ -89,12 +90,12 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         split = self._tokenizer.pre_tokenizer
         rule = json.loads(split.__getstate__()) if split is not None else {}
         self._by_words = (self._tokenizer.normalizer is None and rule.get("type") == "ByteLevel"
                           and rule.get("use_regex", True) and not rule.get("add_prefix_space"))
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = self._new_words({})
 
     def _new_words(self, earlier: dict[str, bytes]) -> WordIds:
@@ -105,7 +106,7 @@ class PieceEncoder:
         if not text:
             return b""
         words, unusable = word_patterns()
-        if not self._by_words or unusable.search(text):
+        if not self._by_words or unusable.search(text) or any(token in text for token in self._added):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
         if len(self._words) > CACHED_WORDS:
             # Words that come back are taken over from the earlier ones; the others go at the next change.

@@ -17,9 +17,7 @@ from railpulse.session import run_dir
 
 @lru_cache
 def library() -> Tokenizer:
-    tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(vocabulary_path())
 
 
 def direct_ids(text: str | None) -> list[int]:
@@ -37,6 +35,13 @@ def test_pieces_encode_like_whole_texts(text):
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == direct_ids(text)
 
 
+def test_added_tokens_have_their_own_id():
+    end = library().token_to_id("<|endoftext|>")
+    encoder = piece_encoder(vocabulary_path())
+    ids = np.frombuffer(encoder.encode("one<|endoftext|> two <|endoftext|>"), encoder.dtype).tolist()
+    assert ids.count(end) == 2 and ids == direct_ids("one<|endoftext|> two <|endoftext|>")
+
+
 def test_every_character_splits_like_the_library():
     encoder = piece_encoder(vocabulary_path())
     for first in range(0, 0x11000, 64):
