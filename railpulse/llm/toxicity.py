@@ -32,7 +32,9 @@ WHOLE_WORD = 0.8
 WINDOW = 100
 SLICE_CHARS = 1 << 20
 WORD = re.compile(r"[^\W_]+")
-OPENING, CLOSING, EITHER = "“„«", "”»", '"'
+LONGEST_QUOTATION = 1000
+# What closes a quotation that each mark opens.
+CLOSED_BY = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«"}
 
 
 @dataclass(frozen=True)
@@ -99,11 +101,11 @@ def _features(texts: list[str], automaton: Automaton) -> np.ndarray:
     out = np.zeros((len(texts), 5))
     if not len(hit):
         return out
-    # A hit is quoted when an odd number of straight marks, or an opening mark not yet closed, precedes it in its text.
-    marks = [np.cumsum(np.isin(chars, [ord(c) for c in kind])) for kind in (EITHER, OPENING, CLOSING)]
-    begins = np.concatenate(([0], ends))[row[hit]]
-    straight, opened, closed = (m[starts[hit]] - np.where(begins > 0, m[begins - 1], 0) for m in marks)
-    quoted = (straight % 2 == 1) | (opened > closed)
+    marks = np.flatnonzero(np.isin(chars, [ord(c) for c in "".join({*CLOSED_BY, *CLOSED_BY.values()})]))
+    texts_of_marks = np.searchsorted(ends, marks, side="right")
+    with_hits = np.isin(texts_of_marks, row[hit])
+    opened, closed = _quotations(chars, inside, marks[with_hits], texts_of_marks[with_hits])
+    quoted = np.searchsorted(opened, starts[hit]) > np.searchsorted(closed, starts[hit])
     plain, near = ~quoted & (found[hit] == EXACT), ~quoted & (found[hit] == NEAR)
 
     def count(which: np.ndarray) -> np.ndarray:
@@ -120,6 +122,35 @@ def _features(texts: list[str], automaton: Automaton) -> np.ndarray:
     return out
 
 
+def _quotations(chars: np.ndarray, inside: np.ndarray, marks: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where quotations begin and where they end, each in ascending order.
+
+    A mark counts only with a partner of its style in the same text, at most
+    ``LONGEST_QUOTATION`` characters away. The characters beside a mark tell
+    whether it can open or close: one for inches can't open.
+    """
+    blank = np.isin(chars, [ord(c) for c in " \t\r\n\u00a0\u202f"])
+    before, after = np.maximum(marks - 1, 0), np.minimum(marks + 1, len(chars) - 1)
+    first = marks == 0
+    opens = ~blank[after] & (first | ~inside[before])
+    closes = ~first & ~blank[before] & ~inside[after]
+    opened, closed = [], []
+    waiting: dict[str, int] = {}
+    text = -1
+    for at, own, may_open, may_close in zip(marks.tolist(), texts.tolist(), opens.tolist(), closes.tolist()):
+        if own != text:
+            text, waiting = own, {}
+        mark = chr(chars[at])
+        partners = [m for m, begin in waiting.items() if mark in CLOSED_BY[m] and at - begin <= LONGEST_QUOTATION]
+        if partners and (may_close or not may_open):
+            partner = max(partners, key=waiting.__getitem__)
+            opened.append(waiting.pop(partner))
+            closed.append(at)
+        elif mark in "“„«" or mark in CLOSED_BY and (may_open or mark == '"' and not may_close):
+            waiting[mark] = at
+    return np.sort(np.array(opened, dtype=np.int64)), np.array(closed, dtype=np.int64)
+
+
 def least_support(toxic_texts: int) -> int:
     """In how many toxic texts a term must occur: more than the near copies of one text bring."""
     return max(5, round(LEAST_SHARE * toxic_texts))

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 
 from railpulse.llm.automaton import EXACT, MISS, NEAR, OTHER, SEPARATOR, build
-from railpulse.llm.toxicity import learn_toxicity, score_texts, score_toxicity
+from railpulse.llm.toxicity import features, learn_toxicity, score_texts, score_toxicity
 from tests.llm.conftest import made_up_text
 
 # Invented insults, made up for the test.
@@ -54,6 +54,17 @@ def test_learns_and_finds_misspelled_terms(spark):
     assert quoted < plain and misspelled > score_texts(["You people"], model)[0] - 1e-9
 
 
+def test_only_marks_with_a_partner_quote():
+    automaton = build(list(INSULTS), [])
+    plain = ['„Guten Tag“, sagte er. You zorblig', 'A 5" screen, you zorblig', 'A "stray mark, you zorblig', 'It is 5" by 7", zorblig "so"',
+             '"Yes" and "no", zorblig', "«Oui» zorblig «non»", "»Ja« zorblig »nein«", "“Yes” zorblig “no”", '"' + "word " * 400 + 'zorblig"']
+    quoted = ['He said "you zorblig" then', "„Du zorblig“, sagte er", "« toi zorblig »", "»Du zorblig«", "“You zorblig”", '" zorblig "',
+              'A 5" screen and "a zorblig"', '"zorblig"']
+    found = features([*plain, *quoted], automaton)
+    assert (found[:, 0] > 0).tolist() == [True] * len(plain) + [False] * len(quoted)
+    assert (found[:, 1] > 0).tolist() == [False] * len(plain) + [True] * len(quoted)
+
+
 def test_nothing_to_learn_from(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     for docs in (odd_docs, no_docs):
