@@ -221,7 +221,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null: ignored). Equal texts
     are learned once. Without a toxic or without another text nothing can be
-    learned: the lexicon is empty and every score the share of toxic texts.
+    learned: the lexicon is empty and every score the share of toxic texts, or 0
+    without any labelled text.
     """
     spark = docs.sparkSession
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("labelled"), "toxic")
@@ -240,6 +241,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         in_other = _count_terms(other, in_toxic, 1)
         words, stems = choose_lexicon(in_toxic, in_other, toxic_texts, other_texts)
     automaton = build(words, stems)
+    if not toxic_texts + other_texts:
+        return ToxicityModel((), (), automaton, np.array([0.0] * 5 + [-np.inf]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +259,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 def score_texts(texts: Sequence[str | None], model: ToxicityModel) -> np.ndarray:
     """Toxicity from 0 to 1 of each text; a null or empty text has the score of a text without hits."""
     values = features(texts, model.automaton) @ model.weights[:-1] + model.weights[-1]
-    return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
+    return np.where(np.isneginf(values), 0.0, 1 / (1 + np.exp(-np.clip(values, -30, 30))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:

@@ -70,3 +70,9 @@ def test_nothing_to_learn_from(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         scored = score_toxicity(docs, learn_toxicity(docs, labels))
         assert scored.count() == docs.count() and all(0 <= r["score"] <= 1 for r in scored.collect())
+
+
+def test_without_labels_nothing_is_toxic(spark, odd_docs):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    scored = score_toxicity(odd_docs, learn_toxicity(odd_docs, labels))
+    assert {r["score"] for r in scored.collect()} == {0.0}
