@@ -5,10 +5,13 @@ lowered the more of them are links. The element whose children have the largest
 summed density is the core of the article; elements on the way down from the
 body set the density that other parts must reach. The article is the article
 element around the core or, without one, the smallest element that holds all
-parts which reach that density; lists of links between them are left out. Parts
-that are never article text (menus, forms, scripts, adverts, reader comments and
-the like) are left out beforehand, by element or by the words of their class, id
-and role.
+parts which reach that density; lists of links between them are left out.
+
+Elements that never hold article text (menus, forms, scripts and the like) are
+left out beforehand. Others are suspected by the words of their class, id and
+role (adverts, reader comments): they have no say in where the article is, and
+stay out unless they lie inside it and their own text reads like the article's,
+as in a section named "related-work". The body as a whole is no such article.
 """
 
 from __future__ import annotations
@@ -27,11 +30,12 @@ NAMING = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe svg math object".split())
-LEFT_OUT = frozenset("nav footer aside form button select dialog menu head figcaption".split())
+LEFT_OUT = frozenset("nav footer aside form button select dialog menu head".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split())
-KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6 p".split())
+PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+KEPT = PARAGRAPHS | frozenset("html body main article".split())
 NOISE = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "notice alert newsletter subscribe subscription sidebar widget menu nav navbar navigation breadcrumb breadcrumbs "
@@ -46,10 +50,14 @@ HOLDS = {"li": frozenset(["ul", "ol"]), "dt": frozenset(["dl"]), "dd": frozenset
 
 
 class _Page:
-    """Elements in page order: parent, tag, whether left out; and pieces of text with the element that holds each."""
+    """Elements in page order: parent, tag, whether left out, whether suspected by its own name, and whether in such a one.
+
+    Also the pieces of text with the element that holds each.
+    """
 
     def __init__(self, html: str):
         self.parent, self.tag, self.out = [0], ["html"], [False]
+        self.named, self.suspect = [False], [False]
         self.pieces: list[tuple[int, str | None]] = []
         stack, at, size = [0], 0, len(html)
         while at < size:
@@ -95,20 +103,25 @@ class _Page:
         self.parent.append(above)
         self.tag.append(tag)
         self.out.append(self.out[above] or self._left_out(stack, tag, attributes))
+        self.named.append(self._noise_name(stack, tag, attributes))
+        self.suspect.append(self.suspect[above] or self.named[-1])
         if not attributes.rstrip().endswith("/"):
             stack.append(len(self.tag) - 1)
 
     def _left_out(self, stack: list[int], tag: str, attributes: str) -> bool:
         if tag in LEFT_OUT or tag == "header" and not any(self.tag[i] == "article" for i in stack):
             return True
-        if not attributes or tag in KEPT:
+        return bool(attributes) and tag not in KEPT and HIDDEN.search(attributes) is not None
+
+    def _noise_name(self, stack: list[int], tag: str, attributes: str) -> bool:
+        if not attributes or tag in KEPT or tag in INLINE and any(self.tag[i] in PARAGRAPHS for i in stack):
             return False
         words = {w for m in NAMING.findall(attributes) for w in re.findall(r"[a-z]+", "".join(m).lower())}
-        return not words.isdisjoint(NOISE) or HIDDEN.search(attributes) is not None
+        return not words.isdisjoint(NOISE)
 
 
 def _content(page: _Page) -> int:
-    """The element that holds the article; lists of links between its parts are marked as left out."""
+    """The element that holds the article; what isn't article text inside it is marked as left out."""
     count = len(page.tag)
     chars, tags, link_chars, link_tags = [0] * count, [1] * count, [0] * count, [0] * count
     for element, piece in page.pieces:
@@ -120,6 +133,8 @@ def _content(page: _Page) -> int:
         above = page.parent[i]
         if page.tag[i] == "a":
             link_chars[i], link_tags[i] = chars[i], tags[i]
+        if page.suspect[i] and not page.suspect[above]:
+            continue
         chars[above] += chars[i]
         tags[above] += tags[i]
         link_chars[above] += link_chars[i]
@@ -134,7 +149,7 @@ def _content(page: _Page) -> int:
         weight = math.log(max(1.0, chars[i] / max(1, link_chars[i]) * tags[i] / max(1, link_tags[i]))) / math.log(base + 1)
         return chars[i] / tags[i] * weight
 
-    densities = [density(i) for i in range(count)]
+    densities = [0.0 if page.suspect[i] else density(i) for i in range(count)]
     sums = [0.0] * count
     for i in range(1, count):
         sums[page.parent[i]] += densities[i]
@@ -145,11 +160,21 @@ def _content(page: _Page) -> int:
     path = [core[0]]
     while path[-1]:
         path.append(page.parent[path[-1]])
-    articles = [i for i in path if page.tag[i] == "article"]
-    if articles:
-        return articles[-1]
     # The least density on the way from the body to the densest element is what a part of the page must reach.
     threshold = min(densities[i] for i in path)
+    articles = [i for i in path if page.tag[i] == "article"]
+    top = articles[-1] if articles else _around_parts(page, path, core, densities, threshold, chars, link_chars)
+    for i in range(1, count):
+        noise = page.named[i] and (page.tag[top] in ("html", "body") or 2 * link_chars[i] > chars[i]
+                                   or page.tag[i] not in INLINE and density(i) < threshold)
+        page.out[i] = page.out[i] or i > top and (noise or page.out[page.parent[i]])
+    return top
+
+
+def _around_parts(page: _Page, path: list[int], core: list[int], densities: list[float], threshold: float,
+                  chars: list[int], link_chars: list[int]) -> int:
+    """The smallest element on ``path`` with all parts that reach the threshold; lists of links between them are left out."""
+    count = len(core)
     parts = {core[0]} | {core[i] for i in range(count) if densities[i] and densities[i] >= threshold}
     held = [int(i in parts) for i in range(count)]
     for i in range(count - 1, 0, -1):
@@ -160,7 +185,7 @@ def _content(page: _Page) -> int:
         above = page.parent[i]
         within[i] = within[i] or within[above]
         links = not within[i] and not held[i] and page.tag[i] not in KEPT | INLINE and 2 * link_chars[i] > chars[i]
-        page.out[i] = page.out[i] or links or above > top and page.out[above]
+        page.out[i] = page.out[i] or links
     return top
 
 

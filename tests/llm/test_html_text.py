@@ -42,6 +42,17 @@ def test_all_sections_of_a_page_without_article():
     assert main_text(html) == expected and all(f"{name} 9" in expected for name in ("One", "Two", "Three"))
 
 
+def test_article_keeps_captions_and_sections_with_misleading_names():
+    words = "plain words that say something about the subject " * 5
+    kept = (f"<p>Start {words}</p><figure><img src=x><figcaption>A caption</figcaption></figure>"
+            f"<section id='related-work'><h2>Related work</h2><p>{words}</p><p>{words}</p></section>"
+            f"<div class=social-history><p>{words}</p></div><p>See <span class=search-term>Berlin</span> too.</p>")
+    noise = "<div class='related'><a href=x>Another story</a> <a href=y>One more</a></div><div class=share>Share</div>"
+    for tag in ("article", "div"):
+        expected = " ".join(f"Start {words} A caption Related work {words} {words} {words} See Berlin too.".split())
+        assert main_text(f"<body><{tag}>{kept}{noise}</{tag}><div class=comments><p>{words}</p></div></body>") == expected
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (None, None, None), (2, "v", "<p>x"), (2, "v", "<p>x")],
                                   "page_id long, url string, html string").selectExpr("*", "1 as text")
