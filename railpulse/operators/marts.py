@@ -77,7 +77,12 @@ MART_STATION_RELIABILITY_COLUMNS = [
 
 def mart_station_reliability(stg_disruptions: DataFrame) -> DataFrame:
     """Station league: disruption days, totals, daily mean and max, rank and grade."""
-    totals = aggregates.station_totals_exact(aggregates.station_daily_totals(stg_disruptions))
+    return station_reliability_from_daily(aggregates.station_daily_totals(stg_disruptions))
+
+
+def station_reliability_from_daily(daily: DataFrame) -> DataFrame:
+    """Station league rows from snapshots per station day."""
+    totals = aggregates.station_totals_exact(daily)
     ranked = windows.rank_stations(totals)
     return ranked.select(
         "station_id",

@@ -131,6 +131,18 @@ def validate_station_disruptions(raw: DataFrame, as_of: dt.datetime,
     )
 
 
+LEAST_LINES = 8
+
+
+def valid_poll(feed: str) -> Column:
+    """Whether the stored rows of one poll pass their feed's validation, as an aggregate over these rows."""
+    if feed == "line_status":
+        return F.min(F.col("status_severity").between(0, 20))
+    if feed == "line_arrivals":
+        return F.count_distinct("line_id") >= LEAST_LINES
+    return F.lit(True)
+
+
 # ---------------------------------------------------------------- test suite
 
 @dataclass(frozen=True)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from railpulse.functions import parse_iso_instant, utc_date
 from railpulse.operators import flatten, sequence
-from railpulse.sources import landing, tables
+from railpulse.sources import landing
 from railpulse.sources.landing import text_or
+from railpulse.sources.runs import PARTITION_COLUMN, RunTable
 
 STATUS_RAW_COLUMNS = [
     "id", "batch_id", "record_no", "entry_no", "line_id", "line_name", "status_severity",
@@ -144,7 +145,7 @@ def ingest_metrics(landed: DataFrame) -> DataFrame:
 
 def line_arrival_rows(landed: DataFrame, start: Column | int = 1, records: DataFrame | None = None) -> DataFrame:
     """Raw arrival rows of the accepted polls, departed predictions dropped, stamped."""
-    rows = _drop_polls(flattened(landed, "line_arrivals") if records is None else records)
+    rows = _drop_polls(flattened(landed, "line_arrivals") if records is None else records).where("not departed")
     stamped = sequence.assign_ids(rows, ["batch_id", "response_no"], "position", start=start)
     return stamped.withColumn("ingested_at", F.col("fetched_at")).select(*ARRIVAL_RAW_COLUMNS)
 
@@ -182,8 +183,8 @@ def flattened(landed: DataFrame, feed: str) -> DataFrame:
         return flatten.status_entries(status_records(landed)).distinct()
     if feed == "line_arrivals":
         recs = arrival_records(landed).withColumn("rejected", flatten.arrival_record_rejects())
-        return recs.where("kept or rejected").select(
-            "batch_id", "response_no", "record_no", "fetched_at", "position", "rejected",
+        return recs.select(
+            "batch_id", "response_no", "record_no", "fetched_at", "position", "rejected", (~F.col("kept")).alias("departed"),
             *flatten.arrival_columns(F.col("p")), F.col("wait").alias("time_to_station")).distinct()
     if feed == "station_disruptions":
         return flatten.disruption_rows(successful_responses(landed, feed)).distinct()
@@ -197,26 +198,21 @@ def stored_polls(stored: DataFrame, landed: DataFrame) -> DataFrame:
     partitions of those times (or the day before, for a poll that spans
     midnight); only those partitions are read.
     """
-    if tables.PARTITION_COLUMN in stored.columns:
+    if PARTITION_COLUMN in stored.columns:
         days = [r[0] for r in landed.select(utc_date("fetched_at")).distinct().collect() if r[0] is not None]
         window = sorted({d for d in days} | {d - dt.timedelta(days=1) for d in days})
-        stored = stored.filter(F.col(tables.PARTITION_COLUMN).isin(window))
+        stored = stored.filter(F.col(PARTITION_COLUMN).isin(window))
     return stored.select("batch_id").distinct()
 
 
 @dataclass
 class IngestReport:
-    """What one ingest run appended, and where: ``run`` is the folder of its rows."""
+    """What one ingest run appended to ``path``, and how many predictions it dropped as departed."""
 
     feed: str
     rows_appended: int
     path: str
-    run: str
-
-    def rows_per_poll(self, spark: SparkSession) -> DataFrame:
-        """Rows that this run appended for each poll; polls that added none have no row."""
-        rows = spark.read.schema("batch_id bigint").parquet(self.run)
-        return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+    rows_dropped: int = 0
 
 
 def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str,
@@ -230,13 +226,15 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
     if feed == "station_disruptions" and directory is None:
         raise ValueError("the disruptions feed needs the station directory")
     rows = flattened(landed, feed)
-    current = tables.stored_rows(spark, raw_path)
+    table = RunTable(spark, raw_path)
+    version = table.newest()
+    current = table.rows(version.runs)
     if current is not None:
         rows = rows.join(stored_polls(current, landed), "batch_id", "left_anti")
-    # Poll rejection, ids and the write all read the flattened rows; they are
-    # kept for this run so that bodies are parsed once.
+    # Poll rejection, ids, counts and the write all read the flattened rows; they
+    # are kept for this run so that bodies are parsed once.
     rows = rows.persist()
-    start = tables.next_id(spark, raw_path)
+    start = version.last_id + 1
     try:
         if feed == "line_status":
             new = line_status_rows(landed, start, rows)
@@ -244,9 +242,10 @@ def ingest_feed(spark: SparkSession, landed: DataFrame, feed: str, raw_path: str
             new = line_arrival_rows(landed, start, rows)
         else:
             new = station_disruption_rows(landed, directory, start, rows)
-        run, n = tables.write_run(spark, new, raw_path)
+        _, appended = table.append(new, version)
+        dropped = _drop_polls(rows).where("departed").count() if "departed" in rows.columns else 0
         if rejected_path is not None:
             rows.where("rejected").select("batch_id").distinct().write.parquet(rejected_path)
-        return IngestReport(feed, n, raw_path, run)
+        return IngestReport(feed, appended, raw_path, dropped)
     finally:
         rows.unpersist()

@@ -9,6 +9,7 @@ shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from railpulse import schemas
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
 from railpulse.operators import aggregates, maintenance, marts, quality, reports, service, staging, windows
-from railpulse.plans import dashboard, ingest, refresh, schedule
+from railpulse.plans import dashboard, ingest, refresh, schedule, upkeep
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
 from railpulse.sources import jdbc, landing, tables
 from railpulse.sources.raw import scan_raw
+from railpulse.sources.runs import RunTable
 
 
 def _m(spark: SparkSession, tables_dir: str) -> Models:
@@ -441,10 +443,9 @@ def trends_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------- table jobs
 
 def append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the status rows to an empty table in one write and report rows per poll time."""
-    raw = _m(spark, tables_dir).raw_line_status
+    """Append the status polls to an empty table, each as a whole, and report rows per poll time."""
     path = f"{run_dir(spark, 'append')}/line_status"
-    tables.append_raw(spark, raw, path, key="id")
+    tables.append_backlog(spark, _m(spark, tables_dir).raw_line_status, path)
     stored = tables.stored_rows(spark, path)
     return stored.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("rows_appended"))
 
@@ -467,15 +468,15 @@ def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_status_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.line_status_refresh(spark, _m(spark, tables_dir), run_dir(spark, "status-refresh"))
+    return refresh.line_status_refresh(spark, _m(spark, tables_dir), run_dir(spark, "status-refresh"), strict=False)
 
 
 def line_arrivals_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.line_arrivals_refresh(spark, _m(spark, tables_dir))
+    return refresh.line_arrivals_refresh(spark, _m(spark, tables_dir), strict=False)
 
 
 def station_disruptions_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.station_disruptions_refresh(spark, _m(spark, tables_dir), run_dir(spark, "disruptions-refresh"))
+    return refresh.station_disruptions_refresh(spark, _m(spark, tables_dir), run_dir(spark, "disruptions-refresh"), strict=False)
 
 
 def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,27 +506,48 @@ def create_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return described
 
 
+def _raw_run_tables(m: Models, folder: str) -> dict[str, RunTable]:
+    """The three raw tables, stored as run tables under ``folder``."""
+    stored = {name: RunTable(m.spark, f"{folder}/{name}") for name in m.raw()}
+    for name, rows in m.raw().items():
+        stored[name].append(rows)
+    return stored
+
+
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the raw tables into date-partitioned layered tables, then drop rows older than 90 days.
+    """Remove rows older than 90 days from the three raw tables.
 
     The bound is 90 days before the newest ingestion time of the three tables.
     """
-    import uuid
-
     m = _m(spark, tables_dir)
-    warehouse = run_dir(spark, "retention")
-    names = tables.create_layers(spark, warehouse, suffix=f"_{uuid.uuid4().hex[:8]}")
-    for name, df in m.raw().items():
-        tables.load_raw_table(spark, df, names[name])
     newest = max((t for t in (_newest(df) for df in m.raw().values()) if t is not None), default=None)
     as_of = newest or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
-    for name in m.raw():
-        counts = maintenance.apply_retention_table(spark, names[name], as_of)
+    for name, table in _raw_run_tables(m, run_dir(spark, "retention")).items():
+        counts = upkeep.apply_retention(table, as_of)
         rows.append((name, counts["rows_kept"], counts["rows_removed"]))
     return spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_removed bigint")
 
 
+def repair_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move copies and invalid rows of the raw tables to quarantine, rebuild the marts, and list the removed rows."""
+    m, folder = _m(spark, tables_dir), run_dir(spark, "repair")
+    removed = [spark.createDataFrame([], "table_name string, id bigint, reason string")]
+    for name, table in _raw_run_tables(m, f"{folder}/raw").items():
+        if table.rows() is None:
+            continue
+        found = upkeep.repair(table, upkeep.INVALID_ROWS[name], f"{folder}/quarantine/{name}")
+        removed.append(found.select(F.lit(name).alias("table_name"), "id", "reason"))
+        setattr(m, f"raw_{name}", scan_raw(table.rows(), name, keep_partition=True))
+    refresh.materialize_marts(spark, m, f"{folder}/marts")
+    return reduce(DataFrame.unionAll, removed)
+
+
+def publish_tested_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the marts and publish those that pass their tests; one row per mart."""
+    return refresh.publish_tested_marts(spark, _m(spark, tables_dir), run_dir(spark, "tested-marts"))
+
+
 def backfill_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair stored names from the directory into a new table, then rebuild the station mart."""
     m = _m(spark, tables_dir)

@@ -8,7 +8,6 @@ rows; the data tests run after the rebuild.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from railpulse.operators import quality
 from railpulse.operators.quality import Rule
 from railpulse.plans.models import Models
 from railpulse.sources import tables
+from railpulse.sources.runs import observed
 
 SERVICE_LABELS = tuple(label for _, label in SERVICE_BANDS) + (SERVICE_FLOOR,)
 GRADE_LABELS = tuple(label for _, label in RELIABILITY_GRADES) + (RELIABILITY_CEILING,)
@@ -116,55 +116,101 @@ DISRUPTION_TESTS = [
 ]
 
 
-def _rows_written(df: DataFrame, spark: SparkSession, root: str, name: str) -> int:
+def _write_mart(df: DataFrame, root: str, name: str) -> tuple[str, int]:
+    """Write a new version of a mart that no reader sees yet; returns its folder and rows."""
     obs = Observation(f"rows-{name}")
-    tables.replace_table(spark, df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
-    return tables.observed_rows(obs)
+    path = tables.write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
+    return path, observed(obs)
+
+
+def _failed_tests(results: DataFrame, strict: bool) -> int:
+    """The number of failed tests; with ``strict`` any failure raises."""
+    results = results.persist()
+    try:
+        return count_failed(quality.fail_on_errors(results) if strict else results)
+    finally:
+        results.unpersist()
 
 
 def line_status_refresh(spark: SparkSession, m: Models, warehouse: str, as_of: dt.datetime | Column | None = None,
-                        lookback: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
-    """Validate the newest status rows, rebuild the hourly mart, then test the staged status."""
+                        lookback: dt.timedelta = dt.timedelta(minutes=5), strict: bool = True) -> DataFrame:
+    """Validate the newest status rows, publish the staged view, rebuild the hourly mart and test the staged status.
+
+    With ``strict`` a failed test raises and readers keep the old mart; without
+    it the mart is replaced all the same and the failures are counted.
+    """
     as_of = default_as_of(m.raw_line_status) if as_of is None else as_of
     report = quality.validate_line_status(m.raw_line_status, as_of, lookback)
-    mart_rows = _rows_written(m.mart_line_performance, spark, warehouse, "mart_line_performance")
-    failed = count_failed(quality.run_rules({"stg_line_status": m.stg_line_status}, STATUS_TESTS))
+    tables.publish_views(spark, {"stg_line_status": m.stg_line_status})
+    path, mart_rows = _write_mart(m.mart_line_performance, warehouse, "mart_line_performance")
+    failed = _failed_tests(quality.run_rules({"stg_line_status": m.stg_line_status}, STATUS_TESTS), strict)
+    tables.show_version(spark, path, warehouse, "mart_line_performance")
     return _with_counts(report, mart_rows=mart_rows, failed_tests=failed)
 
 
 def line_arrivals_refresh(spark: SparkSession, m: Models, as_of: dt.datetime | Column | None = None,
-                          lookback: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+                          lookback: dt.timedelta = dt.timedelta(minutes=5), strict: bool = True) -> DataFrame:
     """Validate the newest arrivals, publish the staged view and test it; no mart reads arrivals."""
     as_of = default_as_of(m.raw_line_arrivals) if as_of is None else as_of
     report = quality.validate_line_arrivals(m.raw_line_arrivals, as_of, lookback)
     tables.publish_views(spark, {"stg_line_arrivals": m.stg_line_arrivals})
     staged_rows = spark.table("stg_line_arrivals").count()
-    failed = count_failed(quality.run_rules({"stg_line_arrivals": m.stg_line_arrivals}, ARRIVAL_TESTS))
+    failed = _failed_tests(quality.run_rules({"stg_line_arrivals": m.stg_line_arrivals}, ARRIVAL_TESTS), strict)
     return _with_counts(report, staged_rows=staged_rows, failed_tests=failed)
 
 
 def station_disruptions_refresh(spark: SparkSession, m: Models, warehouse: str,
                                 as_of: dt.datetime | Column | None = None,
-                                lookback: dt.timedelta = dt.timedelta(minutes=35)) -> DataFrame:
-    """Validate the disruptions table, rebuild the station mart, then test staging and mart."""
+                                lookback: dt.timedelta = dt.timedelta(minutes=35), strict: bool = True) -> DataFrame:
+    """Validate the disruptions table, publish the staged view, rebuild the station mart and test both.
+
+    ``strict`` as for :func:`line_status_refresh`.
+    """
     as_of = default_as_of(m.raw_station_disruptions) if as_of is None else as_of
     report = quality.validate_station_disruptions(m.raw_station_disruptions, as_of, lookback)
-    mart_rows = _rows_written(m.mart_station_reliability, spark, warehouse, "mart_station_reliability")
-    stored = spark.table("marts.mart_station_reliability")
-    failed = count_failed(quality.run_rules(
-        {"stg_station_disruptions": m.stg_station_disruptions, "mart_station_reliability": stored},
+    tables.publish_views(spark, {"stg_station_disruptions": m.stg_station_disruptions})
+    path, mart_rows = _write_mart(m.mart_station_reliability, warehouse, "mart_station_reliability")
+    failed = _failed_tests(quality.run_rules(
+        {"stg_station_disruptions": m.stg_station_disruptions, "mart_station_reliability": spark.read.parquet(path)},
         DISRUPTION_TESTS,
-    ))
+    ), strict)
+    tables.show_version(spark, path, warehouse, "mart_station_reliability")
     return _with_counts(report, mart_rows=mart_rows, failed_tests=failed)
 
 
-@dataclass
-class MartBuild:
-    mart: str
-    rows_written: int
+STAGED_SOURCES = {
+    "mart_line_performance": "stg_line_status",
+    "mart_disruption_trends": "stg_line_status",
+    "mart_station_reliability": "stg_station_disruptions",
+}
+
+
+def publish_tested_marts(spark: SparkSession, m: Models, warehouse: str, database: str = "marts") -> DataFrame:
+    """Rebuild each mart, test it and the staged view it reads, and show it to readers only if no test fails.
+
+    A mart that fails keeps its old visible version. Returns, per mart, the rows
+    built, the failed tests and whether it was published.
+    """
+    rules, staged_failures, report = declared_rules(), {}, []
+    for name, mart in m.marts().items():
+        source = STAGED_SOURCES[name]
+        if source not in staged_failures:
+            results = quality.run_rules(m.staged(), [rule for rule in rules if rule.model == source])
+            staged_failures[source] = count_failed(results)
+        path, rows = _write_mart(mart, warehouse, name)
+        results = quality.run_rules({name: spark.read.parquet(path)}, [rule for rule in rules if rule.model == name])
+        failed = staged_failures[source] + count_failed(results)
+        if failed == 0:
+            tables.show_version(spark, path, warehouse, name, database)
+        report.append((name, rows, failed, failed == 0))
+    return spark.createDataFrame(report, "mart string, rows_built bigint, failed_tests bigint, published boolean")
 
 
 def materialize_marts(spark: SparkSession, m: Models, warehouse: str) -> DataFrame:
     """Recompute the three marts from all raw history and replace the stored tables."""
-    built = [MartBuild(name, _rows_written(df, spark, warehouse, name)) for name, df in m.marts().items()]
-    return spark.createDataFrame([(b.mart, b.rows_written) for b in built], "mart string, rows_written bigint")
+    built = []
+    for name, mart in m.marts().items():
+        path, rows = _write_mart(mart, warehouse, name)
+        tables.show_version(spark, path, warehouse, name)
+        built.append((name, rows))
+    return spark.createDataFrame(built, "mart string, rows_written bigint")

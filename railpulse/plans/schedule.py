@@ -18,19 +18,9 @@ from railpulse.plans import ingest, refresh
 from railpulse.sources import landing, tables
 from railpulse.sources.raw import scan_raw
 
-LEAST_LINES = 8
 RUN_LOG = "feed string, batch_id bigint, rows_appended bigint, outcome string, poll_time timestamp"
 
 
-def _valid_rows(feed: str) -> Column:
-    """Whether the stored rows of a poll pass the feed's validation, as an aggregate."""
-    if feed == "line_status":
-        return F.min(F.col("status_severity").between(0, 20))
-    if feed == "line_arrivals":
-        return F.count_distinct("line_id") >= LEAST_LINES
-    return F.lit(True)
-
-
 def judge_runs(polls: DataFrame, rejected: DataFrame, stored: DataFrame | None, feed: str) -> DataFrame:
     """The run log of a feed: rows appended and outcome (``failed``, ``invalid`` or ``refreshed``) per poll.
 
@@ -41,7 +31,7 @@ def judge_runs(polls: DataFrame, rejected: DataFrame, stored: DataFrame | None,
     if stored is None:
         runs = runs.withColumns({"rows": F.lit(0), "valid": F.lit(False)})
     else:
-        counts = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), _valid_rows(feed).alias("valid"))
+        counts = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), quality.valid_poll(feed).alias("valid"))
         runs = runs.join(counts, "batch_id", "left")
         if feed == "station_disruptions":
             runs = runs.withColumn("valid", F.col("batch_id") >= stored.agg(F.min("batch_id")).scalar())

@@ -1,13 +1,10 @@
 """Table sinks: layers, idempotent appends, swapped mart tables, views.
 
-Every append to a raw table writes a run folder of its own, partitioned by
-the UTC ingestion date. The run counts as stored once Spark has put the
-``_SUCCESS`` file there, its last step, so a poll is there whole or not at
-all: what a failed run left is never read, and its polls are written again.
-Polls of stored runs are skipped, so a replay adds no rows. Read raw tables
-with ``stored_rows``. Marts are written to a new folder and a catalog
-table is then pointed at it, so readers of the table see either the old
-or the new mart, never a half-written one.
+Raw tables are run tables (see ``railpulse.sources.runs``): an append counts
+as a whole or not at all, and polls that are stored are skipped, so a replay
+adds no rows. Read raw tables with ``stored_rows``. Marts are written to a new
+folder and a catalog table is then pointed at it, so readers of the table see
+either the old or the new mart, never a half-written one.
 """
 
 from __future__ import annotations
@@ -15,15 +12,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.functions import utc_date
+from railpulse.session import run_dir
+from railpulse.sources.runs import NO_DATE, PARTITION_COLUMN, RUN_COLUMN, Run, RunTable
 
 LAYERS = ("raw", "staging", "marts")
-PARTITION_COLUMN = "ingested_date"
-RUN_COLUMN = "run"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -74,21 +71,21 @@ def load_raw_table(spark: SparkSession, rows: DataFrame, qualified: str) -> int:
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
     rows = rows.select(*[c for c in target.columns if c not in (PARTITION_COLUMN, RUN_COLUMN)])
     rows = rows.join(target.select("id").distinct(), "id", "left_anti").select(rows.columns)
-    run, n = write_run(spark, rows, table_location(spark, qualified))
-    register_run(spark, qualified, run)
+    location = table_location(spark, qualified)
+    run, n, _ = RunTable(spark, location).write(rows)
+    if run is not None:
+        register_run(spark, qualified, location, run)
     return n
 
 
-def register_run(spark: SparkSession, qualified: str, run: str) -> None:
+def register_run(spark: SparkSession, qualified: str, location: str, run: Run) -> None:
     """Add the date partitions of a run folder to a layered raw table, in one catalog operation."""
-    dates = [r[0] for r in spark.read.parquet(run).select(PARTITION_COLUMN).distinct().collect()] if _has_rows(spark, run) else []
-    name = run.rsplit("=", 1)[1]
     parts = []
-    for d in dates:
-        value, folder = ("NULL", "__HIVE_DEFAULT_PARTITION__") if d is None else (f"'{d.isoformat()}'", d.isoformat())
-        parts.append(f"PARTITION ({PARTITION_COLUMN}={value}, {RUN_COLUMN}='{name}') LOCATION '{run}/{PARTITION_COLUMN}={folder}'")
-    if parts:
-        spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(parts)}")
+    for d in run.dates:
+        value, folder = ("NULL", "__HIVE_DEFAULT_PARTITION__") if d == NO_DATE else (f"'{d}'", d)
+        parts.append(f"PARTITION ({PARTITION_COLUMN}={value}, {RUN_COLUMN}='{run.name}') "
+                     f"LOCATION '{location}/{RUN_COLUMN}={run.name}/{PARTITION_COLUMN}={folder}'")
+    spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(parts)}")
 
 
 def existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
@@ -102,46 +99,13 @@ def existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _has_rows(spark: SparkSession, run: str) -> bool:
-    """Whether a run folder holds any date."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{run}/{PARTITION_COLUMN}=*")
-    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
-
-
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of all completed runs of the raw table at ``path``, or None if there are none."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{RUN_COLUMN}=*/_SUCCESS")
-    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    runs = [run for run in (str(f.getPath().getParent().toString()) for f in done) if _has_rows(spark, run)]
-    if not runs:
-        return None
-    return spark.read.option("basePath", path).parquet(*runs).drop(RUN_COLUMN)
-
-
-def next_id(spark: SparkSession, path: str) -> int:
-    """One more than the largest id already stored at ``path`` (1 for a new table)."""
-    current = stored_rows(spark, path)
-    if current is None:
-        return 1
-    top = current.agg(F.max("id")).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
-def observed_rows(obs: Observation, name: str = "rows") -> int:
-    """The count an observation collected; 0 when it collected nothing.
-
-    When adaptive execution proves the observed input empty it drops the
-    whole plan, metrics node included, and the observation stays empty.
-    """
-    if obs._jo is not None and obs._jo.getRow().length() == 0:
-        return 0
-    return int(obs.get.get(name, 0) or 0)
+    """The rows of the raw table at ``path``, or None if there are none."""
+    return RunTable(spark, path).rows()
 
 
 def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batch_id") -> int:
-    """Append rows to the raw table at ``path`` in one run; return the rows added.
+    """Append rows to the raw table at ``path`` in one step; return the rows added.
 
     Rows whose ``key`` (a poll) is already stored are skipped, which makes
     replaying a poll a no-op; a replayed poll keeps its time, so stored dates
@@ -149,28 +113,37 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batc
     partition column.
     An empty input appends nothing and returns 0.
     """
-    current = stored_rows(spark, path)
+    table = RunTable(spark, path)
+    version = table.newest()
+    current = table.rows(version.runs)
     new = rows
     if current is not None and key in current.columns:
         date = F.col(PARTITION_COLUMN)
         first = rows.agg(F.min(utc_date("ingested_at"))).scalar()
         seen = current.where(date.isNull() | (date >= first)).select(key).distinct()
         new = rows.join(seen, key, "left_anti")
-    return write_run(spark, new, path)[1]
+    return table.append(new, version)[1]
+
 
+def append_backlog(spark: SparkSession, rows: DataFrame, path: str, polls_per_step: int = 2000) -> int:
+    """Append a backlog of polls (rows sharing one ``ingested_at``) in the order of their first ids.
 
-def write_run(spark: SparkSession, new: DataFrame, path: str) -> tuple[str, int]:
-    """Write rows to a new run folder of the raw table at ``path``; return it and their number."""
-    if PARTITION_COLUMN not in new.columns:
-        new = new.withColumn(PARTITION_COLUMN, utc_date("ingested_at"))
-    run = f"{path.rstrip('/')}/{RUN_COLUMN}={uuid.uuid4().hex}"
-    obs = Observation(f"append-{uuid.uuid4().hex[:8]}")
-    # Rebalancing on the date gives one set of files per date, while adaptive
-    # execution still splits a large date over several tasks.
-    observed = new.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", PARTITION_COLUMN)
-    (observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-     .partitionBy(PARTITION_COLUMN).parquet(run))
-    return run, observed_rows(obs)
+    Each step adds ``polls_per_step`` polls or so, each whole. A job that stops
+    keeps the steps it has made and skips their rows when it runs again. The
+    rows are first dealt to one folder per step, so that each is read once more
+    and not once per step.
+    """
+    polls = rows.groupBy("ingested_at").agg(F.min("id").alias("_first"))
+    steps = -(-polls.count() // polls_per_step)
+    if steps == 0:
+        return 0
+    cuts = sorted(set(polls.approxQuantile("_first", [k / steps for k in range(1, steps)], 0.001))) if steps > 1 else []
+    step = sum([(F.col("_first") >= cut).cast("int") for cut in cuts], F.lit(0)).alias("step")
+    polls = polls.select(F.col("ingested_at").alias("_poll"), step)
+    folder = run_dir(spark, "backlog")
+    rows.join(polls, F.col("ingested_at").eqNullSafe(F.col("_poll"))).drop("_poll").write.partitionBy("step").parquet(folder)
+    dealt = spark.read.parquet(folder)
+    return sum(append_raw(spark, dealt.where(F.col("step") == k).drop("step"), path, "id") for k in range(len(cuts) + 1))
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:
@@ -184,18 +157,23 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str, data
     """Replace the catalog table ``database.name`` by a full recomputation.
 
     The new rows are written first, to their own folder; only then is the
-    table re-pointed, a single catalog operation. Returns the new folder.
+    table re-pointed. Returns the new folder.
     """
     path = write_version(df, root, name)
+    show_version(spark, path, root, name, database)
+    return path
+
+
+def show_version(spark: SparkSession, path: str, root: str, name: str, database: str = "marts") -> None:
+    """Point the catalog table ``database.name`` at the written folder ``path``, in a single catalog operation."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_{database}'")
     qualified = f"{database}.{name}"
     if spark.catalog.tableExists(qualified):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
         spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING parquet LOCATION '{path}'")
-    return path
 
 
 def publish_views(spark: SparkSession, models: dict[str, DataFrame]) -> list[str]:

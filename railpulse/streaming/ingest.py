@@ -6,11 +6,10 @@ Progress is checkpointed, and appends skip polls already stored, so a
 micro-batch replayed after a restart adds nothing.
 
 A disruption poll lands as five responses that may arrive in different
-micro-batches. Responses of polls not yet complete are carried from one
-micro-batch to the next in a small pending table (one version per
-micro-batch, so a replayed micro-batch reads the same input again); a poll
-is ingested once all five of its responses are there. A failed response
-needs no early decision: a failed poll appends nothing either way.
+micro-batches. It is decided when all five are there or one has failed (nothing
+is asked after a failure, so fewer than five may ever come). Responses of open
+polls are carried to the next micro-batch; the ids of decided polls are kept in a
+small table, so that late copies of their responses add nothing.
 """
 
 from __future__ import annotations
@@ -20,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railpulse import schemas
+from railpulse.functions import utc_date
 from railpulse.plans import ingest
-from railpulse.sources import tables
+from railpulse.sources import landing, tables
+from railpulse.sources.runs import PARTITION_COLUMN, RunTable
 
 RESPONSES_PER_DISRUPTION_POLL = 5
 LINE_CADENCE = "15 minutes"
@@ -36,11 +37,17 @@ def landed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger:
     return reader.parquet(landing_path)
 
 
-def complete_polls(responses: DataFrame, per_poll: int = RESPONSES_PER_DISRUPTION_POLL) -> DataFrame:
-    """Disruption polls with all their responses landed, from the key columns only."""
-    keys = responses.select("batch_id", "response_no").distinct()
-    return keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_responses")) \
-        .filter(F.col("_responses") >= per_poll).select("batch_id")
+def decided_polls(responses: DataFrame, per_poll: int = RESPONSES_PER_DISRUPTION_POLL) -> DataFrame:
+    """Disruption polls that are complete or have a failed response, with the earliest date of their responses.
+
+    Only the bodies of incomplete polls are parsed.
+    """
+    polls = responses.groupBy("batch_id").agg(
+        F.count_distinct("response_no").alias("responses"), F.min(utc_date("fetched_at")).alias(PARTITION_COLUMN))
+    complete = polls.where(F.col("responses") >= per_poll).drop("responses")
+    open_polls = responses.join(polls.where(F.col("responses") < per_poll), "batch_id", "left_semi")
+    failed = landing.poll_outcomes(open_polls, "station_disruptions").where("failed")
+    return complete.unionByName(failed.select("batch_id", utc_date("poll_time").alias(PARTITION_COLUMN)))
 
 
 class IngestBatches:
@@ -73,18 +80,37 @@ class IngestBatches:
     def _pending(self, epoch_id: int) -> str:
         return f"{self.raw_root}/_pending_disruptions/epoch={epoch_id}"
 
+    def _decided(self, spark: SparkSession) -> RunTable:
+        return RunTable(spark, f"{self.raw_root}/_decided_disruptions")
+
     def _disruptions(self, spark: SparkSession, batch: DataFrame, epoch_id: int) -> ingest.IngestReport:
-        new = batch.filter(F.col("feed") == "station_disruptions")
+        responses = batch.filter(F.col("feed") == "station_disruptions")
         carried = tables.existing_ids(spark, self._pending(epoch_id - 1)) if epoch_id > 0 else None
         if carried is not None:
-            new = new.unionByName(carried.select(*new.columns))
-        candidates = new
-        complete = complete_polls(candidates)
-        ready = candidates.join(complete, "batch_id", "left_semi")
-        waiting = candidates.join(complete, "batch_id", "left_anti")
-        report = ingest.ingest_feed(spark, ready, "station_disruptions", self.path("station_disruptions"), self.directory)
-        waiting.write.mode("overwrite").parquet(self._pending(epoch_id))
-        return report
+            responses = responses.unionByName(carried.select(*responses.columns))
+        decided = self._decided(spark)
+        earlier = decided.rows()
+        if earlier is not None:
+            responses = responses.join(earlier.where(F.col("epoch") < epoch_id), "batch_id", "left_anti")
+        closed = decided_polls(responses).withColumn("epoch", F.lit(epoch_id)).persist()
+        try:
+            ready = responses.join(closed, "batch_id", "left_semi")
+            report = ingest.ingest_feed(spark, ready, "station_disruptions", self.path("station_disruptions"), self.directory)
+            responses.join(closed, "batch_id", "left_anti").write.mode("overwrite").parquet(self._pending(epoch_id))
+            decided.append(closed, batch=epoch_id)
+            return report
+        finally:
+            closed.unpersist()
+
+    def polls(self, batch: DataFrame, epoch_id: int, feed: str) -> DataFrame:
+        """The polls of a feed that an ingested micro-batch has decided: ``batch_id`` and the date of their rows."""
+        if feed == "station_disruptions":
+            decided = self._decided(batch.sparkSession).rows()
+            if decided is not None:
+                return decided.where(F.col("epoch") == epoch_id).select("batch_id", PARTITION_COLUMN)
+            batch = batch.where("false")
+        return batch.where(F.col("feed") == feed).groupBy("batch_id").agg(
+            F.min(utc_date("fetched_at")).alias(PARTITION_COLUMN))
 
 
 def start_ingest_stream(spark: SparkSession, landing_path: str, raw_root: str, directory: DataFrame,

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railpulse.operators.marts import MART_LINE_PERFORMANCE_COLUMNS
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
+from railpulse.sources.tables import stored_rows
 from railpulse.streaming.gated import start_gated_refresh
 from railpulse.streaming.ingest import appended_rows, start_ingest_stream
 from railpulse.streaming.performance import start_line_performance_stream
@@ -54,17 +56,15 @@ def stream_line_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, file_stream_path(f"{m.tables_dir}/line_status.parquet"), f"{out}/state", f"{out}/mart", f"{out}/_checkpoint",
         available_now=True,
     ))
-    from railpulse.operators.marts import MART_LINE_PERFORMANCE_COLUMNS
-
-    return spark.read.parquet(f"{out}/mart").select(*MART_LINE_PERFORMANCE_COLUMNS)
+    return stored_rows(spark, f"{out}/mart").select(*MART_LINE_PERFORMANCE_COLUMNS)
 
 
 def stream_gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gated refresh over the landed responses; one report row per micro-batch and feed."""
+    """Gated refresh over the landed responses; one report row per poll."""
     m = Models(spark, tables_dir)
     out = run_dir(spark, "stream-gated")
     _run_twice(lambda: start_gated_refresh(
         spark, file_stream_path(f"{m.tables_dir}/feed_responses.parquet"), out, m.station_directory, f"{out}/_checkpoint",
         available_now=True,
     ))
-    return spark.read.parquet(f"{out}/reports").drop("batch")
+    return spark.read.parquet(f"{out}/reports").drop("batch", "part")

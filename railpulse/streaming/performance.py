@@ -1,9 +1,9 @@
 """The hourly line performance mart kept current from the status stream.
 
-Each micro-batch is aggregated per (line, hour, category) and merged into
-a stored state of partial aggregates, partitioned by UTC date; only the
-dates the batch touches are rewritten, and the mart rows of those dates
-are recomputed from the state. There is no watermark: a row that arrives
+Each micro-batch is aggregated per (line, hour, category) and appended to a
+stored state of partial aggregates, whose runs are merged as they gather. The
+mart rows of the dates that the batch touches are recomputed from the state and
+replaced in one step. There is no watermark: a row that arrives
 days late still lands in its own hour, as a full rebuild would count it.
 Distinct categories survive the merge because the state keeps one row per
 category.
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railpulse import schemas
 from railpulse.functions.measures import DISRUPTION_THRESHOLD
 from railpulse.operators import aggregates, marts, staging
-from railpulse.sources import tables
+from railpulse.sources.runs import NO_DATE, PARTITION_COLUMN, RunTable, date_filter
 
 STATE_KEYS = aggregates.HOURLY_KEYS + ["disruption_category"]
 
@@ -59,44 +59,38 @@ def mart_from_state(state: DataFrame) -> DataFrame:
     return marts.line_performance_from_hourly(hourly)
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingested_date").parquet(path)
+def dates_of(rows: DataFrame) -> set[str]:
+    """The UTC dates of some rows, as ISO text."""
+    return {NO_DATE if r[0] is None else r[0].isoformat() for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+
+
+def replace_mart_dates(mart: RunTable, rows: DataFrame, dates: set[str]) -> None:
+    """Replace the stored mart rows of ``dates`` by those among ``rows``."""
+    if dates:
+        mart.replace_dates(mart.newest(), dates, rows.where(date_filter(dates)))
 
 
 class UpsertHours:
-    """The ``foreachBatch`` body: merge a batch into the state and rewrite the touched dates.
+    """The ``foreachBatch`` body: add a batch to the state and replace the mart rows of the dates it touches.
 
-    The state of the dates that a batch touches is stored under the batch's own
-    number, and built only from earlier batches. A batch that runs again after a
-    failure therefore replaces its own result and counts no row twice.
+    The state remembers the last batch it took in, so a batch that runs again
+    after a failure counts no row twice. A new checkpoint needs a new state folder.
     """
 
     def __init__(self, state_path: str, mart_path: str):
-        self.state_path = state_path.rstrip("/")
+        self.state_path = state_path
         self.mart_path = mart_path
 
-    def _before(self, spark: SparkSession, epoch_id: int, dates: DataFrame) -> DataFrame | None:
-        """The newest earlier state of each of ``dates``."""
-        stored = tables.existing_ids(spark, self.state_path)
-        if stored is None:
-            return None
-        earlier = stored.filter(F.col("epoch") < epoch_id)
-        newest = (earlier.join(dates, F.col("ingested_date").eqNullSafe(F.col("_date")), "left_semi")
-                  .groupBy(F.col("ingested_date").alias("_date")).agg(F.max("epoch").alias("_epoch")))
-        same = F.col("ingested_date").eqNullSafe(F.col("_date")) & (F.col("epoch") == F.col("_epoch"))
-        return earlier.join(newest, same, "left_semi").drop("epoch")
-
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        state = RunTable(spark, self.state_path, merge_state)
         new = partial_state(staging.stg_line_status(batch)).persist()
         try:
-            dates = new.select(F.col("ingested_date").alias("_date")).distinct()
-            before = self._before(spark, epoch_id, dates)
-            # Cut the lineage from the folder about to be written.
-            merged = (new if before is None else merge_state(before.unionByName(new))).checkpoint()
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingested_date").parquet(
-                f"{self.state_path}/epoch={epoch_id}")
-            _overwrite_dates(mart_from_state(merged), self.mart_path)
+            dates = dates_of(new)
+            state.append(new, batch=epoch_id)
+            if dates:
+                touched = merge_state(state.rows().where(date_filter(dates)))
+                replace_mart_dates(RunTable(spark, self.mart_path), mart_from_state(touched), dates)
         finally:
             new.unpersist()
 

@@ -27,7 +27,7 @@ def landed(spark, rows):
 
 
 def directory(spark):
-    return spark.createDataFrame([("940GZZLUKSX", "King's Cross St. Pancras"), ("HUB1", "Hub One")],
+    return spark.createDataFrame([("HUB2", "Hub Two's"), ("HUB1", "Hub One")],
                                  schemas.STATION_DIRECTORY)
 
 
@@ -109,8 +109,8 @@ def test_arrivals_waits_times_and_poll_rejection(spark):
 
 
 def test_disruptions_merge_responses_and_resolve_names(spark):
-    ok = [{"stationAtcoCode": "940GZZLUKSX", "type": "Lift Fault", "affectedStops": [
-        {"atcoCode": "940gzzluksx", "commonName": "Kings X"}, {"atcoCode": "UNKNOWN1", "commonName": "Somewhere"},
+    ok = [{"stationAtcoCode": "HUB2", "type": "Lift Fault", "affectedStops": [
+        {"atcoCode": "hub2", "commonName": "Hub 2"}, {"atcoCode": "UNKNOWN1", "commonName": "Somewhere"},
         {"commonName": "No code"}]},
         {"stationAtcoCode": "NOPE", "affectedStops": []},
         {"stationAtcoCode": "HUB1"}]
@@ -125,7 +125,7 @@ def test_disruptions_merge_responses_and_resolve_names(spark):
     rows = ingest.station_disruption_rows(df, directory(spark)).orderBy("id").collect()
     assert [r.batch_id for r in rows] == [100] * 5
     assert [(r.station_id, r.station_name) for r in rows] == [
-        ("940gzzluksx", "King's Cross St. Pancras"), ("UNKNOWN1", "Somewhere"), ("", "No code"),
+        ("hub2", "Hub Two's"), ("UNKNOWN1", "Somewhere"), ("", "No code"),
         ("NOPE", "Unknown Station"), ("HUB1", "Hub One")]
     assert rows[0].ingested_at == T0.replace(tzinfo=None)
 
@@ -168,7 +168,7 @@ def test_a_gated_refresh_that_runs_twice_reports_each_feed_once(spark, scratch_d
     refresh(batch, 0)
     again = spark.read.parquet(f"{scratch_dir}/reports").collect()
     assert sorted((r.feed, r.rows_appended, r.valid) for r in again) == [
-        ("line_arrivals", 0, False), ("line_status", 0, True), ("station_disruptions", 0, True)]
+        ("line_arrivals", 1, False), ("line_status", 1, True), ("station_disruptions", 5, True)]
     assert spark.table("gated_refresh_test.mart_station_reliability").first().total_disruptions == 5
 
 
@@ -200,3 +200,33 @@ def test_stream_batch_body_keeps_copies_out_on_a_persisted_batch(spark, scratch_
     assert stored.count() == expected.count() == 9
     assert sorted(r.id for r in stored.collect()) == list(range(1, 10))
     batch.unpersist()
+
+
+def test_an_open_disruption_poll_ends_with_its_last_response_or_a_failure(spark, scratch_dir):
+    from railpulse.streaming.ingest import IngestBatches
+
+    stop = [{"stationAtcoCode": "HUB1"}]
+    handler = IngestBatches(f"{scratch_dir}/raw", directory(spark), ("station_disruptions",))
+
+    def step(epoch: int, *rows) -> tuple[int, set]:
+        """Rows appended by a micro-batch, and the polls still open after it."""
+        batch = landed(spark, [("station_disruptions", poll, n, code, stop) for poll, n, code in rows])
+        appended = handler(batch, epoch)["station_disruptions"]
+        waiting = tables.existing_ids(spark, f"{scratch_dir}/raw/_pending_disruptions/epoch={epoch}")
+        return appended, set() if waiting is None else {r.batch_id for r in waiting.collect()}
+
+    assert step(0, (1, 0, 200), (1, 1, 500), (2, 0, 200), (2, 1, 200)) == (0, {2})
+    last = [(2, n, 200) for n in (2, 3, 4)]
+    assert step(1, *last) == (5, set())
+    assert step(1, *last) == (0, set())
+    assert step(2, (1, 0, 200), (2, 1, 200), (3, 0, 404)) == (0, {3})
+
+
+def test_ingest_reports_the_predictions_it_dropped(spark, scratch_dir):
+    def arrival(wait):
+        return {"lineId": "a", "naptanId": "S", "stationName": "S", "timeToStation": wait}
+
+    rows = [("line_arrivals", 1, 0, 200, [arrival(-5), arrival(30), arrival(-1)])] * 2
+    rows += [("line_arrivals", 2, 0, 200, [arrival(-5), {**arrival(3), "lineId": None}])]
+    report = ingest.ingest_feed(spark, landed(spark, rows), "line_arrivals", scratch_dir)
+    assert (report.rows_appended, report.rows_dropped) == (1, 2)

@@ -38,11 +38,17 @@ def test_gated_refresh_keeps_raw_rows_but_skips_marts_when_invalid(spark, scratc
     t0 = dt.datetime(2024, 1, 15, 12, 0, tzinfo=dt.timezone.utc)
     good = [("line_status", 1, 0, t0, 200, _status_body(10))]
     bad = [("line_status", 2, 0, t0 + dt.timedelta(minutes=15), 200, _status_body(30))]
-    handler = GatedRefresh(scratch_dir)
-    handler(spark.createDataFrame(good, schemas.FEED_RESPONSES), 0)
-    handler(spark.createDataFrame(bad, schemas.FEED_RESPONSES), 1)
-    reports = {r.epoch_id: r for r in spark.read.parquet(f"{scratch_dir}/reports").collect()}
-    assert reports[0].valid and reports[0].refreshed
-    assert not reports[1].valid and not reports[1].refreshed and reports[1].rows_appended == 1
-    assert tables.stored_rows(spark, f"{scratch_dir}/raw/line_status").count() == 2
-    assert spark.table("marts.mart_line_performance").count() == 1
+    # A bad poll with a good one in the same micro-batch.
+    both = [("line_status", 3, 0, t0 + dt.timedelta(minutes=30), 200, _status_body(30)),
+            ("line_status", 4, 0, t0 + dt.timedelta(days=1), 200, _status_body(5))]
+    handler = GatedRefresh(scratch_dir, spark.createDataFrame([], schemas.STATION_DIRECTORY))
+    for epoch, rows in enumerate((good, bad, both, both[:0])):
+        handler(spark.createDataFrame(rows, schemas.FEED_RESPONSES), epoch)
+    reports = {r.batch_id: r for r in spark.read.parquet(f"{scratch_dir}/reports").collect()}
+    assert {k: (r.valid, r.refreshed, r.rows_appended) for k, r in reports.items()} == {
+        1: (True, True, 1), 2: (False, False, 1), 3: (False, False, 1), 4: (True, True, 1)}
+    assert tables.stored_rows(spark, f"{scratch_dir}/raw/line_status").count() == 4
+    hours = handler.mart(spark, "mart_line_performance").rows().collect()
+    assert sorted((r.ingested_date.day, r.max_severity) for r in hours) == [(15, 10), (16, 5)]
+    trends = {r.trend_date.day: r.severity_change for r in handler.mart(spark, "mart_disruption_trends").rows().collect()}
+    assert trends == {15: None, 16: Decimal("-5.00")}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import types as T
 
 from railpulse.operators import quality, staging
@@ -88,17 +89,48 @@ def test_quality_suite_reports_every_declared_test(spark, sf001):
 
 
 def test_retention_keeps_the_bound_and_timeless_rows(spark, scratch_dir):
-    import uuid
+    from railpulse.plans import upkeep
+    from railpulse.sources.runs import RunTable
 
-    from railpulse.operators import maintenance
-    from railpulse.sources import tables
-
-    names = tables.create_layers(spark, scratch_dir, suffix=f"_{uuid.uuid4().hex[:6]}")
     bound = NOW - dt.timedelta(days=90)
     rows = [(1, "a", 10, bound), (2, "a", 10, bound - dt.timedelta(seconds=1)), (3, "a", 10, None),
             (4, "a", 10, bound - dt.timedelta(days=3)), (5, "a", 10, NOW)]
-    tables.load_raw_table(spark, status(spark, rows), names["line_status"])
-    counts = maintenance.apply_retention_table(spark, names["line_status"], NOW)
-    assert counts == {"rows_kept": 3, "rows_removed": 2}
-    left = sorted(r.id for r in spark.table(names["line_status"]).collect())
-    assert left == [1, 3, 5]
+    table = RunTable(spark, scratch_dir)
+    table.append(status(spark, rows))
+    assert upkeep.apply_retention(table, NOW) == {"rows_kept": 3, "rows_removed": 2}
+    assert upkeep.apply_retention(table, NOW) == {"rows_kept": 3, "rows_removed": 0}
+    assert sorted(r.id for r in table.rows().collect()) == [1, 3, 5]
+
+
+def test_a_mart_that_fails_its_tests_keeps_its_old_version(spark, scratch_dir):
+    from types import SimpleNamespace
+
+    from railpulse import schemas
+    from railpulse.operators import marts
+
+    def models(severity: int):
+        staged = staging.stg_line_status(status(spark, [(1, "a", severity, NOW)]))
+        stations = staging.stg_station_disruptions(spark.createDataFrame(
+            [(1, "s", "S", None, None, None, None, NOW)], schemas.STATION_DISRUPTIONS))
+        found = {"mart_line_performance": marts.mart_line_performance(staged),
+                 "mart_station_reliability": marts.mart_station_reliability(stations)}
+        return SimpleNamespace(
+            raw_line_status=status(spark, [(1, "a", severity, NOW)]), stg_line_status=staged,
+            mart_line_performance=found["mart_line_performance"], marts=lambda: found,
+            staged=lambda: {"stg_line_status": staged, "stg_station_disruptions": stations})
+
+    def publish(severity: int):
+        report = refresh.publish_tested_marts(spark, models(severity), scratch_dir, "tested_marts")
+        return [tuple(r) for r in report.orderBy("mart").collect()]
+
+    good = ("mart_station_reliability", 1, 0, True)
+    assert publish(30) == [("mart_line_performance", 1, 2, False), good]
+    assert not spark.catalog.tableExists("tested_marts.mart_line_performance")
+    assert publish(10) == [("mart_line_performance", 1, 0, True), good]
+    assert publish(30)[0][3] is False
+    assert spark.table("tested_marts.mart_line_performance").first().max_severity == 10
+    refresh.line_status_refresh(spark, models(9), scratch_dir)
+    with pytest.raises(quality.DataTestFailure):
+        refresh.line_status_refresh(spark, models(30), scratch_dir)
+    assert spark.table("marts.mart_line_performance").first().max_severity == 9
+    assert spark.table("stg_line_status").first().status_severity == 30

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-import uuid
 
 from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.operators import maintenance, marts, staging
-from railpulse.plans import queries
+from railpulse.plans import queries, upkeep
 from railpulse.sources import tables
+from railpulse.sources.runs import RunTable
 from railpulse.streaming.performance import UpsertHours
 
 T0 = dt.datetime(2025, 10, 1, 12, tzinfo=dt.timezone.utc)
@@ -26,8 +25,8 @@ def status_rows(spark, rows: list[tuple[int, str, int, dt.datetime | None]]):
 def test_rows_of_an_unfinished_run_are_written_again(spark, scratch_dir):
     polls = status_rows(spark, [(1, "a", 10, T0), (2, "b", 5, T0)]).withColumn("batch_id", F.lit(7))
     path = f"{scratch_dir}/t"
-    run, _ = tables.write_run(spark, polls.where("id = 1"), path)
-    os.rename(f"{run.removeprefix('file:')}/_SUCCESS", f"{scratch_dir}/unfinished")
+    # A run that was written but never became part of a version.
+    assert RunTable(spark, path).write(polls.where("id = 1"))[1] == 1
     assert tables.stored_rows(spark, path) is None
     assert tables.append_raw(spark, polls, path) == 2 and tables.append_raw(spark, polls, path) == 0
     assert sorted(r.id for r in tables.stored_rows(spark, path).collect()) == [1, 2]
@@ -39,20 +38,20 @@ def test_a_batch_that_runs_twice_counts_once(spark, scratch_dir):
     upsert = UpsertHours(f"{scratch_dir}/state", f"{scratch_dir}/mart")
     for epoch, batch in ((0, first), (0, first), (1, second), (1, second)):
         upsert(batch, epoch)
-    stored = spark.read.parquet(f"{scratch_dir}/mart").select(*marts.MART_LINE_PERFORMANCE_COLUMNS)
+    stored = tables.stored_rows(spark, f"{scratch_dir}/mart").select(*marts.MART_LINE_PERFORMANCE_COLUMNS)
     rebuilt = marts.mart_line_performance(staging.stg_line_status(first.unionAll(second)))
     assert sorted(map(str, stored.collect())) == sorted(map(str, rebuilt.select(stored.columns).collect()))
 
 
 def test_expired_rows_stay_away_after_the_next_load(spark, scratch_dir):
-    names = tables.create_layers(spark, scratch_dir, f"_{uuid.uuid4().hex[:8]}")
+    table = RunTable(spark, scratch_dir)
     ages = [0, 89, 90, 91, 100]
     rows = [(n, "a", 10, T0 - dt.timedelta(days=age)) for n, age in enumerate(ages)]
     rows += [(8, "a", 10, T0 - dt.timedelta(days=90, hours=1)), (9, "a", 10, None)]
-    assert tables.load_raw_table(spark, status_rows(spark, rows), names["line_status"]) == 7
-    assert maintenance.apply_retention_table(spark, names["line_status"], T0) == {"rows_kept": 4, "rows_removed": 3}
-    assert tables.load_raw_table(spark, status_rows(spark, [(20, "b", 1, T0)]), names["line_status"]) == 1
-    assert sorted(r.id for r in spark.table(names["line_status"]).collect()) == [0, 1, 2, 9, 20]
+    assert table.append(status_rows(spark, rows))[1] == 7
+    assert upkeep.apply_retention(table, T0) == {"rows_kept": 4, "rows_removed": 3}
+    assert table.append(status_rows(spark, [(20, "b", 1, T0)]))[1] == 1
+    assert sorted(r.id for r in table.rows().collect()) == [0, 1, 2, 9, 20]
 
 
 def test_late_rows_without_a_time_equal_a_full_rebuild(spark, scratch_dir):

@@ -39,7 +39,7 @@ def test_line_performance_stream_equals_full_rebuild(spark, sf001, scratch_dir):
                 os.link(os.path.join(p, f), os.path.join(src, f"{os.path.basename(p)}-{f}"))
         run(start_line_performance_stream(spark, src, state, mart, ck, available_now=True))
     run(start_line_performance_stream(spark, src, state, mart, ck, available_now=True))
-    streamed = spark.read.parquet(mart).select(*marts.MART_LINE_PERFORMANCE_COLUMNS)
+    streamed = tables.stored_rows(spark, mart).select(*marts.MART_LINE_PERFORMANCE_COLUMNS)
     batch = m.mart_line_performance
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
