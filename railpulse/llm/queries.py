@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm import (
-    decontamination, fingerprints, html_text, jaccard_join, line_runs, mixing, token_counts, token_records, toxicity,
-    url_filters)
+    decontamination, fingerprints, html_text, jaccard_join, line_runs, mixing, packing, source_terms, token_counts,
+    token_records, toxicity, url_filters, whitening)
 from railpulse.llm.tokens import vocabulary_path
 from railpulse.session import run_dir
 
@@ -85,3 +85,26 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Similarity digests of all documents, and how alike edited and different texts come out."""
     return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word frequencies of each source lie from those of the others, and its most typical words."""
+    return source_terms.audit_sources(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on uncorrelated components of unit variance, one row for each vector and component."""
+    vectors = _table(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(vectors)
+    n, explained, error = (fitted.rows, fitted.explained.tolist(), fitted.identity_error) if fitted else (0, [], 0.0)
+    shares = F.array(*map(F.lit, explained)) if explained else F.array().cast("array<double>")
+    components = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return components.select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "place").alias("explained"), F.lit(error).cast("double").alias("identity_error"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2,048 tokens."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
