@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from functools import lru_cache
 from itertools import groupby
@@ -23,7 +24,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 40
 
 
@@ -71,14 +72,14 @@ class WordIds(dict):
 
     def __init__(self, model, dtype: np.dtype, earlier: dict[str, bytes]):
         super().__init__()
-        self._model, self._dtype, self.earlier = model, dtype, earlier
+        self._tokenize, self._kind, self.earlier = model.tokenize, dtype.char, earlier
         self._characters = byte_characters()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
-            tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._characters))
-            ids = np.array([token.id for token in tokens], dtype=self._dtype).tobytes()
+            tokens = self._tokenize(word.encode().decode("latin-1").translate(self._characters))
+            ids = struct.pack(f"<{len(tokens)}{self._kind}", *[token.id for token in tokens])
         if len(word) <= LONGEST_CACHED:
             self[word] = ids
         return ids
