@@ -12,20 +12,23 @@ left out beforehand. Others are suspected by the words of their class, id and
 role (adverts, reader comments): they have no say in where the article is, and
 stay out unless they lie inside it and their own text reads like the article's,
 as in a section named "related-work". The body as a whole is no such article.
+Adverts, notices and reader comments stay out in any case.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Possessive repeats and no "<" outside quotes: a tag that never closes ends the attempt at the next "<".
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
 NAMING = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,23 +44,28 @@ NOISE = frozenset(
     "notice alert newsletter subscribe subscription sidebar widget menu nav navbar navigation breadcrumb breadcrumbs "
     "header masthead footer comment comments disqus replies share sharing social related recommended popup modal overlay "
     "login signup search contentinfo complementary".split())
+# Of these, the ones whose name settles it, however much they read like an article.
+SURE_NOISE = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored banner cookie cookies consent notice newsletter "
+    "comment comments disqus replies".split())
+P_ONLY = frozenset(["p"])
 CLOSED_BY = {
-    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr", "td", "th"]),
-    "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "option": frozenset(["option"]),
+    "li": frozenset("li p".split()), "dt": frozenset("dt dd p".split()), "dd": frozenset("dt dd p".split()),
+    "tr": frozenset("tr td th p".split()), "td": frozenset("td th p".split()), "th": frozenset("td th p".split()),
 }
-HOLDS = {"li": frozenset(["ul", "ol"]), "dt": frozenset(["dl"]), "dd": frozenset(["dl"]), "tr": frozenset(["table"]),
-         "td": frozenset(["table", "tr"]), "th": frozenset(["table", "tr"])}
 
 
 class _Page:
     """Elements in page order: parent, tag, whether left out, whether suspected by its own name, and whether in such a one.
 
-    Also the pieces of text with the element that holds each.
+    Also the pieces of text with the element that holds each. ``open`` counts the open elements by tag and
+    ``blocks`` has the places of open block elements, so that broken pages take no longer than others.
     """
 
     def __init__(self, html: str):
         self.parent, self.tag, self.out = [0], ["html"], [False]
-        self.named, self.suspect = [False], [False]
+        self.named, self.sure, self.suspect = [False], [False], [False]
+        self.open, self.blocks = Counter(), []
         self.pieces: list[tuple[int, str | None]] = []
         stack, at, size = [0], 0, len(html)
         while at < size:
@@ -80,44 +88,53 @@ class _Page:
                 continue
             self._open(stack, tag, token[3])
 
+    def _cut(self, stack: list[int], depth: int) -> None:
+        """Close all elements from this place in the stack on."""
+        self.open.subtract(self.tag[i] for i in stack[depth:])
+        del stack[depth:]
+        while self.blocks and self.blocks[-1] >= depth:
+            self.blocks.pop()
+
     def _close(self, stack: list[int], tag: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if self.tag[stack[depth]] == tag:
-                if tag not in INLINE:
-                    self.pieces.append((stack[depth], None))
-                del stack[depth:]
-                return
+        if self.open[tag] > 0:
+            depth = len(stack) - 1
+            while self.tag[stack[depth]] != tag:
+                depth -= 1
+            if tag not in INLINE:
+                self.pieces.append((stack[depth], None))
+            self._cut(stack, depth)
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         if tag not in INLINE:
-            for depth in range(len(stack) - 1, 0, -1):
-                open_tag = self.tag[stack[depth]]
-                if open_tag == "p" or open_tag in CLOSED_BY.get(tag, ()):
-                    del stack[depth:]
-                elif open_tag not in INLINE or open_tag in HOLDS.get(tag, ()):
-                    break
+            while self.blocks and self.tag[stack[self.blocks[-1]]] in CLOSED_BY.get(tag, P_ONLY):
+                self._cut(stack, self.blocks[-1])
             self.pieces.append((stack[-1], None))
         if tag in VOID:
             return
         above = stack[-1]
         self.parent.append(above)
         self.tag.append(tag)
-        self.out.append(self.out[above] or self._left_out(stack, tag, attributes))
-        self.named.append(self._noise_name(stack, tag, attributes))
+        self.out.append(self.out[above] or self._left_out(tag, attributes))
+        name = self._noise_name(tag, attributes)
+        self.named.append(bool(name))
+        self.sure.append(not name.isdisjoint(SURE_NOISE))
         self.suspect.append(self.suspect[above] or self.named[-1])
         if not attributes.rstrip().endswith("/"):
+            if tag not in INLINE:
+                self.blocks.append(len(stack))
+            self.open[tag] += 1
             stack.append(len(self.tag) - 1)
 
-    def _left_out(self, stack: list[int], tag: str, attributes: str) -> bool:
-        if tag in LEFT_OUT or tag == "header" and not any(self.tag[i] == "article" for i in stack):
+    def _left_out(self, tag: str, attributes: str) -> bool:
+        if tag in LEFT_OUT or tag == "header" and not self.open["article"]:
             return True
         return bool(attributes) and tag not in KEPT and HIDDEN.search(attributes) is not None
 
-    def _noise_name(self, stack: list[int], tag: str, attributes: str) -> bool:
-        if not attributes or tag in KEPT or tag in INLINE and any(self.tag[i] in PARAGRAPHS for i in stack):
-            return False
-        words = {w for m in NAMING.findall(attributes) for w in re.findall(r"[a-z]+", "".join(m).lower())}
-        return not words.isdisjoint(NOISE)
+    def _noise_name(self, tag: str, attributes: str) -> set[str]:
+        """The words in an element's class, id and role that mark noise."""
+        if not attributes or tag in KEPT or tag in INLINE and any(self.open[paragraph] for paragraph in PARAGRAPHS):
+            return set()
+        return {w for m in NAMING.findall(attributes) for w in re.findall(r"[a-z]+", "".join(m).lower())} & NOISE
 
 
 def _content(page: _Page) -> int:
@@ -165,7 +182,7 @@ def _content(page: _Page) -> int:
     articles = [i for i in path if page.tag[i] == "article"]
     top = articles[-1] if articles else _around_parts(page, path, core, densities, threshold, chars, link_chars)
     for i in range(1, count):
-        noise = page.named[i] and (page.tag[top] in ("html", "body") or 2 * link_chars[i] > chars[i]
+        noise = page.sure[i] or page.named[i] and (page.tag[top] in ("html", "body") or 2 * link_chars[i] > chars[i]
                                    or page.tag[i] not in INLINE and density(i) < threshold)
         page.out[i] = page.out[i] or i > top and (noise or page.out[page.parent[i]])
     return top

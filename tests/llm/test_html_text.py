@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import re
+import time
+from html import unescape
+
 import pytest
 
 from railpulse.llm.html_text import extract_text, main_text
@@ -53,6 +57,34 @@ def test_article_keeps_captions_and_sections_with_misleading_names():
         assert main_text(f"<body><{tag}>{kept}{noise}</{tag}><div class=comments><p>{words}</p></div></body>") == expected
 
 
+def test_comments_adverts_and_notices_inside_the_article_go_at_every_length():
+    for length in (5, 60, 600):
+        noise = "".join(f"<{tag} class='{name}'><p>{'some more words ' * length}</p></{tag}>"
+                        for tag, name in (("div", "comment"), ("section", "reader-comments"), ("div", "ad slot"), ("div", "cookie-notice")))
+        for tag in ("article", "div"):
+            html = f"<body><{tag}>{'<p>' + 'What the story says. ' * 15 + '</p>'}{noise}<p>The end.</p></{tag}></body>"
+            assert main_text(html) == ("What the story says. " * 15 + "The end.")
+
+
+@pytest.mark.parametrize("part", [
+    "<a", "<a ", "<!", "<a x='", '<a x="y', "<b>", "</x>", "<div></x>", "<b><br>", "<p><b>", "<a <b x=\"'", "&amp", "<script", "<!--", "<a b='c' "])
+def test_broken_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    main_text("<article><p>Text" + part * (300_000 // len(part)))
+    main_text("<b>" * 50_000 + part * (150_000 // len(part)))
+    assert time.process_time() - started < 4
+
+
+def test_simple_pages_match_a_plain_rule():
+    """On made-up pages with one article element its text is what remains without tags."""
+    for n in range(1, 30):
+        blocks = [f"<{tag}>{'Word &lt;%d&gt; and <i>more</i> of it. ' % k * n}</{tag}>" for k, tag in enumerate(["h1", "p", "li", "p", "blockquote"])]
+        article = "\n".join(blocks)
+        html = f"<html><body><nav><a href=x>Menu</a></nav><article>{article}</article><footer>Imprint</footer></body></html>"
+        plain = re.sub(r"<[^>]*>", lambda tag: "" if tag[0] in ("<i>", "</i>") else " ", article)
+        assert main_text(html) == " ".join(unescape(plain).split())
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (None, None, None), (2, "v", "<p>x"), (2, "v", "<p>x")],
                                   "page_id long, url string, html string").selectExpr("*", "1 as text")
