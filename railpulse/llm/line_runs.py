@@ -100,12 +100,16 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
         .withColumn("new", F.when(F.col("line") <= stop, 0).otherwise(1))
         .withColumn("stretch", F.sum("new").over(by_line))
         .groupBy("doc", "part", "stretch").agg(F.min("line").alias("start"), F.max("stop").alias("stop"))
-        .groupBy("doc", "part").agg(F.collect_list(F.struct("start", "stop")).alias("removed"),
+        .groupBy("doc", "part").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"),
                                     F.sum(F.col("stop") - F.col("start")).alias("removed_lines"),
                                     F.max(F.col("stop") - F.col("start")).alias("longest_run")))
-    kept = F.filter(with_words, lambda line, n: ~F.exists("removed", lambda s: (n >= s["start"]) & (n < s["stop"])))
-    return keyed.join(stretches, ["doc", "part"], "left").select(
+    # What lies between two stretches, before the first and after the last one, stays.
+    between = F.transform(F.sequence(F.lit(0), F.size("removed")), lambda k: F.struct(
+        F.coalesce(F.get("removed", k - 1)["stop"], F.lit(0)).alias("start"),
+        F.coalesce(F.get("removed", k)["start"], F.size("lines")).alias("stop")))
+    kept = F.flatten(F.transform(between, lambda s: F.slice("lines", s["start"] + 1, s["stop"] - s["start"])))
+    return keyed.join(stretches, ["doc", "part"], "left").withColumn("lines", with_words).select(
         "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(with_words), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"),
         F.coalesce("longest_run", F.lit(0)).alias("longest_run"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from railpulse.llm.line_runs import drop_repeated_lines
 
@@ -40,6 +41,18 @@ def test_runs_match_all_runs(spark):
     assert {r["doc_id"]: r["longest_run"] for r in found}[102] == 30
 
 
+def test_many_removed_stretches_take_time_in_proportion(spark):
+    def seconds(lines: int) -> float:
+        text = "\n".join(f"only line {i} of this text\nthe same five words again" for i in range(lines))
+        started = time.monotonic()
+        row = drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert row["removed_lines"] == lines - 1 and row["text"].endswith(f"only line {lines - 1} of this text")
+        return time.monotonic() - started
+
+    seconds(100)
+    assert seconds(60_000) < 20 + 10 * seconds(6_000)
+
+
 def test_odd_rows(odd_docs, no_docs, odd_rows):
     found = drop_repeated_lines(odd_docs).collect()
     assert len(found) == len(odd_rows)
