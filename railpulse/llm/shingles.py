@@ -54,6 +54,21 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = last
 
 
+def _pieces(inside: np.ndarray, cut: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``SLICE_BYTES`` that end between words."""
+    first, size = 0, len(inside)
+    while first < size:
+        last = first + SLICE_BYTES
+        while last < size:
+            gaps = np.flatnonzero(~inside[last:last + SLICE_BYTES] | cut[last:last + SLICE_BYTES][:size - last])
+            if len(gaps):
+                last += int(gaps[0])
+                break
+            last += SLICE_BYTES
+        yield first, min(last, size)
+        first = last
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the row that holds it."""
     if not len(data):
@@ -65,11 +80,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     after = np.concatenate((inside[1:], [False]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    bits = max(22, int(len(data)).bit_length())
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(
-        _BYTE[_LOWER[data]] * _powers(bits, False)[:len(data)], dtype=np.uint64)))
-    hashes = mix((total[ends] - total[starts]) * _powers(bits, True)[starts])
-    return hashes, np.searchsorted(offsets, starts, side="right") - 1
+    hashes, done = [], 0
+    for first, last in _pieces(inside, cut):
+        own = slice(done, int(np.searchsorted(starts, last)))
+        done = own.stop
+        bits = max(22, int(last - first).bit_length())
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(
+            _BYTE[_LOWER[data[first:last]]] * _powers(bits, False)[:last - first], dtype=np.uint64)))
+        hashes.append((total[ends[own] - first] - total[starts[own] - first]) * _powers(bits, True)[starts[own] - first])
+    return mix(np.concatenate(hashes)), np.searchsorted(offsets, starts, side="right") - 1
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:

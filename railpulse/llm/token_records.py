@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.llm.storage import open_store
 from railpulse.llm.tokens import piece_encoder
 
 END_ID = 2
@@ -60,12 +61,6 @@ def read_record(stream) -> bytes:
     return payload
 
 
-def _store(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:"):
-        folder = "/" + folder[5:].lstrip("/")
-    return FileSystem.from_uri(folder)
-
-
 def write_token_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Encode every whole text into record files under ``folder`` and return the stored index.
 
@@ -79,7 +74,7 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: str, end_id: i
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.bin"
-        store, base = _store(folder)
+        store, base = open_store(folder)
         try:
             for batch in batches:
                 if not batch.num_rows:
@@ -119,7 +114,7 @@ def read_token_records(index: DataFrame, folder: str, vocabulary: str) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = piece_encoder(vocabulary).dtype
-        store, base = _store(folder)
+        store, base = open_store(folder)
         name, stream = None, None
         for batch in batches:
             counts, sums = [], []
@@ -148,6 +143,6 @@ def read_token_records(index: DataFrame, folder: str, vocabulary: str) -> DataFr
 
 def record_files(folder: str) -> list[str]:
     """The names of the record files under ``folder``."""
-    store, base = _store(folder)
+    store, base = open_store(folder)
     found = store.get_file_info(FileSelector(f"{base}/records", allow_not_found=True))
     return sorted(x.base_name for x in found if x.type == FileType.File)
