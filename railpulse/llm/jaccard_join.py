@@ -48,7 +48,7 @@ def set_number(shingles: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: its id, the size and number of its set, and its keys."""
+    """Per document: its id, the hash of its text, the size and number of its set, and its keys."""
     for batch in batches:
         sizes, numbers, keys = [], [], []
         for _, data, offsets in text_slices(batch.column(1)):
@@ -70,8 +70,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.concatenate(keys).astype(np.int64).ravel() if keys else np.zeros(0, np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, KEYS), pa.int32()), pa.array(flat))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()), lists],
-            names=["doc_id", "n_shingles", "node", "keys"])
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()), lists],
+            names=["doc_id", "text_hash", "n_shingles", "node", "keys"])
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,14 +196,20 @@ def _link_bin(table: pa.Table, percent: int) -> pa.Table:
 def one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of linked ones: the one with the smallest ``doc_id``.
 
-    Of rows that repeat this id one stays. Rows without a ``doc_id`` all stay, as
-    nothing can name them.
+    Different texts may share an id; rows that repeat both are one document and
+    one of them stays. Rows without a ``doc_id`` all stay, as nothing can name
+    them.
     """
-    groups = similar_documents(docs, percent).where("doc_id = component_id")
-    leaders = groups.groupBy(F.col("doc_id").alias("leader")).agg((F.count(F.lit(1)) > 1).alias("repeated"))
-    named = docs.select(F.struct("*").alias("row")).join(leaders, F.col("row.doc_id") == F.col("leader"))
+    grouped = _grouped(docs, percent).where("doc_id is not null")
+    without_words = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash")).alias("alone")
+    kept = (grouped.groupBy("group", without_words, "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("group", "alone").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias("first"))
+            .select(F.col("first.doc_id").alias("leader"), F.col("first.text_hash").alias("leading"),
+                    (F.col("first.rows") > 1).alias("repeated")))
+    named = docs.select(F.struct("*").alias("row")).join(
+        kept, (F.col("row.doc_id") == F.col("leader")) & F.xxhash64("row.text").eqNullSafe(F.col("leading")))
     once = named.where("not repeated").select("row.*")
-    first = named.where("repeated").dropDuplicates(["leader"]).select("row.*")
+    first = named.where("repeated").dropDuplicates(["leader", "leading"]).select("row.*")
     return once.unionAll(first).unionAll(docs.where("doc_id is null"))
 
 
@@ -219,10 +225,19 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     null ``component_id`` if no linked document has an id. Further columns are
     ignored.
     """
+    named = _grouped(docs, percent)
+    smallest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    alone = F.col("n_shingles") == 0
+    return (named.join(smallest, "group", "left")
+            .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``group`` of every document; linked ones have the same group."""
     spark = docs.sparkSession
     folder = run_dir(spark, "similar-documents")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, node long, keys array<long>"
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    schema = "doc_id long, text_hash long, n_shingles long, node long, keys array<long>"
     texts.mapInArrow(_describe, schema).write.parquet(f"{folder}/documents")
     described = spark.read.schema(schema).parquet(f"{folder}/documents")
 
@@ -236,12 +251,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = spark.read.parquet(f"{folder}/members")
 
     linked = _link_blocks(texts, members, described.select("node", "keys"), folder, percent)
-    named = (described.select("doc_id", "n_shingles", "node").join(linked, "node", "left")
-             .withColumn("group", F.coalesce("component", "node")))
-    smallest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    alone = F.col("n_shingles") == 0
-    return (named.join(smallest, "group", "left")
-            .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
+    return (described.select("doc_id", "text_hash", "n_shingles", "node").join(linked, "node", "left")
+            .withColumn("group", F.coalesce("component", "node")).drop("node", "component"))
 
 
 def _link_blocks(texts: DataFrame, members: DataFrame, keys: DataFrame, folder: str, percent: int) -> DataFrame:

@@ -23,8 +23,6 @@ from railpulse.llm.automaton import EXACT, NEAR, OTHER, SEPARATOR, Automaton, bu
 from railpulse.session import run_dir
 
 TRAINING_ROWS = 12_000
-LEXICON_SIZE = 400
-CANDIDATES = 100_000
 STEM_LETTERS = (4, 12)
 LEAST_SHARE = 0.015
 LEAST_LIFT = 20.0
@@ -157,11 +155,12 @@ def least_support(toxic_texts: int) -> int:
 
 
 def choose_lexicon(toxic: dict[str, int], other: dict[str, int], toxic_texts: int, other_texts: int,
-                   size: int = LEXICON_SIZE) -> tuple[list[str], list[str]]:
+                   size: int | None = None) -> tuple[list[str], list[str]]:
     """Words and stems told by how many toxic and other texts have each term.
 
     The shortest stem that is rare enough in other texts stands for all longer
-    ones, unless nearly all its texts have one and the same word.
+    ones, unless nearly all its texts have one and the same word. With ``size``
+    only so many are kept, the most frequent ones.
     """
     lift = {t: (n / toxic_texts) / ((other.get(t, 0) + 0.5) / max(1, other_texts)) for t, n in toxic.items()}
     telling = {t for t, n in toxic.items() if n >= least_support(toxic_texts) and lift[t] >= LEAST_LIFT}
@@ -212,13 +211,16 @@ def _count_terms(sample: DataFrame, only: Iterable[str] | None, least: int) -> d
             [pa.array(list(counted), pa.string()), pa.array(list(counted.values()), pa.int64())], names=["term", "n"])
 
     counts = sample.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(CANDIDATES)
-    return {r["term"]: r["n"] for r in top.collect()}
+    # At most as many as the bounded sample of labelled texts has.
+    return {r["term"]: r["n"] for r in counts.where(F.col("n") >= least).collect()}
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
+                   lexicon_size: int | None = None) -> ToxicityModel:
     """Learn from at most ``rows`` labelled documents, the first in an order that mixes them.
 
+    The lexicon has all words and stems that tell toxic texts, or the ``lexicon_size`` most frequent ones.
+
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null: ignored). Equal texts
     are learned once. Without a toxic or without another text nothing can be
     learned: the lexicon is empty and every score the share of toxic texts, or 0
@@ -239,7 +241,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     if toxic_texts and other_texts:
         in_toxic = _count_terms(toxic, None, least_support(toxic_texts))
         in_other = _count_terms(other, in_toxic, 1)
-        words, stems = choose_lexicon(in_toxic, in_other, toxic_texts, other_texts)
+        words, stems = choose_lexicon(in_toxic, in_other, toxic_texts, other_texts, lexicon_size)
     automaton = build(words, stems)
     if not toxic_texts + other_texts:
         return ToxicityModel((), (), automaton, np.array([0.0] * 5 + [-np.inf]))

@@ -51,17 +51,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: Sequence[str] | None =
     rows = pages.select(
         F.struct(*(F.col(f"`{c}`") for c in (keep or pages.columns))).alias("page"),
         url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    expression = F.concat("host", "path")
+    expression, labels = F.concat("host", "path"), F.split("host", r"\.")
     listed = (
         rules.where("host is not null and path is not null")
         .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
         .select(F.sha2(expression, 256).alias("listed"), expression.alias("rule"), "verdict",
-                F.length("host").alias("host_length"), F.length("path").alias("path_length")))
-    # Path starts are cut at the lengths that rules have; an expression can't be longer than the longest rule.
-    lengths = listed.agg(F.array_sort(F.collect_set("path_length")).alias("lengths"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size("labels")),
-                           lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
+                F.length("host").alias("host_length"), F.length("path").alias("path_length"), F.size(labels).alias("host_labels")))
+    # Path starts are cut at the lengths that rules have, and host suffixes have no more labels than the longest rule's.
+    lengths = listed.agg(F.array_sort(F.collect_set("path_length")).alias("lengths"), F.max("host_labels").alias("most_labels"))
+    suffixes = F.transform(
+        F.sequence(F.greatest(F.lit(1), F.size("labels") - F.coalesce("most_labels", F.lit(0)) + 1), F.size("labels")),
+        lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
     urls = rows.where("host <> ''").select("host", "path").distinct().withColumn("labels", labels)
     expanded = (
         urls.crossJoin(F.broadcast(lengths))

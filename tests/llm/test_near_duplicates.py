@@ -101,6 +101,14 @@ def test_no_task_holds_a_whole_group_of_texts_with_a_shared_passage(spark, monke
     assert len(set(plain)) == 280
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    first, second, third = (made_up_text(n, 50) for n in (1, 2, 3))
+    rows = [(1, first), (1, second), (1, first), (2, second), (3, third), (4, third), (5, ""), (5, None), (5, "")]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(
+        [(1, first), (1, second), (3, third), (5, ""), (5, None)], "doc_id long, text string").collect()))
+
+
 def test_odd_rows_and_one_of_each_group(odd_docs, no_docs):
     found = jaccard_join.similar_documents(odd_docs).collect()
     assert len(found) == odd_docs.count()

@@ -29,3 +29,9 @@ def test_no_pages_no_rules(spark):
     assert judge_urls(pages.where("false"), rules).count() == 0
     assert [r["verdict"] for r in judge_urls(pages, rules.where("false")).collect()] == ["allow"]
     assert [r["rule"] for r in judge_urls(pages, rules.unionAll(rules)).collect()] == ["com/"]
+
+
+def test_hosts_with_very_many_labels(spark):
+    url = f"http://{'a.' * 50_000}www.example.com/en/x"
+    row = judge_urls(spark.createDataFrame([(url,)], "url string"), rule_table(spark)).first()
+    assert (row["rule"], row["verdict"]) == ("www.example.com/en/", "allow")
