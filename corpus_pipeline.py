@@ -41,8 +41,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The index of the token record files written from all documents."""
-    return token_records.write_token_records(docs, run_dir(spark, "training-tokens"), vocabulary_path())
+    """The index of the token record files written from all documents, with the full path of each file."""
+    folder = run_dir(spark, "training-tokens")
+    index = token_records.write_token_records(docs, folder, vocabulary_path())
+    return index.withColumn("file", F.concat(F.lit(f"{folder}/records/"), "file"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
