@@ -24,8 +24,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 40
+PLACES = (1 << 22) - 1
 
 
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -73,15 +74,18 @@ class WordIds(dict):
     def __init__(self, model, dtype: np.dtype, earlier: dict[str, bytes]):
         super().__init__()
         self._tokenize, self._kind, self.earlier = model.tokenize, dtype.char, earlier
-        self._characters = byte_characters()
+        self._characters, self._seen = byte_characters(), bytearray(PLACES + 1)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
             tokens = self._tokenize(word.encode().decode("latin-1").translate(self._characters))
             ids = struct.pack(f"<{len(tokens)}{self._kind}", *[token.id for token in tokens])
-        if len(word) <= LONGEST_CACHED:
+        # Most new words never come back, so a word is kept when it is seen again.
+        place = hash(word) & PLACES
+        if self._seen[place] and len(word) <= LONGEST_CACHED:
             self[word] = ids
+        self._seen[place] = 1
         return ids
 
 
