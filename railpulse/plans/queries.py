@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
-from railpulse.operators import aggregates, maintenance, marts, quality, reports, service, staging, windows
+from railpulse.operators import aggregates, history, maintenance, marts, quality, reports, service, staging, windows
 from railpulse.plans import dashboard, ingest, refresh, schedule, upkeep
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
@@ -219,6 +219,30 @@ def line_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.line_anomalies(_m(spark, tables_dir).raw_line_status)
 
 
+def missed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled polls that left no rows, in each raw table."""
+    raw = _m(spark, tables_dir).raw()
+    return reduce(DataFrame.unionAll, [
+        history.missed_polls(raw[name], minutes).select(F.lit(name).alias("table_name"), "first_missed", "last_missed", "missed_polls")
+        for name, minutes in (("line_status", 15), ("line_arrivals", 15), ("station_disruptions", 30))])
+
+
+def line_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged status for each line."""
+    return history.line_status_history(_m(spark, tables_dir).raw_line_status)
+
+
+def waits_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long passengers wait for the next service under each status of its line."""
+    m = _m(spark, tables_dir)
+    return history.waits_by_status(m.raw_line_arrivals, m.raw_line_status)
+
+
+def service_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly services are spaced at each station, and the extra wait that uneven gaps cause."""
+    return history.service_regularity(_m(spark, tables_dir).raw_line_arrivals)
+
+
 def network_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     return reports.network_kpis(m.latest_per_line, m.raw_line_status, m.mart_station_reliability)

@@ -1,20 +1,13 @@
 WITH stg AS (
     SELECT
-        id,
         lower(trim(station_id, ' ')) AS station_id,
         coalesce(station_name, 'Unknown Station') AS station_name,
-        coalesce(disruption_type, 'Unknown') AS disruption_type,
-        coalesce(category, 'General') AS category,
-        coalesce(description, '') AS description,
-        ingested_at AS _loaded_at,
-        CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS disruption_date,
-        date_trunc('hour', ingested_at AT TIME ZONE 'UTC') AS disruption_hour
+        CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS disruption_date
     FROM station_disruptions
     WHERE station_id IS NOT NULL
 ),
 daily AS (
-    SELECT station_id, station_name, disruption_date, count(*) AS daily_disruptions,
-        count(DISTINCT disruption_type) AS disruption_types, count(DISTINCT category) AS categories
+    SELECT station_id, station_name, disruption_date, count(*) AS daily_disruptions
     FROM stg GROUP BY station_id, station_name, disruption_date
 ),
 totals AS (

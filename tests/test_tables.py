@@ -31,7 +31,7 @@ def test_views_resolve_by_name(spark, sf001):
 
 def test_jdbc_round_trip_keeps_text(spark):
     # Names made up for the test, with an apostrophe and accents.
-    df = spark.createDataFrame([("a", "King's Cross", 3), ("b", "Gare du Nord é ü", 1), ("c", "Plain", 7)],
+    df = spark.createDataFrame([("a", "St. Example's", 3), ("b", "Musterstraße é ü", 1), ("c", "Plain", 7)],
                                "station_id string, station_name string, total_disruptions bigint")
     url = "jdbc:derby:memory:railpulse_case;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -40,6 +40,27 @@ def test_jdbc_round_trip_keeps_text(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_jdbc_ranges_are_even_on_skewed_columns(spark, sf001):
+    stations = Models(spark, sf001).mart_station_reliability.cache()
+    parts = [stations.where(r).count() for r in jdbc.even_ranges(stations, "total_disruptions", 4)]
+    assert sum(parts) == stations.count() and max(parts) <= 2 * sum(parts) / 4
+    assert jdbc.even_ranges(stations.where("false"), "total_disruptions", 4) == ["1 = 1"]
+
+
+def test_status_as_of_takes_all_entries_of_the_newest_snapshot(spark):
+    from railpulse.operators import reports
+    from railpulse.schemas import LINE_STATUS
+
+    t = [dt.datetime(2025, 10, 1, hour, tzinfo=dt.timezone.utc) for hour in range(5)]
+    # Made-up snapshots: line a has two entries at t2, and a retry appended them again under new ids.
+    rows = [(1, "a", 10, t[1]), (2, "a", 5, t[2]), (3, "a", 9, t[2]), (4, " A", 5, t[2]), (5, "a", 9, t[2]), (6, "a", 1, t[4]),
+            (7, "b", 10, t[0]), (8, "b", 6, None), (9, "c", 4, t[4])]
+    raw = spark.createDataFrame([(i, line, line, s, None, None, None, None, at) for i, line, s, at in rows], LINE_STATUS)
+    stg = staging.stg_line_status(raw)
+    for instant, ids in ((t[3], {2, 3, 4, 5, 7}), (t[2], {2, 3, 4, 5, 7}), (t[1], {1, 7}), (t[4], {6, 7, 9})):
+        assert {r.id for r in reports.status_as_of(stg, instant).collect()} == ids
+
+
 def test_late_rows_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
     stg = Models(spark, sf001).stg_line_status
     newest_day = stg.agg(F.max("ingested_date")).first()[0]
