@@ -73,14 +73,20 @@ class WordIds(dict):
 
     def __init__(self, model, dtype: np.dtype, earlier: dict[str, bytes]):
         super().__init__()
-        self._tokenize, self._kind, self.earlier = model.tokenize, dtype.char, earlier
+        self._tokenize, self._dtype, self.earlier = model.tokenize, dtype, earlier
+        self._pack = [struct.Struct(f"<{n}{dtype.char}").pack for n in range(LONGEST_CACHED)]
         self._characters, self._seen = byte_characters(), bytearray(PLACES + 1)
+        self._space = chr(self._characters[ord(" ")])  # the only printing ASCII character that doesn't stand for itself
 
     def __missing__(self, word: str) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
-            tokens = self._tokenize(word.encode().decode("latin-1").translate(self._characters))
-            ids = struct.pack(f"<{len(tokens)}{self._kind}", *[token.id for token in tokens])
+            if word.isascii() and word.isprintable():
+                written = word.replace(" ", self._space)
+            else:
+                written = word.encode().decode("latin-1").translate(self._characters)
+            found = [token.id for token in self._tokenize(written)]
+            ids = self._pack[len(found)](*found) if len(found) < LONGEST_CACHED else np.array(found, self._dtype).tobytes()
         # Most new words never come back, so a word is kept when it is seen again.
         place = hash(word) & PLACES
         if self._seen[place] and len(word) <= LONGEST_CACHED:
