@@ -31,9 +31,10 @@ def severity_set() -> Column:
 
 
 def status_snapshots(raw_status: DataFrame) -> DataFrame:
-    """Each line's status at each poll: its distinct severities. Repeated rows change nothing."""
+    """Each line's status at each poll: its distinct severities, and the first id. Repeated rows change nothing."""
     known = raw_status.where("line_id is not null and status_severity is not null and ingested_at is not null")
-    return known.groupBy(normalize_key("line_id").alias("line_id"), "ingested_at").agg(severity_set().alias("status_severities"))
+    return known.groupBy(normalize_key("line_id").alias("line_id"), "ingested_at").agg(
+        severity_set().alias("status_severities"), F.min("id").alias("first_id"))
 
 
 def line_status_history(raw_status: DataFrame) -> DataFrame:

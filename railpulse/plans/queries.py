@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.functions import hour_of_day, normalize_key, title_case, utc_date, utc_hour
-from railpulse.operators import aggregates, history, maintenance, marts, quality, reports, service, staging, windows
+from railpulse.operators import aggregates, forecast, history, maintenance, marts, quality, reports, service, staging, windows
 from railpulse.plans import dashboard, ingest, refresh, schedule, upkeep
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
@@ -330,6 +330,13 @@ def disruption_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                            rate("disrupted", "readings").cast("decimal(4,1)").alias("disruption_rate_pct"))
 
 
+def forecast_line_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's severity by the hour over the last 14 days, as it was and as the hours before foretold it."""
+    path = f"{run_dir(spark, 'forecast')}/hourly_severity"
+    forecast.hourly_severity(_m(spark, tables_dir).raw_line_status).write.parquet(path)
+    return forecast.forecast_severity(spark.read.parquet(path))
+
+
 def wait_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of staged waits in minutes per normalised line."""
     stg = _m(spark, tables_dir).stg_line_arrivals

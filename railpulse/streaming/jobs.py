@@ -13,6 +13,7 @@ from railpulse.operators.marts import MART_LINE_PERFORMANCE_COLUMNS
 from railpulse.plans.models import Models
 from railpulse.session import run_dir
 from railpulse.sources.tables import stored_rows
+from railpulse.streaming.alerts import start_status_alerts, stored_alerts
 from railpulse.streaming.gated import start_gated_refresh
 from railpulse.streaming.ingest import appended_rows, start_ingest_stream
 from railpulse.streaming.performance import start_line_performance_stream
@@ -68,3 +69,13 @@ def stream_gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         available_now=True,
     ))
     return spark.read.parquet(f"{out}/reports").drop("batch", "part")
+
+
+def stream_status_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw status table into alerts on changed statuses; returns all alerts."""
+    out = run_dir(spark, "stream-alerts")
+    _run_twice(lambda: start_status_alerts(
+        spark, file_stream_path(f"{Models(spark, tables_dir).tables_dir}/line_status.parquet"), f"{out}/state", f"{out}/alerts",
+        f"{out}/_checkpoint", available_now=True,
+    ))
+    return stored_alerts(spark, f"{out}/alerts")
