@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.operators.staging import recent_rows
@@ -161,17 +161,23 @@ class Rule:
     predicate: Callable[[], Column] | None = None
 
 
-def _failure_count(rule: Rule) -> Column | None:
+def _offends(rule: Rule) -> Column | None:
+    """Whether a row breaks the rule; None for rules that compare rows."""
     c = F.col(rule.column)
     if rule.kind == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if rule.kind == "accepted_values":
-        return F.count_if(c.isNotNull() & ~c.isin(list(rule.values)))
+        return c.isNotNull() & ~c.isin(list(rule.values))
     if rule.kind in ("positive_wait", "severity_range", "custom"):
-        return F.count_if(rule.predicate())
+        return rule.predicate()
     return None
 
 
+def _failure_count(rule: Rule) -> Column | None:
+    offends = _offends(rule)
+    return None if offends is None else F.count_if(offends)
+
+
 def run_rules(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """Evaluate rules: one conditional aggregate per model plus one per uniqueness test.
 
@@ -203,6 +209,31 @@ def run_rules(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     return out.withColumn("failures", F.col("failures").cast("long")).withColumn("passed", F.col("failures") == 0)
 
 
+def rules_by_poll(staged: DataFrame, rules: list[Rule], polls: DataFrame) -> DataFrame:
+    """The results that the tests had after each of the ``polls``, over the rows that were there by then.
+
+    ``staged`` tells each row's ``batch_id``. Rows are counted once, by the poll
+    that brought them, and a repeated value by the poll of its second row; the
+    sums then run over one row per poll. Returns ``batch_id`` and the columns of :func:`run_rules`.
+    """
+    new = staged.groupBy("batch_id").agg(*[
+        F.coalesce(_failure_count(r), F.lit(0)).alias(f"f{i}") if r.kind != "unique" else F.lit(0).alias(f"f{i}")
+        for i, r in enumerate(rules)])
+    for i, r in enumerate(rules):
+        if r.kind == "unique":
+            copies = staged.select(r.column, "batch_id").join(check_unique(staged, r.column), r.column, "left_semi")
+            copy = F.row_number().over(Window.partitionBy(r.column).orderBy("batch_id"))
+            second = copies.withColumn("copy", copy).where("copy = 2").groupBy("batch_id").agg(F.count(F.lit(1)).alias("second"))
+            new = new.join(second, "batch_id", "left").withColumn(f"f{i}", F.coalesce("second", F.lit(0))).drop("second")
+    so_far = Window.orderBy("batch_id")
+    results = F.array(*[
+        F.struct(F.lit(r.model).alias("model"), F.lit(r.kind).alias("test"), F.lit(r.column).alias("column"),
+                 F.coalesce(F.sum(f"f{i}").over(so_far), F.lit(0)).cast("long").alias("failures")) for i, r in enumerate(rules)])
+    judged = polls.select("batch_id", F.lit(True).alias("judged"))
+    found = new.join(judged, "batch_id", "full").withColumn("results", results).where("judged")
+    return found.select("batch_id", F.inline("results")).withColumn("passed", F.col("failures") == 0)
+
+
 class DataTestFailure(RuntimeError):
     """Raised when a data test run finds offending rows."""
 

@@ -20,6 +20,11 @@ def _date_of(raw: DataFrame, ts: str = "ingested_at"):
     return F.col("ingested_date") if "ingested_date" in raw.columns else utc_date(ts)
 
 
+def _poll_of(raw: DataFrame) -> list[Column]:
+    """The poll that brought a row, where the raw rows tell it."""
+    return [F.col("batch_id")] if "batch_id" in raw.columns else []
+
+
 def stg_line_status(raw: DataFrame) -> DataFrame:
     """Status rows with a line and a severity, normalised and defaulted."""
     return raw.filter(F.col("line_id").isNotNull() & F.col("status_severity").isNotNull()).select(
@@ -33,6 +38,7 @@ def stg_line_status(raw: DataFrame) -> DataFrame:
         F.col("ingested_at").alias("_loaded_at"),
         utc_hour("ingested_at").alias("ingested_hour"),
         _date_of(raw).alias("ingested_date"),
+        *_poll_of(raw),
     )
 
 
@@ -51,6 +57,7 @@ def stg_line_arrivals(raw: DataFrame) -> DataFrame:
         F.col("expected_arrival"),
         F.col("ingested_at").alias("_loaded_at"),
         utc_hour("ingested_at").alias("ingested_hour"),
+        *_poll_of(raw),
     )
 
 
@@ -73,6 +80,7 @@ def stg_station_disruptions(raw: DataFrame) -> DataFrame:
         F.col("ingested_at").alias("_loaded_at"),
         _date_of(raw).alias("disruption_date"),
         utc_hour("ingested_at").alias("disruption_hour"),
+        *_poll_of(raw),
     )
 
 

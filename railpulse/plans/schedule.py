@@ -3,7 +3,8 @@
 One poll of one feed is one run. All runs that have landed are worked off
 together: a refresh rebuilds its marts from all history, so only the one after
 a feed's last valid run leaves a trace, and only that one is made, over the
-rows that were there at that time.
+rows that were there at that time. The data tests of the staged rows have a
+result for every valid run.
 """
 
 from __future__ import annotations
@@ -45,37 +46,38 @@ def run_polls(spark: SparkSession, landed: DataFrame, directory: DataFrame, root
     """Run every landed poll; returns the run log: ``feed, batch_id, rows_appended, outcome``.
 
     ``root`` is a new folder. It gets the raw tables (``raw``), the log
-    (``runs``), the marts and the results of the data tests (``tests``).
+    (``runs``), the marts and the results of the data tests by run (``tests``).
     """
-    last_valid = {}
+    last_valid, refreshed = {}, {}
     for feed in schemas.FEEDS:
         raw, rejected = f"{root}/raw/{feed}", f"{root}/rejected/{feed}"
         ingest.ingest_feed(spark, landed, feed, raw, directory, rejected)
         runs = judge_runs(landing.poll_outcomes(landed, feed), spark.read.schema("batch_id bigint").parquet(rejected),
                           tables.stored_rows(spark, raw), feed)
         runs.write.parquet(f"{root}/runs/{feed}")
-        refreshed = spark.read.schema(RUN_LOG).parquet(f"{root}/runs/{feed}").where("outcome = 'refreshed'")
-        last_valid[feed] = refreshed.agg(F.max("batch_id"), F.max_by(F.unix_micros("poll_time"), "batch_id")).first()
+        refreshed[feed] = spark.read.schema(RUN_LOG).parquet(f"{root}/runs/{feed}").where("outcome = 'refreshed'")
+        last_valid[feed] = refreshed[feed].agg(F.max("batch_id"), F.max_by(F.unix_micros("poll_time"), "batch_id")).first()
 
     def raw_rows(feed: str, there: Column) -> DataFrame:
-        return scan_raw(tables.stored_rows(spark, f"{root}/raw/{feed}").where(there), feed, keep_partition=True)
+        return scan_raw(tables.stored_rows(spark, f"{root}/raw/{feed}").where(there), feed, keep_partition=True, keep_poll=True)
 
     def replace(name: str, mart: DataFrame) -> DataFrame:
         return spark.read.parquet(tables.replace_table(spark, mart, f"{root}/marts", name, database))
 
-    def test(feed: str, models: dict[str, DataFrame], rules: list[Rule]) -> None:
-        quality.run_rules(models, rules).write.parquet(f"{root}/tests/{feed}")
+    def test(feed: str, staged: DataFrame, rules: list[Rule]) -> None:
+        own = [rule for rule in rules if rule.model == f"stg_{feed}"]
+        quality.rules_by_poll(staged, own, refreshed[feed]).write.parquet(f"{root}/tests/{feed}")
 
     batch, _ = last_valid["line_status"]
     if batch is not None:
         staged = staging.stg_line_status(raw_rows("line_status", F.col("batch_id") <= batch))
         replace("mart_line_performance", marts.mart_line_performance(staged))
-        test("line_status", {"stg_line_status": staged}, refresh.STATUS_TESTS)
+        test("line_status", staged, refresh.STATUS_TESTS)
     batch, _ = last_valid["line_arrivals"]
     if batch is not None:
         staged = staging.stg_line_arrivals(raw_rows("line_arrivals", F.col("batch_id") <= batch))
-        tables.publish_views(spark, {"stg_line_arrivals": staged})
-        test("line_arrivals", {"stg_line_arrivals": staged}, refresh.ARRIVAL_TESTS)
+        tables.publish_views(spark, {"stg_line_arrivals": staged.drop("batch_id")})
+        test("line_arrivals", staged, refresh.ARRIVAL_TESTS)
     batch, micros = last_valid["station_disruptions"]
     if batch is not None:
         staged = staging.stg_station_disruptions(raw_rows("station_disruptions", F.col("batch_id") <= batch))
@@ -83,7 +85,9 @@ def run_polls(spark: SparkSession, landed: DataFrame, directory: DataFrame, root
         if tables.stored_rows(spark, f"{root}/raw/line_status") is not None:
             status = staging.stg_line_status(raw_rows("line_status", F.unix_micros("ingested_at") <= micros))
             replace("mart_disruption_trends", marts.mart_disruption_trends(status))
-        test("station_disruptions", {"stg_station_disruptions": staged, "mart_station_reliability": stations},
-             refresh.DISRUPTION_TESTS)
+        test("station_disruptions", staged, refresh.DISRUPTION_TESTS)
+        mart_rules = [rule for rule in refresh.DISRUPTION_TESTS if rule.model == "mart_station_reliability"]
+        results = quality.run_rules({"mart_station_reliability": stations}, mart_rules)
+        results.select(F.lit(batch).alias("batch_id"), "*").write.mode("append").parquet(f"{root}/tests/station_disruptions")
     logs = [f"{root}/runs/{feed}" for feed in schemas.FEEDS]
     return spark.read.schema(RUN_LOG).parquet(*logs).drop("poll_time")

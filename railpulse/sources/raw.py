@@ -16,17 +16,19 @@ def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataF
     return df
 
 
-def scan_raw(df: DataFrame, name: str, keep_partition: bool = False) -> DataFrame:
+def scan_raw(df: DataFrame, name: str, keep_partition: bool = False, keep_poll: bool = False) -> DataFrame:
     """Project a raw table to its declared columns, in order and with declared types.
 
     Values are not changed: no trimming, no re-casing, nulls and retried
     snapshots kept. Extra columns written by ingestion (batch and position)
-    are left out.
+    are left out, but for the date partition and the poll (``batch_id``) on request.
     """
     schema = schemas.RAW_TABLES[name]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if keep_partition and "ingested_date" in df.columns:
         cols.append(F.col("ingested_date"))
+    if keep_poll:
+        cols.append(F.col("batch_id"))
     return df.select(*cols)
 
 

@@ -134,3 +134,16 @@ def test_a_mart_that_fails_its_tests_keeps_its_old_version(spark, scratch_dir):
         refresh.line_status_refresh(spark, models(30), scratch_dir)
     assert spark.table("marts.mart_line_performance").first().max_severity == 9
     assert spark.table("stg_line_status").first().status_severity == 30
+
+
+def test_results_after_each_poll_count_all_rows_until_then(spark):
+    rows = [(1, 5, 1), (2, None, 1), (3, 5, 2), (1, 99, 3), (4, 99, 3), (1, 5, 4), (5, None, 5)]
+    staged = spark.createDataFrame(rows, "id long, severity int, batch_id long")
+    rules = [quality.Rule("m", "not_null", "severity"), quality.Rule("m", "unique", "id"),
+             quality.Rule("m", "accepted_values", "severity", values=(5,))]
+    polls = spark.createDataFrame([(0,), (2,), (4,), (6,)], "batch_id long")
+    got = quality.rules_by_poll(staged, rules, polls).collect()
+    assert all(r.passed == (r.failures == 0) and r.model == "m" for r in got)
+    found = {b: {r.test: r.failures for r in got if r.batch_id == b} for b in (0, 2, 4, 6)}
+    assert found == {0: {"not_null": 0, "unique": 0, "accepted_values": 0}, 2: {"not_null": 1, "unique": 0, "accepted_values": 0},
+                     4: {"not_null": 1, "unique": 1, "accepted_values": 2}, 6: {"not_null": 2, "unique": 1, "accepted_values": 2}}

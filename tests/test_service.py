@@ -67,7 +67,11 @@ def test_run_log_and_gated_marts(spark, scratch_dir):
     # The invalid poll came after the last refresh, so its reading is not in the mart.
     assert spark.table("run_log_marts.mart_line_performance").agg({"max_severity": "max"}).first()[0] == 10
     assert spark.table("stg_line_arrivals").count() == 8
-    assert spark.read.parquet(f"{scratch_dir}/tests/*").where("not passed").count() == 0
+    results = spark.read.parquet(f"{scratch_dir}/tests/*")
+    assert results.where("not passed").count() == 0
+    # Each refresh has its results, of the feed that it belongs to.
+    assert {(r.model, r.batch_id) for r in results.where("model like 'stg%'").collect()} == {
+        ("stg_line_status", 1), ("stg_line_arrivals", 1), ("stg_station_disruptions", 2), ("stg_station_disruptions", 3)}
 
 
 def test_no_polls_leave_an_empty_log(spark, scratch_dir):
