@@ -73,8 +73,9 @@ def sorted_runs(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tu
 
     first = keys(np.arange(len(starts)), 0)
     order = np.argsort(first, kind="stable")
-    changes = np.diff(first[order], prepend=0) != 0
-    changes[:1] = True
+    key = first[order]
+    changes = np.ones(len(key), bool)
+    changes[1:] = key[1:] != key[:-1]
     runs, depth = np.cumsum(changes), SLICE
     open_ = np.arange(len(order))
     while True:

@@ -38,6 +38,14 @@ def test_sorted_pointers_count_like_a_dictionary(rows):
     assert len(whole) == len(expected) and {(r["source"], r["term"]): r["docs"] for r in whole} == docs
 
 
+def test_words_that_differ_in_their_last_letters_stay_apart():
+    # Made-up words: only the seventh and eighth bytes differ, and some go on after them.
+    texts = ["aimentoi aimentpa", "aimentpa aimentpaoi aimentoi aimentoipa", "cióntara ciónasue"]
+    batch = pa.RecordBatch.from_arrays([pa.array(["x"] * 3), pa.array(["a"] * 3), pa.array(texts)], names=["lang", "source", "text"])
+    found = {r["term"]: r["count"] for r in source_terms.count_words(batch).to_pylist()}
+    assert found == Counter(word for text in texts for word in words(text))
+
+
 def by_hand(rows: list[tuple], least: int, typical: int) -> set[tuple]:
     """The whole report by dictionaries."""
     counts, docs, sources = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
