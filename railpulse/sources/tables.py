@@ -115,14 +115,17 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str, key: str = "batc
     """
     table = RunTable(spark, path)
     version = table.newest()
-    current = table.rows(version.runs)
-    new = rows
-    if current is not None and key in current.columns:
-        date = F.col(PARTITION_COLUMN)
-        first = rows.agg(F.min(utc_date("ingested_at"))).scalar()
-        seen = current.where(date.isNull() | (date >= first)).select(key).distinct()
-        new = rows.join(seen, key, "left_anti")
-    return table.append(new, version)[1]
+    return table.append(_not_stored(rows, table.rows(version.runs), key), version)[1]
+
+
+def _not_stored(rows: DataFrame, current: DataFrame | None, key: str) -> DataFrame:
+    """The rows whose ``key`` the table with the rows ``current`` doesn't hold."""
+    if current is None or key not in current.columns:
+        return rows
+    date = F.col(PARTITION_COLUMN)
+    first = rows.agg(F.min(utc_date("ingested_at"))).scalar()
+    seen = current.where(date.isNull() | (date >= first)).select(key).distinct()
+    return rows.join(seen, key, "left_anti")
 
 
 def append_backlog(spark: SparkSession, rows: DataFrame, path: str, polls_per_step: int = 2000) -> int:
@@ -131,8 +134,12 @@ def append_backlog(spark: SparkSession, rows: DataFrame, path: str, polls_per_st
     Each step adds ``polls_per_step`` polls or so, each whole. A job that stops
     keeps the steps it has made and skips their rows when it runs again. The
     rows are first dealt to one folder per step, so that each is read once more
-    and not once per step.
+    and not once per step. Stored ids are looked up once, before the first step,
+    and for each further step once another job has appended rows.
     """
+    table = RunTable(spark, path)
+    start = table.newest()
+    rows = _not_stored(rows, table.rows(start.runs), "id")
     polls = rows.groupBy("ingested_at").agg(F.min("id").alias("_first"))
     steps = -(-polls.count() // polls_per_step)
     if steps == 0:
@@ -143,7 +150,14 @@ def append_backlog(spark: SparkSession, rows: DataFrame, path: str, polls_per_st
     folder = run_dir(spark, "backlog")
     rows.join(polls, F.col("ingested_at").eqNullSafe(F.col("_poll"))).drop("_poll").write.partitionBy("step").parquet(folder)
     dealt = spark.read.parquet(folder)
-    return sum(append_raw(spark, dealt.where(F.col("step") == k).drop("step"), path, "id") for k in range(len(cuts) + 1))
+    last_ids = dict(dealt.groupBy("step").agg(F.max("id")).collect())
+    added, last_id, alone = 0, start.last_id, True
+    for k in sorted(last_ids):
+        part, now = dealt.where(F.col("step") == k).drop("step"), table.newest()
+        alone = alone and (now.last_id, now.last_batch) == (last_id, start.last_batch)
+        added += table.append(part, now)[1] if alone else append_raw(spark, part, path, "id")
+        last_id = max(last_id, last_ids[k] or 0)
+    return added
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:

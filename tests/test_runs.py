@@ -93,3 +93,24 @@ def test_a_backlog_is_appended_in_steps_of_whole_polls(spark, scratch_dir):
     assert ids(table) == list(range(95)) and len(table.newest().runs) >= 3
     assert tables.append_backlog(spark, rows, f"{scratch_dir}/t", polls_per_step=3) == 0
     assert tables.append_backlog(spark, rows.where("false"), f"{scratch_dir}/t") == 0
+
+
+def test_a_backlog_looks_up_stored_ids_once(spark, scratch_dir, monkeypatch):
+    reads, rows_of = [], RunTable.rows
+    monkeypatch.setattr(RunTable, "rows", lambda self, runs=None: reads.append(runs) or rows_of(self, runs))
+    assert tables.append_backlog(spark, polls(spark, range(95)), f"{scratch_dir}/t", polls_per_step=3) == 95
+    assert len(reads) == 1
+
+
+def test_a_backlog_skips_rows_that_another_job_appends_meanwhile(spark, scratch_dir, monkeypatch):
+    append, others = RunTable.append, [polls(spark, range(60, 95)).where("ingested_at IS NOT NULL")]
+
+    def append_and_meet(self, *args, **kwargs):
+        added = append(self, *args, **kwargs)
+        if others:
+            append(self, others.pop())
+        return added
+
+    monkeypatch.setattr(RunTable, "append", append_and_meet)
+    tables.append_backlog(spark, polls(spark, range(95)), f"{scratch_dir}/t", polls_per_step=3)
+    assert ids(RunTable(spark, f"{scratch_dir}/t")) == list(range(95))
