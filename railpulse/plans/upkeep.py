@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.session import run_dir
 from railpulse.sources.runs import NO_DATE, PARTITION_COLUMN, RunTable, date_filter
 
 TARGET_SIZE = 128 * 1024 * 1024
+FEW_KEYS = 4_000_000
 
 # What no row of a raw table may hold.
 INVALID_ROWS = {
@@ -74,7 +76,15 @@ def merge_small_files(table: RunTable, target_size: int = TARGET_SIZE) -> None:
     table.replace_dates(version, names, dealt, spread=("_file",), level=max(run.level for run in version.runs))
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
+def stored_keys(keys: DataFrame, few: int = FEW_KEYS) -> DataFrame:
+    """A column of numbers, computed once. If they are few, joins send them to all tasks and leave the other side's rows in place."""
+    folder = run_dir(keys.sparkSession, "repair-keys")
+    keys.write.parquet(folder)
+    stored = keys.sparkSession.read.parquet(folder)
+    return F.broadcast(stored) if stored.count() <= few else stored
+
+
+def repeated_rows(rows: DataFrame, few: int = FEW_KEYS) -> DataFrame:
     """The ids of rows that equal another row with a smaller id in every other column.
 
     All rows are compared by a hash first, so texts are shuffled only for rows that have a likely copy.
@@ -82,19 +92,20 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     values = [c for c in rows.columns if c not in ("id", PARTITION_COLUMN)]
     hashed = rows.withColumn("_hash", F.xxhash64(*values))
     likely = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")
-    suspects = hashed.join(likely, "_hash", "left_semi")
+    suspects = hashed.join(stored_keys(likely, few), "_hash", "left_semi")
     first = suspects.groupBy("_hash", *values).agg(F.min("id").alias("id"))
     return suspects.select("id").join(first.select("id"), "id", "left_anti")
 
 
-def repair(table: RunTable, invalid: Column | str, quarantine: str) -> DataFrame:
+def repair(table: RunTable, invalid: Column | str, quarantine: str, few: int = FEW_KEYS) -> DataFrame:
     """Move copies and invalid rows from the table to the folder ``quarantine``; returns them with their ``reason``.
 
-    Of copies the row with the smallest id stays, unless it is ``invalid`` itself.
+    Of copies the row with the smallest id stays, unless it is ``invalid`` itself. With up to ``few`` rows to
+    remove, the rows that stay are shuffled only once, to be written by date.
     """
     version = table.newest()
     rows = table.rows(version.runs)
-    repeated = repeated_rows(rows).withColumn("repeated", F.lit(True))
+    repeated = stored_keys(repeated_rows(rows, few), few).withColumn("repeated", F.lit(True))
     condition = F.expr(invalid) if isinstance(invalid, str) else invalid
     reason = F.when(F.col("repeated"), "repeated").when(condition, "invalid")
     rows.join(repeated, "id", "left").withColumn("reason", reason).drop("repeated").where("reason IS NOT NULL") \
@@ -102,6 +113,6 @@ def repair(table: RunTable, invalid: Column | str, quarantine: str) -> DataFrame
     removed = rows.sparkSession.read.parquet(quarantine)
     dates = {NO_DATE if r[0] is None else r[0].isoformat() for r in removed.select(PARTITION_COLUMN).distinct().collect()}
     if dates:
-        kept = rows.where(date_filter(dates)).join(removed.select("id"), "id", "left_anti")
+        kept = rows.where(date_filter(dates)).join(stored_keys(removed.select("id"), few), "id", "left_anti")
         table.replace_dates(version, dates, kept)
     return removed

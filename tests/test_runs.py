@@ -114,3 +114,19 @@ def test_a_backlog_skips_rows_that_another_job_appends_meanwhile(spark, scratch_
     monkeypatch.setattr(RunTable, "append", append_and_meet)
     tables.append_backlog(spark, polls(spark, range(95)), f"{scratch_dir}/t", polls_per_step=3)
     assert ids(RunTable(spark, f"{scratch_dir}/t")) == list(range(95))
+
+
+def test_rows_stay_in_place_while_copies_are_looked_for(spark, scratch_dir):
+    table = RunTable(spark, f"{scratch_dir}/t")
+    table.append(spark.createDataFrame([(i, i // 2, T0) for i in range(20)], "id long, value int, ingested_at timestamp"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables whose keys Spark's own estimate takes to be too large to send.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated = upkeep.repeated_rows(table.rows())
+        plan = repeated._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [_hash" in plan and sorted(r.id for r in repeated.collect()) == list(range(1, 20, 2))
+        assert upkeep.repair(table, "value < 0", f"{scratch_dir}/quarantine", few=3).count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert ids(table) == list(range(0, 20, 2))
